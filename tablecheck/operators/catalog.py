@@ -64,6 +64,11 @@ VALIDATION_SCHEMA = StructType(
 
 
 def _has_column(df: DataFrame, name: str) -> bool:
+    """Whether ``name`` resolves in ``df``; names compare case-insensitively, as in Spark."""
+    if not name:
+        return False
+    if "." not in name and "`" not in name:
+        return name.lower() in {c.lower() for c in df.columns}
     try:
         df.select(F.col(name)).schema
         return True
@@ -215,15 +220,20 @@ def runnable_groups(
     group_ids: tuple[int, ...] | None = None,
 ) -> list[Group]:
     """Active groups (optionally of one application or table) with their valid, active rules."""
-    active = {r["dq_check_id"] for r in active_rules(apps, groups, catalog).collect()}
-    grp_df = config.group_table(groups).where(_trimmed_yes(F.col("active_flag")))
-    app_ok = {r["dq_app_id"] for r in config.app_table(apps).where(_trimmed_yes(F.col("active_flag"))).collect()}
+    # Configuration is a few rows per rule: each table is normalised by Spark
+    # and brought to the driver once.
+    app_rows = {r["dq_app_id"]: r.asDict() for r in config.app_table(apps).collect()}
     group_rows = {r["dq_grp_id"]: r.asDict() for r in config.group_table(groups).collect()}
     resolved = [r.asDict() for r in config.rule_catalog(catalog).collect()]
+
+    def yes(flag) -> bool:
+        return flag is not None and str(flag).strip() == "Y"
+
+    app_ok = {k for k, v in app_rows.items() if yes(v["active_flag"])}
+    live_groups = [g for g in group_rows.values() if yes(g["active_flag"]) and g["dq_app_id"] in app_ok]
+    active = {r["dq_check_id"] for r in resolved if yes(r["active_flag"]) and r["dq_group_id"] in {g["dq_grp_id"] for g in live_groups}}
     out = []
-    for g in sorted(grp_df.collect(), key=lambda r: r["dq_grp_id"]):
-        if g["dq_app_id"] not in app_ok:
-            continue
+    for g in sorted(live_groups, key=lambda r: r["dq_grp_id"]):
         if app_id is not None and g["dq_app_id"] != app_id:
             continue
         if table is not None and g["table_nm"] != table:

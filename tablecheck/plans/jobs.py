@@ -99,6 +99,7 @@ def staged_detail_rows(detail: DataFrame) -> DataFrame:
         F.col("dq_app_id").cast("string").alias("dq_app_id"),
         "rowkeynm",
         "rowkeyval",
+        "src_value",
         "dq_threshold_per",
         "tot_rec",
         *[F.coalesce(F.col(f).cast("string"), F.lit("")).alias(f) for f in FLAG_NAMES],
@@ -309,7 +310,6 @@ def batch_publish(
     live = (
         wh.read("dq_result_summary_stg")
         .where((F.col("dq_batch_id") == F.lit(batch)) & (F.col("dq_app_id") == F.lit(app_id)))
-        .drop("src_tbl")
         .withColumn("load_time", F.lit(load_time))
     )
     live_ids = live.select("dq_check_id")
@@ -355,8 +355,8 @@ def due_rules_from_log(spark: SparkSession, cfg: Config, log: DataFrame, app_id:
     )
     # One row per open batch and rule of the application: the rule ids are a
     # literal array, expanded in place.
-    ids = F.array(*[F.lit(i) for i in rule_ids]) if rule_ids else F.array().cast("array<int>")
-    pairs = open_batches.select("dq_batch_id", F.explode(ids).cast("int").alias("dq_check_id"))
+    ids = F.array(*[F.lit(i).cast("int") for i in rule_ids]) if rule_ids else F.array().cast("array<int>")
+    pairs = open_batches.select("dq_batch_id", F.explode(ids).alias("dq_check_id"))
     return pairs.join(done, ["dq_batch_id", "dq_check_id"], "left_anti").select("dq_batch_id", "dq_check_id")
 
 

@@ -97,8 +97,8 @@ def parse_date(text: Column) -> Column:
     """A date written ``yyyy-MM-dd`` or ``M/d/yyyy``; anything else is NULL."""
     t = F.trim(text)
     return (
-        F.when(t.rlike(_ISO_DATE), F.try_to_date(t, F.lit("yyyy-M-d")))
-        .when(t.rlike(_US_DATE), F.try_to_date(t, F.lit("M/d/yyyy")))
+        F.when(t.rlike(_ISO_DATE), F.try_to_date(t, "yyyy-M-d"))
+        .when(t.rlike(_US_DATE), F.try_to_date(t, "M/d/yyyy"))
         .otherwise(F.lit(None).cast("date"))
     )
 

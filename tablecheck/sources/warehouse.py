@@ -78,6 +78,7 @@ STAGED_DETAIL_SCHEMA = _schema(
         ("dq_app_id", S),
         ("rowkeynm", S),
         ("rowkeyval", S),
+        ("src_value", S),
         ("dq_threshold_per", D),
         ("tot_rec", L),
         *[(f, S) for f in FLAG_NAMES],
@@ -179,9 +180,10 @@ class Warehouse:
     def read(self, table: str) -> DataFrame:
         schema = self.schema(table)
         try:
-            return self.spark.read.schema(schema).option("basePath", self.path(table)).parquet(self.path(table))
+            df = self.spark.read.schema(schema).option("basePath", self.path(table)).parquet(self.path(table))
         except Exception:
             return self.spark.createDataFrame([], schema)
+        return df.select(*schema.fieldNames())
 
     def exists(self, table: str) -> bool:
         try:
@@ -222,3 +224,23 @@ class Warehouse:
             .partitionBy(*parts)
             .parquet(self.path(table))
         )
+
+    # Unpartitioned tables: configuration, quarantine and clean copies.
+
+    def write_plain(self, table: str, df: DataFrame) -> None:
+        """Replace an unpartitioned table with ``df``."""
+        df.write.mode("overwrite").parquet(self.path(table))
+
+    def read_plain(self, table: str, schema: StructType | None = None) -> DataFrame:
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.parquet(self.path(table))
+
+    def seed(self, log: DataFrame | None = None, detail: DataFrame | None = None) -> "Warehouse":
+        """Start the staged tables from existing history (copied, never moved)."""
+        if log is not None:
+            self.append("dq_log_detl_stg", log)
+        if detail is not None:
+            self.append("dq_result_detl_stg", detail)
+        return self
