@@ -198,3 +198,124 @@ def quarantine_split(spark: SparkSession, folder: str) -> DataFrame:
     wh.write_plain("quarantine", quarantined)
     return wh.read_plain("quarantine")
 
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for the history reports, over the stored
+# tables registered as views under their names.
+
+LATEST_BATCH_SQL = """
+SELECT TRY_CAST(trim(dq_app_id) AS INTEGER) AS dq_app_id, max(dq_batch_id) AS dq_batch_id
+FROM dq_log_detl_stg
+WHERE src_tbl = 'BATCH_EXE_STATS' AND dq_batch_id IS NOT NULL
+  AND TRY_CAST(trim(dq_app_id) AS INTEGER) IS NOT NULL
+GROUP BY 1
+"""
+
+INCOMPLETE_BATCHES_SQL = """
+WITH m AS (
+  SELECT TRY_CAST(trim(dq_app_id) AS INTEGER) AS app, dq_batch_id,
+         min(dq_run_time) FILTER (WHERE dq_run_status = 'STARTED') AS opened_at,
+         bool_or(dq_run_status = 'STARTED') AS s, bool_or(dq_run_status = 'COMPLETED') AS c
+  FROM dq_log_detl_stg
+  WHERE src_tbl = 'BATCH_EXE_STATS' AND dq_batch_id IS NOT NULL
+  GROUP BY 1, 2),
+r AS (
+  SELECT TRY_CAST(trim(dq_app_id) AS INTEGER) AS app, dq_batch_id, dq_check_id,
+         bool_or(dq_run_status = 'COMPLETED') AS done, bool_or(dq_run_status = 'STARTED') AS began
+  FROM dq_log_detl_stg
+  WHERE src_tbl <> 'BATCH_EXE_STATS' AND dq_batch_id IS NOT NULL AND dq_check_id IS NOT NULL
+  GROUP BY 1, 2, 3)
+SELECT m.app AS dq_app_id, m.dq_batch_id, m.opened_at,
+       count(r.dq_check_id) FILTER (WHERE r.done)::BIGINT AS rules_completed,
+       count(r.dq_check_id) FILTER (WHERE r.began AND NOT r.done)::BIGINT AS rules_unfinished
+FROM m LEFT JOIN r ON r.app = m.app AND r.dq_batch_id = m.dq_batch_id
+WHERE m.s AND NOT m.c AND m.app IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+BATCH_DURATIONS_SQL = """
+WITH r AS (
+  SELECT TRY_CAST(trim(dq_app_id) AS INTEGER) AS dq_app_id, dq_batch_id, dq_check_id,
+         min(dq_run_time) FILTER (WHERE dq_run_status = 'STARTED') AS started_at,
+         max(dq_run_time) FILTER (WHERE dq_run_status = 'COMPLETED') AS ended_at,
+         count(*) FILTER (WHERE dq_run_status = 'STARTED') AS runs
+  FROM dq_log_detl_stg
+  WHERE src_tbl <> 'BATCH_EXE_STATS' AND dq_batch_id IS NOT NULL AND dq_check_id IS NOT NULL
+  GROUP BY 1, 2, 3)
+SELECT dq_app_id, dq_batch_id, dq_check_id, started_at, ended_at,
+       CASE WHEN ended_at IS NOT NULL THEN
+         floor(epoch(strptime(ended_at, '%Y%m%d%H%M') - strptime(started_at, '%Y%m%d%H%M')) / 60)::BIGINT END AS minutes,
+       runs::BIGINT AS runs
+FROM r WHERE runs > 0
+"""
+
+# Staged detail rows that count: the latest run of each application, batch and rule.
+_COUNTING = """
+WITH d AS (SELECT *, TRY_CAST(trim(dq_app_id) AS INTEGER) AS app,
+                  (coalesce(trim(nullchk) = '1', false) OR coalesce(trim(dupchk) = '1', false)
+                   OR coalesce(trim(lenchk) = '1', false) OR coalesce(trim(lovchk) = '1', false)
+                   OR coalesce(trim(datatypechk) = '1', false) OR coalesce(trim(formatchk) = '1', false)
+                   OR coalesce(trim(refchk) = '1', false) OR coalesce(trim(customchk) = '1', false)) AS failed
+           FROM dq_result_detl_stg WHERE dq_batch_id IS NOT NULL),
+l AS (SELECT app, dq_batch_id, dq_check_id, max(dq_run_time) AS mx FROM d GROUP BY 1, 2, 3),
+c AS (SELECT d.* FROM d JOIN l
+        ON d.app IS NOT DISTINCT FROM l.app AND d.dq_batch_id = l.dq_batch_id
+       AND d.dq_check_id IS NOT DISTINCT FROM l.dq_check_id AND d.dq_run_time = l.mx)
+"""
+
+
+def _count(flag: str, name: str) -> str:
+    return (
+        f"CASE WHEN count(*) FILTER (WHERE trim({flag}) IN ('0', '1')) > 0 "
+        f"THEN count(*) FILTER (WHERE trim({flag}) = '1') END::BIGINT AS {name}"
+    )
+
+
+_RUNS = (
+    _COUNTING
+    + """, s AS (
+  SELECT app, dq_batch_id, dq_check_id, max(dq_run_dt) AS dq_run_dt, max(tot_rec)::BIGINT AS tot_rec,
+"""
+    + ",\n".join(_count(f, n) for f, n in zip(history.FLAG_NAMES, history.COUNT_NAMES))
+    + """,
+         count(*) FILTER (WHERE failed)::BIGINT AS failed_rows,
+         max(dq_threshold_per)::DOUBLE AS threshold
+  FROM c GROUP BY 1, 2, 3)
+"""
+)
+
+SUMMARY_FROM_DETAIL_SQL = (
+    _RUNS
+    + """SELECT app AS dq_app_id, dq_batch_id, dq_check_id, dq_run_dt, tot_rec, """
+    + ", ".join(history.COUNT_NAMES)
+    + """, failed_rows FROM s
+"""
+)
+
+APP_VERDICT_ROLLUP_SQL = (
+    _RUNS
+    + """SELECT app AS dq_app_id, dq_batch_id, count(*)::BIGINT AS rules,
+       count(*) FILTER (WHERE 100 * failed_rows > coalesce(threshold, 0) * coalesce(tot_rec, 0))::BIGINT AS rules_failed,
+       sum(failed_rows)::BIGINT AS failed_rows
+FROM s GROUP BY 1, 2
+"""
+)
+
+RULE_FAILURE_TREND_SQL = (
+    _RUNS
+    + """SELECT app AS dq_app_id, dq_check_id, substr(dq_run_dt, 1, 6) AS month,
+       count(DISTINCT dq_batch_id)::BIGINT AS batches, sum(failed_rows)::BIGINT AS failed_rows,
+       avg(CASE WHEN tot_rec IS NULL OR tot_rec = 0 THEN NULL ELSE 100.0 * failed_rows / tot_rec END) AS avg_failed_pct
+FROM s GROUP BY 1, 2, 3
+"""
+)
+
+CHRONIC_FAILURES_SQL = (
+    _COUNTING
+    + """SELECT app AS dq_app_id, dq_check_id, rowkeyval, count(DISTINCT dq_batch_id)::BIGINT AS batches,
+       min(dq_run_dt) AS first_run_dt, max(dq_run_dt) AS last_run_dt
+FROM c WHERE failed AND rowkeyval IS NOT NULL
+GROUP BY 1, 2, 3 HAVING count(DISTINCT dq_batch_id) >= 3
+"""
+)

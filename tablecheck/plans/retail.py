@@ -284,3 +284,117 @@ def column_coverage(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce("rules", F.lit(0)).cast("bigint").alias("rules"),
         F.coalesce("checks", F.lit(0)).cast("bigint").alias("checks"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) stating what the single checks return, over
+# the tables registered as views under their names.
+
+NULL_CHECK_SQL = """
+SELECT sales_id, load_date, cust_age,
+       CASE WHEN cust_age IS NULL OR cust_age = '' THEN 1 ELSE 0 END AS nullchk
+FROM cust_prod_detl
+"""
+
+LENGTH_CHECK_SQL = """
+SELECT sales_id, load_date, state_cd,
+       CASE WHEN length(state_cd) < 2 OR length(state_cd) > 2 THEN 1 ELSE 0 END AS lenchk
+FROM cust_prod_detl
+"""
+
+VALUES_CHECK_SQL = """
+SELECT sales_id, load_date, country_cd,
+       CASE WHEN country_cd IS NULL OR country_cd IN ('USA', 'IND') THEN 0 ELSE 1 END AS lovchk
+FROM cust_prod_detl
+"""
+
+FORMAT_CHECK_SQL = """
+SELECT sales_id, load_date,
+       CASE WHEN regexp_matches(sales_id, '[^0-9]') THEN 0 ELSE 1 END AS formatchk
+FROM cust_prod_detl
+"""
+
+TYPE_CHECK_SQL = """
+SELECT sales_id, load_date, cust_age,
+       CASE WHEN cust_age IS NULL THEN 0
+            WHEN regexp_matches(trim(cust_age), '^[+-]?[0-9]+$')
+                 AND TRY_CAST(trim(cust_age) AS TINYINT) IS NOT NULL THEN 0
+            ELSE 1 END AS datatypechk
+FROM cust_prod_detl
+"""
+
+CUSTOM_CHECK_SQL = """
+SELECT sales_id, load_date, prod_price,
+       CASE WHEN NOT (prod_price >= 0) THEN 1 ELSE 0 END AS customchk
+FROM cust_prod_detl
+"""
+
+ROW_KEY_SQL = """
+SELECT sales_id, load_date, concat_ws('~', sales_id, load_date) AS rowkeyval
+FROM cust_prod_detl
+"""
+
+REFERENCE_CHECK_SQL = """
+SELECT s.sales_id, s.load_date, s.country_cd,
+       CASE WHEN k.v IS NULL THEN 1 ELSE 0 END AS refchk
+FROM cust_prod_detl s
+LEFT JOIN (SELECT DISTINCT country_cd AS v FROM country_state_dtl WHERE country_cd IS NOT NULL) k
+       ON s.country_cd = k.v
+"""
+
+REFERENCE_FILTER_SQL = """
+SELECT s.sales_id, s.load_date, s.state_cd,
+       CASE WHEN k.v IS NULL THEN 1 ELSE 0 END AS refchk
+FROM cust_prod_detl s
+LEFT JOIN (SELECT DISTINCT state_cd AS v FROM country_state_dtl
+           WHERE state_cd IS NOT NULL AND population > 0) k
+       ON s.state_cd = k.v
+"""
+
+DUPLICATE_CHECK_SQL = """
+SELECT sales_id, load_date,
+       CASE WHEN count(*) OVER (PARTITION BY sales_id, load_date) > 1 THEN 1 ELSE 0 END AS dupchk
+FROM cust_prod_detl
+"""
+
+DUPLICATE_KEYS_SQL = """
+SELECT sales_id, load_date, count(*)::BIGINT AS cnt
+FROM cust_prod_detl
+GROUP BY sales_id, load_date
+HAVING count(*) > 1
+"""
+
+DUPLICATE_KEY_GROUPS_SQL = """
+WITH v AS (
+  SELECT sales_id, load_date, count(*) AS n
+  FROM cust_prod_detl
+  GROUP BY sales_id, prod_price, prod_feat_1, prod_feat_2, cust_age, prod_feat_3, cust_region, country_cd, state_cd, prod_type, cust_sex, cust_title, feedback, load_tm, load_date
+)
+SELECT sales_id, load_date, sum(n)::BIGINT AS cnt, count(*)::BIGINT AS versions,
+       CASE WHEN count(*) = 1 THEN 'copies' ELSE 'conflict' END AS kind
+FROM v
+GROUP BY sales_id, load_date
+HAVING sum(n) > 1
+"""
+
+RULE_FILTER_SQL = """
+WITH s AS (SELECT sales_id FROM cust_prod_detl WHERE country_cd = 'USA'),
+c AS (SELECT sales_id, count(*) AS n FROM s GROUP BY sales_id)
+SELECT 16 AS dq_check_id, (SELECT count(*) FROM s)::BIGINT AS tot_rec,
+       coalesce(sum(CASE WHEN n > 1 THEN n END), 0)::BIGINT AS dup_chk_cnt
+FROM c
+"""
+
+LOOKUP_ORPHAN_VALUES_SQL = """
+SELECT 8 AS dq_check_id, country_cd AS src_value, count(*)::BIGINT AS row_count
+FROM cust_prod_detl
+WHERE country_cd IS NULL
+   OR country_cd NOT IN (SELECT country_cd FROM country_state_dtl WHERE country_cd IS NOT NULL)
+GROUP BY country_cd
+UNION ALL
+SELECT 9, state_cd, count(*)::BIGINT
+FROM cust_prod_detl
+WHERE state_cd IS NULL
+   OR state_cd NOT IN (SELECT state_cd FROM country_state_dtl WHERE state_cd IS NOT NULL AND population > 0)
+GROUP BY state_cd
+"""

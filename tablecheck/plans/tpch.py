@@ -102,3 +102,40 @@ def priority_checks(orders: DataFrame) -> DataFrame:
         F.count_if(fmt == 1).alias("format_chk_cnt"),
         F.count_if((null == 1) | (length == 1) | (fmt == 1)).alias("failed_rows"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the tables registered as views.
+
+LINEITEM_DUPLICATES_SQL = """
+WITH c AS (SELECT l_orderkey, l_linenumber, count(*) AS n FROM lineitem GROUP BY 1, 2)
+SELECT sum(n)::BIGINT AS tot_rec,
+       count(*) FILTER (WHERE n > 1)::BIGINT AS repeated_keys,
+       coalesce(sum(n) FILTER (WHERE n > 1), 0)::BIGINT AS dup_rows
+FROM c
+"""
+
+LABELS_ORPHANS_SQL = """
+SELECT d.doc_id FROM documents d
+WHERE NOT EXISTS (SELECT 1 FROM labels l WHERE l.doc_id = d.doc_id)
+"""
+
+DOCUMENT_LENGTHS_SQL = """
+SELECT doc_id, length(text)::INTEGER AS text_length FROM documents
+WHERE text IS NOT NULL AND (length(text) < 100 OR length(text) > 10000)
+"""
+
+ORDERS_WITHOUT_LINES_SQL = """
+SELECT o.o_orderkey FROM orders o
+WHERE NOT EXISTS (SELECT 1 FROM lineitem l WHERE l.l_orderkey = o.o_orderkey)
+"""
+
+SCOPED_DUPLICATES_SQL = """
+WITH r AS (SELECT o_custkey, o_orderdate, count(*) AS n FROM orders
+           WHERE o_orderdate >= DATE '1998-01-01' GROUP BY 1, 2),
+     f AS (SELECT o_custkey, o_orderdate, count(*) AS n FROM orders
+           WHERE o_orderstatus = 'F' GROUP BY 1, 2)
+SELECT 'recent' AS scope, sum(n)::BIGINT AS tot_rec, coalesce(sum(n) FILTER (WHERE n > 1), 0)::BIGINT AS dup_rows FROM r
+UNION ALL
+SELECT 'finished', sum(n)::BIGINT, coalesce(sum(n) FILTER (WHERE n > 1), 0)::BIGINT FROM f
+"""
