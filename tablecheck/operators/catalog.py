@@ -160,6 +160,36 @@ def validate_rules(spark: SparkSession, catalog: DataFrame, groups: DataFrame, t
     return spark.createDataFrame(out, VALIDATION_SCHEMA)
 
 
+@dataclass
+class ConfigSnapshot:
+    """Normalised, version-resolved configuration rows held on the driver.
+
+    Configuration is a few rows per rule, so a job takes one snapshot and
+    reuses it for every step instead of re-reading the tables.
+    """
+
+    apps: dict[int, dict]
+    groups: dict[int, dict]
+    rules: list[dict]
+
+    @classmethod
+    def take(cls, apps: DataFrame, groups: DataFrame, catalog: DataFrame) -> "ConfigSnapshot":
+        return cls(
+            apps={r["dq_app_id"]: r.asDict() for r in config.app_table(apps).collect()},
+            groups={r["dq_grp_id"]: r.asDict() for r in config.group_table(groups).collect()},
+            rules=[r.asDict() for r in config.rule_catalog(catalog).collect()],
+        )
+
+    def application_id(self, app_name: str) -> int:
+        """The single application id whose trimmed name is ``app_name``."""
+        ids = sorted({k for k, v in self.apps.items() if (v["dq_app_name"] or "") == app_name.strip()})
+        if len(ids) != 1:
+            raise ConfigError(
+                f"application {app_name!r} matches {len(ids)} application ids" if ids else f"unknown application {app_name!r}"
+            )
+        return ids[0]
+
+
 def resolve_application(apps: DataFrame, app_name: str) -> int:
     """The single application id whose trimmed name is ``app_name``."""
     ids = [
@@ -218,13 +248,11 @@ def runnable_groups(
     app_id: int | None = None,
     table: str | None = None,
     group_ids: tuple[int, ...] | None = None,
+    snapshot: ConfigSnapshot | None = None,
 ) -> list[Group]:
     """Active groups (optionally of one application or table) with their valid, active rules."""
-    # Configuration is a few rows per rule: each table is normalised by Spark
-    # and brought to the driver once.
-    app_rows = {r["dq_app_id"]: r.asDict() for r in config.app_table(apps).collect()}
-    group_rows = {r["dq_grp_id"]: r.asDict() for r in config.group_table(groups).collect()}
-    resolved = [r.asDict() for r in config.rule_catalog(catalog).collect()]
+    snap = snapshot or ConfigSnapshot.take(apps, groups, catalog)
+    app_rows, group_rows, resolved = snap.apps, snap.groups, snap.rules
 
     def yes(flag) -> bool:
         return flag is not None and str(flag).strip() == "Y"

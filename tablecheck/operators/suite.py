@@ -68,14 +68,22 @@ class RunInfo:
 
 @dataclass
 class FlagFrame:
+    """Source rows plus lookup and duplicate hits, and each rule's expressions.
+
+    ``exprs[i]`` maps ``in_scope``, ``failed``, ``rowkeyval``, ``src_value`` and
+    the eight flag names to Column expressions over ``df``.  Outputs use them
+    directly inside one aggregate or generator, so no wide intermediate
+    projection is materialised.
+    """
+
     df: DataFrame
     rules: tuple[Rule, ...]
-    columns: tuple[str, ...]
+    exprs: tuple[dict[str, Column], ...]
 
-    def rule_column(self, check_id: int) -> str:
-        for r, c in zip(self.rules, self.columns):
+    def rule_exprs(self, check_id: int) -> dict[str, Column]:
+        for r, e in zip(self.rules, self.exprs):
             if r.check_id == check_id:
-                return c
+                return e
         raise KeyError(check_id)
 
 
@@ -173,11 +181,26 @@ def evaluate(
         base = source if scope is None else source.where(F.expr(scope))
         df = join_duplicate_hit(df, base, key, hit)
 
-    columns = []
-    structs = []
-    for i, r in enumerate(rules):
-        c = checks.column(r.column)
-        scope = F.lit(True) if r.filter is None else F.coalesce(F.expr(r.filter), F.lit(False))
+    # Column objects are shared across rules: building each one is a round
+    # trip to the JVM, and rules often share columns, keys and scopes.
+    off = checks.OFF()
+    true = F.lit(True)
+    false = F.lit(False)
+    cols: dict[str, Column] = {}
+    texts: dict[str, Column] = {}
+    keys: dict[tuple[str, ...], Column] = {}
+    scopes: dict[str | None, Column] = {}
+    exprs = []
+    for r in rules:
+        if r.column not in cols:
+            cols[r.column] = checks.column(r.column)
+            texts[r.column] = checks.as_text(cols[r.column])
+        c = cols[r.column]
+        if r.row_key not in keys:
+            keys[r.row_key] = checks.row_key_text(r.row_key)
+        if r.filter not in scopes:
+            scopes[r.filter] = true if r.filter is None else F.coalesce(F.expr(r.filter), false)
+        scope = scopes[r.filter]
         raw = [
             checks.null_flag(c, _column_type(source, r.column)) if r.null else None,
             checks.duplicate_flag(F.col(dup_hits[(r.duplicate_key, r.filter)])) if r.duplicate_key is not None else None,
@@ -188,22 +211,23 @@ def evaluate(
             checks.reference_flag(F.col(ref_hits[(r.column, r.reference)])) if r.reference is not None else None,
             checks.custom_flag(r.custom) if r.custom is not None else None,
         ]
-        flags = [checks.OFF() if f is None else F.when(scope, f) for f in raw]
+        if r.filter is None:
+            flags = [off if f is None else f for f in raw]
+        else:
+            flags = [off if f is None else F.when(scope, f) for f in raw]
         enabled = [f for f, on in zip(flags, raw) if on is not None]
-        failed = F.coalesce(_or_all([f == 1 for f in enabled]), F.lit(False)) if enabled else F.lit(False)
-        name = f"{PREFIX}r{i}"
-        columns.append(name)
-        structs.append(
-            F.struct(
-                scope.alias("in_scope"),
-                failed.alias("failed"),
-                checks.row_key_text(r.row_key).alias("rowkeyval"),
-                checks.as_text(c).alias("src_value"),
-                *[f.alias(n) for f, n in zip(flags, FLAG_NAMES)],
-            ).alias(name)
-        )
-    wide = df.select(*[F.col(k) for k in keep], *structs)
-    return FlagFrame(wide, rules, tuple(columns))
+        failed = F.coalesce(_or_all([f == 1 for f in enabled]), false) if enabled else false
+        e = {
+            "in_scope": scope,
+            "failed": failed,
+            "rowkeyval": keys[r.row_key],
+            "src_value": texts[r.column],
+        }
+        e.update(zip(FLAG_NAMES, flags))
+        exprs.append(e)
+    needed = list(dict.fromkeys([*source.columns, *keep]))
+    hit_cols = [*ref_hits.values(), *dup_hits.values()]
+    return FlagFrame(df.select(*needed, *hit_cols), rules, tuple(exprs))
 
 
 # ---------------------------------------------------------------------------
@@ -216,18 +240,18 @@ def summary_counts(ff: FlagFrame) -> DataFrame:
     All rules are aggregated in one pass; a count is NULL when its check is off.
     """
     aggs = []
-    for i, (r, name) in enumerate(zip(ff.rules, ff.columns)):
-        s = F.col(name)
-        aggs.append(F.count_if(s["in_scope"]).alias(f"t{i}"))
+    for i, (r, e) in enumerate(zip(ff.rules, ff.exprs)):
+        aggs.append(F.count_if(e["in_scope"]).alias(f"t{i}"))
         for flag, on in zip(FLAG_NAMES, r.enabled):
             if on:
-                aggs.append(F.count_if(s[flag] == 1).alias(f"c{i}_{flag}"))
-        aggs.append(F.count_if(s["failed"]).alias(f"f{i}"))
+                aggs.append(F.count_if(e[flag] == 1).alias(f"c{i}_{flag}"))
+        aggs.append(F.count_if(e["failed"]).alias(f"f{i}"))
     one = ff.df.agg(*aggs)
     rows = []
+    off = F.lit(None).cast("bigint")
     for i, r in enumerate(ff.rules):
         counts = [
-            (F.col(f"c{i}_{flag}") if on else F.lit(None).cast("bigint")).alias(cnt)
+            (F.col(f"c{i}_{flag}") if on else off).alias(cnt)
             for flag, cnt, on in zip(FLAG_NAMES, COUNT_NAMES, r.enabled)
         ]
         rows.append(
@@ -242,17 +266,21 @@ def summary_counts(ff: FlagFrame) -> DataFrame:
 
 
 def failing_detail(ff: FlagFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per rule and failing source row: id, label, value and flags."""
+    """One row per rule and failing source row: id, label, value and flags.
+
+    Rows are generated only for failures: each source row yields an array of
+    its failing rules, which is exploded in place.
+    """
     items = F.array(
         *[
             F.struct(
                 F.lit(r.check_id).cast("int").alias("dq_check_id"),
-                F.col(name)["failed"].alias("failed"),
-                F.col(name)["rowkeyval"].alias("rowkeyval"),
-                F.col(name)["src_value"].alias("src_value"),
-                *[F.col(name)[flag].alias(flag) for flag in FLAG_NAMES],
+                e["failed"].alias("failed"),
+                e["rowkeyval"].alias("rowkeyval"),
+                e["src_value"].alias("src_value"),
+                *[e[flag].alias(flag) for flag in FLAG_NAMES],
             )
-            for r, name in zip(ff.rules, ff.columns)
+            for r, e in zip(ff.rules, ff.exprs)
         ]
     )
     return ff.df.select(*keep, F.inline(F.filter(items, lambda x: x["failed"]))).drop("failed")
@@ -260,13 +288,13 @@ def failing_detail(ff: FlagFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def row_flags(ff: FlagFrame, check_id: int) -> DataFrame:
     """One rule on every row: ``rowkeyval``, ``src_value`` and the eight flags."""
-    s = F.col(ff.rule_column(check_id))
-    return ff.df.select(s["rowkeyval"].alias("rowkeyval"), s["src_value"].alias("src_value"), *[s[f].alias(f) for f in FLAG_NAMES])
+    e = ff.rule_exprs(check_id)
+    return ff.df.select(e["rowkeyval"].alias("rowkeyval"), e["src_value"].alias("src_value"), *[e[f].alias(f) for f in FLAG_NAMES])
 
 
 def failed_rule_ids(ff: FlagFrame) -> Column:
     """Sorted ids of the rules a row fails (empty when clean)."""
-    ids = [F.when(F.col(name)["failed"], F.lit(r.check_id).cast("int")) for r, name in zip(ff.rules, ff.columns)]
+    ids = [F.when(e["failed"], F.lit(r.check_id).cast("int")) for r, e in zip(ff.rules, ff.exprs)]
     if not ids:
         return F.array().cast("array<int>")
     return F.array_sort(F.array_distinct(F.array_compact(F.array(*ids))))
@@ -274,11 +302,11 @@ def failed_rule_ids(ff: FlagFrame) -> Column:
 
 def failed_rule_count(ff: FlagFrame) -> Column:
     """Number of rules a row fails."""
-    if not ff.columns:
+    if not ff.exprs:
         return F.lit(0)
     return functools.reduce(
         lambda a, b: a + b,
-        [F.when(F.col(name)["failed"], F.lit(1)).otherwise(F.lit(0)) for name in ff.columns],
+        [F.when(e["failed"], F.lit(1)).otherwise(F.lit(0)) for e in ff.exprs],
     )
 
 

@@ -12,7 +12,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators.catalog import Group, runnable_groups
+from ..operators.catalog import Group
 from ..operators.suite import RunInfo
 from ..sources.tables import ParquetFolder
 from .jobs import Config
@@ -51,7 +51,7 @@ def config(spark: SparkSession, folder: str) -> Config:
 def group(spark: SparkSession, folder: str, group_id: int) -> tuple[Config, Group]:
     """An active group with its valid, active rules."""
     cfg = config(spark, folder)
-    groups = runnable_groups(spark, cfg.apps, cfg.groups, cfg.catalog, cfg.tables, group_ids=(group_id,))
+    groups = cfg.groups_of(spark, group_ids=(group_id,))
     if not groups:
         raise LookupError(f"group {group_id} is not active")
     return cfg, groups[0]

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import history
-from ..operators.catalog import resolve_application
 from ..sources.warehouse import Warehouse
 from . import retail
 from .common import RUN, SOURCE_TABLE, config, read
@@ -186,7 +185,7 @@ def app_batch_run(spark: SparkSession, folder: str) -> DataFrame:
 def batch_resume(spark: SparkSession, folder: str) -> DataFrame:
     """Rules still due in each unclosed batch of 'app_retail_dq'."""
     cfg = config(spark, folder)
-    app_id = resolve_application(cfg.apps, RETAIL_APP)
+    app_id = cfg.application_id(RETAIL_APP)
     return due_rules_from_log(spark, cfg, _log(spark, folder), app_id)
 
 

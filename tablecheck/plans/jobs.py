@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import history
-from ..operators.catalog import ConfigError, Group, resolve_application, runnable_groups
+from ..operators.catalog import ConfigError, ConfigSnapshot, Group, runnable_groups
 from ..operators.suite import (
     RunInfo,
     cap_detail,
@@ -45,6 +45,21 @@ class Config:
     groups: DataFrame
     catalog: DataFrame
     tables: TableResolver
+    _snapshot: ConfigSnapshot | None = field(default=None, repr=False)
+
+    def snapshot(self) -> ConfigSnapshot:
+        """The configuration as of the first call; a job resolves it once."""
+        if self._snapshot is None:
+            self._snapshot = ConfigSnapshot.take(self.apps, self.groups, self.catalog)
+        return self._snapshot
+
+    def application_id(self, app_name: str) -> int:
+        return self.snapshot().application_id(app_name)
+
+    def groups_of(self, spark: SparkSession, **filters) -> list[Group]:
+        return runnable_groups(
+            spark, self.apps, self.groups, self.catalog, self.tables, snapshot=self.snapshot(), **filters
+        )
 
 
 @dataclass
@@ -163,7 +178,7 @@ def marker_row(spark: SparkSession, app_id: int, run: RunInfo, status: str) -> D
 
 
 def _groups_for(spark, cfg: Config, app_id: int, table: str) -> list[Group]:
-    groups = runnable_groups(spark, cfg.apps, cfg.groups, cfg.catalog, cfg.tables, app_id=app_id, table=table)
+    groups = cfg.groups_of(spark, app_id=app_id, table=table)
     if not groups:
         raise ConfigError(f"application {app_id} has no active group on table {table!r}")
     return groups
@@ -186,7 +201,7 @@ def table_check_run(
     partition (batch, table) is replaced, never appended to, and the uncapped
     live summary is staged beside it.
     """
-    app_id = resolve_application(cfg.apps, app_name)
+    app_id = cfg.application_id(app_name)
     groups = _groups_for(spark, cfg, app_id, table)
     invalid: dict[int, str] = {}
     details = []
@@ -235,7 +250,7 @@ def table_check_run(
 
 def batch_open(spark: SparkSession, cfg: Config, wh: Warehouse, app_name: str, run: RunInfo) -> DataFrame:
     """Append the STARTED marker of a new batch; refuses a batch id the application used."""
-    app_id = resolve_application(cfg.apps, app_name)
+    app_id = cfg.application_id(app_name)
     used = (
         history.markers(wh.read("dq_log_detl_stg"))
         .where((F.col("app") == F.lit(app_id)) & (F.col("dq_batch_id") == F.lit(run.batch_id)))
@@ -269,7 +284,7 @@ def batch_close(
 
     Returns the rows appended: none when the batch was already closed.
     """
-    app_id = resolve_application(cfg.apps, app_name)
+    app_id = cfg.application_id(app_name)
     batch = latest_batch_id(wh, app_id) if batch_id is None else int(batch_id)
     marks = history.markers(wh.read("dq_log_detl_stg")).where(
         (F.col("app") == F.lit(app_id)) & (F.col("dq_batch_id") == F.lit(batch))
@@ -322,9 +337,9 @@ def batch_publish(
 
 def app_batch_run(spark: SparkSession, cfg: Config, wh: Warehouse, app_name: str, run: RunInfo) -> DataFrame:
     """Open, check every active group's table, publish and close one batch."""
-    app_id = resolve_application(cfg.apps, app_name)
+    app_id = cfg.application_id(app_name)
     batch_open(spark, cfg, wh, app_name, run)
-    groups = runnable_groups(spark, cfg.apps, cfg.groups, cfg.catalog, cfg.tables, app_id=app_id)
+    groups = cfg.groups_of(spark, app_id=app_id)
     for table in sorted({g.table for g in groups}):
         table_check_run(spark, cfg, wh, app_name, table, run)
     summary = batch_publish(spark, wh, app_id, run.load_time, run.batch_id)
@@ -334,13 +349,13 @@ def app_batch_run(spark: SparkSession, cfg: Config, wh: Warehouse, app_name: str
 
 def due_rules(spark: SparkSession, cfg: Config, wh: Warehouse, app_name: str) -> DataFrame:
     """Per unclosed batch of the application, the valid active rules not yet completed."""
-    app_id = resolve_application(cfg.apps, app_name)
+    app_id = cfg.application_id(app_name)
     log = wh.read("dq_log_detl_stg")
     return due_rules_from_log(spark, cfg, log, app_id)
 
 
 def due_rules_from_log(spark: SparkSession, cfg: Config, log: DataFrame, app_id: int) -> DataFrame:
-    groups = runnable_groups(spark, cfg.apps, cfg.groups, cfg.catalog, cfg.tables, app_id=app_id)
+    groups = cfg.groups_of(spark, app_id=app_id)
     rule_ids = sorted({r.check_id for g in groups for r in g.rules})
     open_batches = (
         history.batch_states(log)
@@ -369,13 +384,13 @@ def resume_batch(
     replaced.  The kept rows are written to the shared checkpoint folder before
     the partition is rewritten, so the rewrite never reads what it deletes.
     """
-    app_id = resolve_application(cfg.apps, app_name)
+    app_id = cfg.application_id(app_name)
     due = {
         r["dq_check_id"]
         for r in due_rules(spark, cfg, wh, app_name).where(F.col("dq_batch_id") == F.lit(batch_id)).collect()
     }
     batch_run = RunInfo(batch_id, run.run_dt, run.run_time, run.load_time)
-    groups = runnable_groups(spark, cfg.apps, cfg.groups, cfg.catalog, cfg.tables, app_id=app_id)
+    groups = cfg.groups_of(spark, app_id=app_id)
     for table in sorted({g.table for g in groups if any(r.check_id in due for r in g.rules)}):
         kept = (
             wh.read("dq_result_detl_stg")

@@ -231,9 +231,9 @@ def daily_failure_rates(spark: SparkSession, folder: str) -> DataFrame:
     cfg, g = group(spark, folder, GROUP)
     ff = evaluate(group_source(cfg, g), g.rules, cfg.tables, keep=("load_date",))
     aggs = []
-    for i, name in enumerate(ff.columns):
-        aggs.append(F.count_if(F.col(name)["in_scope"]).alias(f"n{i}"))
-        aggs.append(F.count_if(F.col(name)["failed"]).alias(f"f{i}"))
+    for i, e in enumerate(ff.exprs):
+        aggs.append(F.count_if(e["in_scope"]).alias(f"n{i}"))
+        aggs.append(F.count_if(e["failed"]).alias(f"f{i}"))
     per_day = ff.df.groupBy("load_date").agg(*aggs)
     rows = F.array(
         *[

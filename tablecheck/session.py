@@ -20,6 +20,9 @@ def build_session(master: str | None = None, app_name: str = "tablecheck", shuff
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        # Suites build many Column expressions on the driver; capturing a call
+        # site for each costs a JVM round trip.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
