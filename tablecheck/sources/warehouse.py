@@ -119,6 +119,13 @@ TABLES = {
     "dq_result_summary": (SUMMARY_SCHEMA, ("dq_batch_id", "dq_app_id")),
 }
 
+# Tables with a few rows per batch: written one file per partition.
+SMALL_TABLES = {"dq_log_detl_stg", "dq_log_detl", "dq_result_summary_stg", "dq_result_summary"}
+
+# Detail rows of one partition are spread over at most this many files, so a
+# batch with very many failing rows is written by several tasks.
+DETAIL_FILES_PER_PARTITION = 8
+
 # Characters Hive-style partition folders escape as %XX.
 _ESCAPED = set('"#%\'*/:=?\\\x7f{[]^')
 
@@ -192,14 +199,23 @@ class Warehouse:
         except Exception:
             return False
 
+    def _spread(self, table: str, df: DataFrame) -> DataFrame:
+        """``df`` conformed and shuffled so each partition folder gets few files."""
+        parts = TABLES[table][1]
+        df = self.conform(table, df)
+        if table in SMALL_TABLES:
+            return df.repartition(*parts)
+        salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(DETAIL_FILES_PER_PARTITION))
+        return df.repartition(*[F.col(p) for p in parts], salt)
+
     def append(self, table: str, df: DataFrame) -> None:
         parts = TABLES[table][1]
-        self.conform(table, df).write.mode("append").partitionBy(*parts).parquet(self.path(table))
+        self._spread(table, df).write.mode("append").partitionBy(*parts).parquet(self.path(table))
 
     def write_all(self, table: str, df: DataFrame) -> None:
         """Replace the whole table with ``df``."""
         parts = TABLES[table][1]
-        self.conform(table, df).write.mode("overwrite").partitionBy(*parts).parquet(self.path(table))
+        self._spread(table, df).write.mode("overwrite").partitionBy(*parts).parquet(self.path(table))
 
     def partition_path(self, table: str, values: Mapping[str, object]) -> str:
         parts = TABLES[table][1]
@@ -218,7 +234,7 @@ class Warehouse:
         """Overwrite the partitions present in ``df``, leaving the others."""
         parts = TABLES[table][1]
         (
-            self.conform(table, df)
+            self._spread(table, df)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*parts)
