@@ -87,6 +87,28 @@ class FlagFrame:
         raise KeyError(check_id)
 
 
+# A rule's eight flags packed into one integer, two bits per flag in
+# FLAG_NAMES order: 0 when the flag is NULL (check off or row out of scope),
+# 1 when the row passed, 2 when it failed.
+FAILED_BITS = sum(2 << (2 * i) for i in range(len(FLAG_NAMES)))
+
+
+def _flag_mask(flags: Sequence[Column | None]) -> Column:
+    mask = F.lit(0)
+    for i, f in enumerate(flags):
+        if f is None:
+            continue
+        code = F.when(f == 1, F.lit(2 << (2 * i))).when(f == 0, F.lit(1 << (2 * i))).otherwise(F.lit(0))
+        mask = mask + code
+    return mask
+
+
+def flag_from_mask(mask: Column, i: int) -> Column:
+    """Flag ``i`` (in ``FLAG_NAMES`` order) unpacked from a rule's flag mask."""
+    code = F.shiftright(mask, 2 * i).bitwiseAND(F.lit(3))
+    return F.when(code == 2, F.lit(1)).when(code == 1, F.lit(0)).otherwise(F.lit(None).cast("int"))
+
+
 def _and_all(conds: Sequence[Column]) -> Column:
     return functools.reduce(lambda a, b: a & b, conds)
 
@@ -222,6 +244,7 @@ def evaluate(
             "failed": failed,
             "rowkeyval": keys[r.row_key],
             "src_value": texts[r.column],
+            "mask": _flag_mask([f if on is not None else None for f, on in zip(flags, raw)]),
         }
         e.update(zip(FLAG_NAMES, flags))
         exprs.append(e)
@@ -268,22 +291,47 @@ def summary_counts(ff: FlagFrame) -> DataFrame:
 def failing_detail(ff: FlagFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per rule and failing source row: id, label, value and flags.
 
-    Rows are generated only for failures: each source row yields an array of
-    its failing rules, which is exploded in place.
+    A narrow projection first computes each rule's packed flag mask once per
+    row, with each distinct checked value and row-key label; a generator then
+    emits small rows only for the rules a row fails, and the flags are unpacked
+    on those rows alone.  This keeps every step within whole-stage code
+    generation however many rules there are.
     """
+    values: dict[str, str] = {}
+    labels: dict[tuple[str, ...], str] = {}
+    projected = [F.col(k) for k in keep]
+    for r, e in zip(ff.rules, ff.exprs):
+        if r.column not in values:
+            values[r.column] = f"{PREFIX}v{len(values)}"
+            projected.append(e["src_value"].alias(values[r.column]))
+        if r.row_key not in labels:
+            labels[r.row_key] = f"{PREFIX}k{len(labels)}"
+            projected.append(e["rowkeyval"].alias(labels[r.row_key]))
+    masks = [f"{PREFIX}m{i}" for i in range(len(ff.rules))]
+    projected += [e["mask"].alias(m) for e, m in zip(ff.exprs, masks)]
+    narrow = ff.df.select(*projected)
     items = F.array(
         *[
-            F.struct(
-                F.lit(r.check_id).cast("int").alias("dq_check_id"),
-                e["failed"].alias("failed"),
-                e["rowkeyval"].alias("rowkeyval"),
-                e["src_value"].alias("src_value"),
-                *[e[flag].alias(flag) for flag in FLAG_NAMES],
+            F.when(
+                F.col(m).bitwiseAND(F.lit(FAILED_BITS)) != 0,
+                F.struct(
+                    F.lit(r.check_id).cast("int").alias("dq_check_id"),
+                    F.col(m).alias("mask"),
+                    F.col(labels[r.row_key]).alias("rowkeyval"),
+                    F.col(values[r.column]).alias("src_value"),
+                ),
             )
-            for r, e in zip(ff.rules, ff.exprs)
+            for r, m in zip(ff.rules, masks)
         ]
     )
-    return ff.df.select(*keep, F.inline(F.filter(items, lambda x: x["failed"]))).drop("failed")
+    rows = narrow.select(*keep, F.explode(items).alias("_d")).where(F.col("_d").isNotNull())
+    return rows.select(
+        *keep,
+        F.col("_d.dq_check_id").alias("dq_check_id"),
+        F.col("_d.rowkeyval").alias("rowkeyval"),
+        F.col("_d.src_value").alias("src_value"),
+        *[flag_from_mask(F.col("_d.mask"), i).alias(f) for i, f in enumerate(FLAG_NAMES)],
+    )
 
 
 def row_flags(ff: FlagFrame, check_id: int) -> DataFrame:
