@@ -174,10 +174,26 @@ class ConfigSnapshot:
 
     @classmethod
     def take(cls, apps: DataFrame, groups: DataFrame, catalog: DataFrame) -> "ConfigSnapshot":
+        """Normalise the three tables and bring them to the driver in one Spark job."""
+        parts = {
+            "app": (config.app_table(apps), config.APPS),
+            "group": (config.group_table(groups), config.GROUPS),
+            "rule": (config.rule_catalog(catalog), config.RULES),
+        }
+        union = None
+        for kind, (df, _) in parts.items():
+            tagged = df.withColumn("_kind", F.lit(kind))
+            union = tagged if union is None else union.unionByName(tagged, allowMissingColumns=True)
+        rows: dict[str, list[dict]] = {kind: [] for kind in parts}
+        for r in union.collect():
+            d = r.asDict()
+            kind = d.pop("_kind")
+            names = [n for n, _ in parts[kind][1].fields]
+            rows[kind].append({n: d.get(n) for n in names})
         return cls(
-            apps={r["dq_app_id"]: r.asDict() for r in config.app_table(apps).collect()},
-            groups={r["dq_grp_id"]: r.asDict() for r in config.group_table(groups).collect()},
-            rules=[r.asDict() for r in config.rule_catalog(catalog).collect()],
+            apps={r["dq_app_id"]: r for r in rows["app"]},
+            groups={r["dq_grp_id"]: r for r in rows["group"]},
+            rules=rows["rule"],
         )
 
     def application_id(self, app_name: str) -> int:

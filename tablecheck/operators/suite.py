@@ -178,6 +178,20 @@ def join_duplicate_hit(
     return df.join(repeated, cond, "left").drop(*aliases)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` rebalanced over the cluster's cores when its scan has fewer partitions.
+
+    Checks are CPU work per row.  A source stored in a few large files (one
+    row group each) scans in a few tasks; rebalancing it once lets every core
+    evaluate rules.  A large source already has far more partitions than cores
+    and is left alone, so this never adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def evaluate(
     source: DataFrame,
     rules: Sequence[Rule],
@@ -186,6 +200,7 @@ def evaluate(
 ) -> FlagFrame:
     """Flag frame of ``rules`` over ``source`` (already limited by any group filter)."""
     rules = tuple(rules)
+    source = spread(source)
     df = source
     ref_hits: dict[tuple, str] = {}
     dup_hits: dict[tuple, str] = {}
@@ -341,11 +356,19 @@ def row_flags(ff: FlagFrame, check_id: int) -> DataFrame:
 
 
 def failed_rule_ids(ff: FlagFrame) -> Column:
-    """Sorted ids of the rules a row fails (empty when clean)."""
-    ids = [F.when(e["failed"], F.lit(r.check_id).cast("int")) for r, e in zip(ff.rules, ff.exprs)]
-    if not ids:
-        return F.array().cast("array<int>")
-    return F.array_sort(F.array_distinct(F.array_compact(F.array(*ids))))
+    """Ascending ids of the rules a row fails (empty when clean).
+
+    Built by concatenating one-element arrays in rule-id order, which stays in
+    generated code (no per-row lambda) and needs no sort.
+    """
+    empty = F.array().cast("array<int>")
+    if not ff.exprs:
+        return empty
+    order = sorted(range(len(ff.rules)), key=lambda i: ff.rules[i].check_id)
+    parts = [
+        F.when(ff.exprs[i]["failed"], F.array(F.lit(ff.rules[i].check_id).cast("int"))).otherwise(empty) for i in order
+    ]
+    return F.array_distinct(F.concat(*parts)) if len(parts) > 1 else parts[0]
 
 
 def failed_rule_count(ff: FlagFrame) -> Column:
