@@ -318,3 +318,82 @@ FROM c WHERE failed AND rowkeyval IS NOT NULL
 GROUP BY 1, 2, 3 HAVING count(DISTINCT dq_batch_id) >= 3
 """
 )
+
+STAGED_DETAIL_DEDUP_SQL = (
+    _COUNTING
+    + """SELECT dq_run_dt, dq_check_id, src_schema, src_col, dq_check_nm, dq_group_id, dq_app_id, rowkeynm, rowkeyval,
+       dq_threshold_per, tot_rec, nullchk, dupchk, lenchk, lovchk, datatypechk, formatchk, refchk, customchk,
+       dq_run_time, dq_batch_id, src_tbl
+FROM c
+"""
+)
+
+BATCH_FAILURE_DIFF_SQL = (
+    _COUNTING
+    + """, b AS (SELECT DISTINCT dq_batch_id FROM c WHERE app = 1 ORDER BY dq_batch_id DESC LIMIT 2),
+r AS (SELECT dq_batch_id, row_number() OVER (ORDER BY dq_batch_id DESC) AS pos FROM b),
+k AS (SELECT DISTINCT c.dq_check_id, c.rowkeyval, r.pos FROM c JOIN r USING (dq_batch_id)
+      WHERE c.app = 1 AND c.failed AND c.rowkeyval IS NOT NULL)
+SELECT dq_check_id, rowkeyval,
+       CASE WHEN bool_or(pos = 1) AND bool_or(pos = 2) THEN 'persisting'
+            WHEN bool_or(pos = 1) THEN 'new' ELSE 'fixed' END AS status
+FROM k GROUP BY 1, 2
+"""
+)
+
+FAILURE_RATE_ANOMALY_SQL = (
+    _RUNS
+    + """, p AS (SELECT app, dq_check_id, dq_batch_id, 100.0 * failed_rows / tot_rec AS pct
+           FROM s WHERE tot_rec IS NOT NULL AND tot_rec <> 0),
+h AS (SELECT *, count(pct) OVER w AS n, avg(pct) OVER w AS m, stddev_samp(pct) OVER w AS sd FROM p
+      WINDOW w AS (PARTITION BY app, dq_check_id ORDER BY dq_batch_id
+                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+SELECT app AS dq_app_id, dq_check_id, dq_batch_id, pct, m AS baseline_mean, sd AS baseline_sd,
+       CASE WHEN sd = 0 THEN NULL ELSE (pct - m) / sd END AS z
+FROM h
+WHERE n >= 5 AND CASE WHEN sd = 0 THEN pct <> m ELSE abs(pct - m) > 3 * sd END
+"""
+)
+
+# Summary of application 1's latest batch as published from staged history.
+PUBLISH_SUMMARY_SQL = (
+    _RUNS
+    + """, lb AS (
+  SELECT max(dq_batch_id) AS b FROM dq_log_detl_stg
+  WHERE src_tbl = 'BATCH_EXE_STATS' AND dq_batch_id IS NOT NULL AND TRY_CAST(trim(dq_app_id) AS INTEGER) = 1),
+done AS (
+  SELECT *, row_number() OVER (PARTITION BY dq_check_id ORDER BY dq_run_time DESC, tot_rec DESC NULLS LAST) AS rn
+  FROM dq_log_detl_stg
+  WHERE src_tbl <> 'BATCH_EXE_STATS' AND dq_check_id IS NOT NULL AND dq_run_status = 'COMPLETED'
+    AND TRY_CAST(trim(dq_app_id) AS INTEGER) = 1 AND dq_batch_id = (SELECT b FROM lb))
+SELECT d.dq_batch_id, d.dq_run_dt, d.dq_check_id, d.dq_check_nm, d.src_schema, d.src_tbl, d.src_col, d.dq_group_id,
+       1 AS dq_app_id, d.rowkeynm, d.tot_rec::BIGINT AS tot_rec, """
+    + ", ".join(f"s.{c}" for c in history.COUNT_NAMES)
+    + """,
+       coalesce(s.failed_rows, 0)::BIGINT AS failed_rows,
+       CASE WHEN d.tot_rec IS NULL OR d.tot_rec = 0 THEN NULL ELSE 100.0 * coalesce(s.failed_rows, 0) / d.tot_rec END AS failed_pct,
+       coalesce(d.dq_threshold_per, 0)::DOUBLE AS dq_threshold_per,
+       CASE WHEN 100 * coalesce(s.failed_rows, 0) > coalesce(d.dq_threshold_per, 0) * coalesce(d.tot_rec, 0)
+            THEN 'FAIL' ELSE 'PASS' END AS verdict,
+       '20260101000000' AS load_time
+FROM done d LEFT JOIN s ON s.app = 1 AND s.dq_batch_id = d.dq_batch_id AND s.dq_check_id = d.dq_check_id
+WHERE d.rn = 1
+"""
+)
+
+LOG_FINAL_REBUILD_SQL = """
+WITH r AS (
+  SELECT dq_run_dt, dq_check_id, src_schema, src_col, dq_check_nm, dq_group_id, dq_app_id, rowkeynm,
+         dq_threshold_per::DOUBLE AS dq_threshold_per, tot_rec::BIGINT AS tot_rec, dq_run_status, dq_detl_hql,
+         dq_run_time, src_tbl, dq_batch_id
+  FROM dq_log_detl_stg WHERE dq_batch_id IS NOT NULL),
+c AS (
+  SELECT *, row_number() OVER (
+           PARTITION BY TRY_CAST(trim(dq_app_id) AS INTEGER), dq_batch_id
+           ORDER BY dq_run_time, dq_run_dt, dq_check_id, src_schema, src_col, dq_check_nm, dq_group_id, dq_app_id,
+                    rowkeynm, dq_threshold_per, tot_rec, dq_run_status, dq_detl_hql, src_tbl) AS rn
+  FROM r WHERE src_tbl = 'BATCH_EXE_STATS' AND dq_run_status = 'COMPLETED')
+SELECT * FROM r WHERE NOT coalesce(src_tbl = 'BATCH_EXE_STATS' AND dq_run_status = 'COMPLETED', false)
+UNION ALL
+SELECT * EXCLUDE (rn) FROM c WHERE rn = 1
+"""

@@ -30,3 +30,23 @@ def approx_distinct_row_keys(spark: SparkSession, folder: str) -> DataFrame:
 def rule_suggestion(spark: SparkSession, folder: str) -> DataFrame:
     """Candidate rules per text column (not-null, values, length, format) for review."""
     return profile.suggest_rules(_source(spark, folder))
+
+
+# Reference SQL (DuckDB dialect): exact profile of the thirteen text columns.
+TEXT_COLUMNS = (
+    "sales_id", "prod_feat_1", "prod_feat_2", "cust_age", "prod_feat_3", "cust_region", "country_cd",
+    "state_cd", "prod_type", "cust_sex", "cust_title", "feedback", "load_date",
+)
+COLUMN_PROFILE_SQL = (
+    "WITH l AS ("
+    + "\nUNION ALL\n".join(f"SELECT '{c}' AS column_name, {c} AS value FROM cust_prod_detl" for c in TEXT_COLUMNS)
+    + """)
+SELECT column_name, count(*)::BIGINT AS rows,
+       count(*) FILTER (WHERE value IS NULL)::BIGINT AS nulls,
+       count(*) FILTER (WHERE value = '')::BIGINT AS empties,
+       count(*) FILTER (WHERE regexp_matches(value, '^\\s+$'))::BIGINT AS blanks,
+       count(DISTINCT value)::BIGINT AS distinct_values,
+       min(length(value))::INTEGER AS min_len, max(length(value))::INTEGER AS max_len
+FROM l GROUP BY column_name
+"""
+)

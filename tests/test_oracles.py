@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tablecheck.plans import history, retail, tpch
+from tablecheck.plans import history, profiles, retail, tpch
 
 from .conftest import duckdb_rows, rows_of
 
@@ -38,6 +38,12 @@ CASES = [
     (history.app_verdict_rollup, history.APP_VERDICT_ROLLUP_SQL, HISTORY),
     (history.rule_failure_trend, history.RULE_FAILURE_TREND_SQL, HISTORY),
     (history.chronic_failures, history.CHRONIC_FAILURES_SQL, HISTORY),
+    (history.staged_detail_dedup, history.STAGED_DETAIL_DEDUP_SQL, HISTORY),
+    (history.batch_failure_diff, history.BATCH_FAILURE_DIFF_SQL, HISTORY),
+    (history.failure_rate_anomaly, history.FAILURE_RATE_ANOMALY_SQL, HISTORY),
+    (history.batch_publish, history.PUBLISH_SUMMARY_SQL, HISTORY),
+    (history.log_final_rebuild, history.LOG_FINAL_REBUILD_SQL, HISTORY),
+    (profiles.column_profile, profiles.COLUMN_PROFILE_SQL, RETAIL),
 ]
 
 
