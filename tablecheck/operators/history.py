@@ -385,3 +385,37 @@ def publish_summary(log: DataFrame, detail: DataFrame, app: int, batch_id: int,
         verdict(fr, tot, F.col("dq_threshold_per").cast("double")).alias("verdict"),
         F.lit(load_time).alias("load_time"),
     )
+
+
+def verdict_flips(detail: DataFrame) -> DataFrame:
+    """Rules whose verdict changed between each application's two latest batches.
+
+    Verdicts come from stored detail as in ``app_verdict_rollup``.  The two
+    latest batches per application are picked with a ranked window bounded by
+    a literal, so Spark keeps two candidates per task before the shuffle.
+    """
+    runs = rule_run_summary(counting_detail(detail)).withColumn(
+        "verdict", verdict(F.col("failed_rows"), F.col("tot_rec"), F.col("threshold"))
+    )
+    batches = runs.select("app", "dq_batch_id").distinct()
+    ranked = batches.withColumn(
+        "_pos", F.row_number().over(Window.partitionBy("app").orderBy(F.col("dq_batch_id").desc()))
+    ).where(F.col("_pos") <= F.lit(2))
+    both = runs.join(ranked, ["app", "dq_batch_id"]).groupBy("app", "dq_check_id").agg(
+        F.max(F.when(F.col("_pos") == 1, F.col("dq_batch_id"))).alias("latest_batch"),
+        F.max(F.when(F.col("_pos") == 2, F.col("dq_batch_id"))).alias("previous_batch"),
+        F.max(F.when(F.col("_pos") == 1, F.col("verdict"))).alias("latest_verdict"),
+        F.max(F.when(F.col("_pos") == 2, F.col("verdict"))).alias("previous_verdict"),
+    )
+    return both.where(
+        F.col("latest_verdict").isNotNull()
+        & F.col("previous_verdict").isNotNull()
+        & (F.col("latest_verdict") != F.col("previous_verdict"))
+    ).select(
+        F.col("app").alias("dq_app_id"),
+        "dq_check_id",
+        "previous_batch",
+        "latest_batch",
+        "previous_verdict",
+        "latest_verdict",
+    )

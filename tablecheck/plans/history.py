@@ -93,6 +93,11 @@ def chronic_failures(spark: SparkSession, folder: str) -> DataFrame:
     return history.chronic_failures(_detail(spark, folder), 3)
 
 
+def verdict_flips(spark: SparkSession, folder: str) -> DataFrame:
+    """Rules whose PASS/FAIL verdict changed between an application's two latest batches."""
+    return history.verdict_flips(_detail(spark, folder))
+
+
 def failure_rate_anomaly(spark: SparkSession, folder: str) -> DataFrame:
     """Batches whose failure percentage departs sharply from the rule's history."""
     return history.failure_rate_anomaly(_detail(spark, folder))
@@ -397,3 +402,20 @@ SELECT * FROM r WHERE NOT coalesce(src_tbl = 'BATCH_EXE_STATS' AND dq_run_status
 UNION ALL
 SELECT * EXCLUDE (rn) FROM c WHERE rn = 1
 """
+
+VERDICT_FLIPS_SQL = (
+    _RUNS
+    + """, v AS (SELECT app, dq_batch_id, dq_check_id,
+              CASE WHEN 100 * failed_rows > coalesce(threshold, 0) * coalesce(tot_rec, 0) THEN 'FAIL' ELSE 'PASS' END AS verdict
+       FROM s),
+b AS (SELECT app, dq_batch_id, row_number() OVER (PARTITION BY app ORDER BY dq_batch_id DESC) AS pos
+      FROM (SELECT DISTINCT app, dq_batch_id FROM v)),
+j AS (SELECT v.*, b.pos FROM v JOIN b ON v.app IS NOT DISTINCT FROM b.app AND v.dq_batch_id = b.dq_batch_id WHERE b.pos <= 2),
+p AS (SELECT app, dq_check_id,
+             max(dq_batch_id) FILTER (WHERE pos = 2) AS previous_batch, max(dq_batch_id) FILTER (WHERE pos = 1) AS latest_batch,
+             max(verdict) FILTER (WHERE pos = 2) AS previous_verdict, max(verdict) FILTER (WHERE pos = 1) AS latest_verdict
+      FROM j GROUP BY 1, 2)
+SELECT app AS dq_app_id, dq_check_id, previous_batch, latest_batch, previous_verdict, latest_verdict
+FROM p WHERE previous_verdict IS NOT NULL AND latest_verdict IS NOT NULL AND previous_verdict <> latest_verdict
+"""
+)

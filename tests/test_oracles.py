@@ -44,6 +44,7 @@ CASES = [
     (history.batch_publish, history.PUBLISH_SUMMARY_SQL, HISTORY),
     (history.log_final_rebuild, history.LOG_FINAL_REBUILD_SQL, HISTORY),
     (profiles.column_profile, profiles.COLUMN_PROFILE_SQL, RETAIL),
+    (history.verdict_flips, history.VERDICT_FLIPS_SQL, HISTORY),
 ]
 
 
