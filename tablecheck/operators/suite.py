@@ -79,6 +79,9 @@ class FlagFrame:
     df: DataFrame
     rules: tuple[Rule, ...]
     exprs: tuple[dict[str, Column], ...]
+    source: DataFrame | None = None
+    lookup: TableResolver | None = None
+    with_duplicates: bool = True
 
     def rule_exprs(self, check_id: int) -> dict[str, Column]:
         for r, e in zip(self.rules, self.exprs):
@@ -197,8 +200,15 @@ def evaluate(
     rules: Sequence[Rule],
     lookup: TableResolver | None = None,
     keep: Sequence[str] = (),
+    with_duplicates: bool = True,
 ) -> FlagFrame:
-    """Flag frame of ``rules`` over ``source`` (already limited by any group filter)."""
+    """Flag frame of ``rules`` over ``source`` (already limited by any group filter).
+
+    With ``with_duplicates=False`` duplicate checks are left out of the row
+    flags (their flag is NULL and does not count towards ``failed``); the
+    summary uses this to count duplicates with grouped aggregates instead of
+    joining repeated keys back to every row.
+    """
     rules = tuple(rules)
     source = spread(source)
     df = source
@@ -207,7 +217,7 @@ def evaluate(
     for r in rules:
         if r.reference is not None:
             ref_hits.setdefault((r.column, r.reference), f"{PREFIX}ref{len(ref_hits)}")
-        if r.duplicate_key is not None:
+        if r.duplicate_key is not None and with_duplicates:
             dup_hits.setdefault((r.duplicate_key, r.filter), f"{PREFIX}dup{len(dup_hits)}")
     for (column, ref), hit in ref_hits.items():
         if lookup is None:
@@ -240,7 +250,9 @@ def evaluate(
         scope = scopes[r.filter]
         raw = [
             checks.null_flag(c, _column_type(source, r.column)) if r.null else None,
-            checks.duplicate_flag(F.col(dup_hits[(r.duplicate_key, r.filter)])) if r.duplicate_key is not None else None,
+            checks.duplicate_flag(F.col(dup_hits[(r.duplicate_key, r.filter)]))
+            if r.duplicate_key is not None and with_duplicates
+            else None,
             checks.length_flag(c, *r.length) if r.length is not None else None,
             checks.values_flag(c, r.values) if r.values is not None else None,
             checks.type_flag(c, r.data_type) if r.data_type is not None else None,
@@ -265,7 +277,7 @@ def evaluate(
         exprs.append(e)
     needed = list(dict.fromkeys([*source.columns, *keep]))
     hit_cols = [*ref_hits.values(), *dup_hits.values()]
-    return FlagFrame(df.select(*needed, *hit_cols), rules, tuple(exprs))
+    return FlagFrame(df.select(*needed, *hit_cols), rules, tuple(exprs), source, lookup, with_duplicates)
 
 
 # ---------------------------------------------------------------------------
@@ -276,7 +288,44 @@ def summary_counts(ff: FlagFrame) -> DataFrame:
     """One row per rule: ``dq_check_id``, ``tot_rec``, eight counts, ``failed_rows``.
 
     All rules are aggregated in one pass; a count is NULL when its check is off.
+    Duplicate checks never join back to the rows here: for each distinct
+    (key, rule filter) one grouped aggregate over a narrow projection gives,
+    per key, its row count and how many of its rows fail the rule's other
+    checks, so that
+
+        dup_chk_cnt  = rows whose key is held by two or more rows
+        failed_rows  = rows failing other checks + dup_chk_cnt
+                       - rows doing both
+
+    The summary therefore reads the source without shuffling its rows.
     """
+    dup_rules = [r for r in ff.rules if r.duplicate_key is not None]
+    if dup_rules and ff.with_duplicates and ff.source is not None:
+        light = evaluate(ff.source, ff.rules, ff.lookup, with_duplicates=False)
+    else:
+        light = ff
+    base = _row_counts(light)
+    if not dup_rules:
+        return base
+    dup = _duplicate_counts(light)
+    # One row per rule with a duplicate check: a size known up front.
+    joined = base.join(F.broadcast(dup), "dq_check_id", "left")
+    has_dup = F.col("_dup_rows").isNotNull()
+    return joined.select(
+        "dq_check_id",
+        "tot_rec",
+        *[
+            (F.when(has_dup, F.col("_dup_rows")).otherwise(F.col(c)) if c == "dup_chk_cnt" else F.col(c)).alias(c)
+            for c in COUNT_NAMES
+        ],
+        F.when(has_dup, F.col("failed_rows") + F.col("_dup_rows") - F.col("_both")).otherwise(F.col("failed_rows")).alias(
+            "failed_rows"
+        ),
+    )
+
+
+def _row_counts(ff: FlagFrame) -> DataFrame:
+    """Per-rule counts from one aggregate over the flag frame's own flags."""
     aggs = []
     for i, (r, e) in enumerate(zip(ff.rules, ff.exprs)):
         aggs.append(F.count_if(e["in_scope"]).alias(f"t{i}"))
@@ -303,6 +352,46 @@ def summary_counts(ff: FlagFrame) -> DataFrame:
     return one.select(F.inline(F.array(*rows)))
 
 
+def _duplicate_counts(light: FlagFrame) -> DataFrame:
+    """Per rule with a duplicate check: ``_dup_rows`` and ``_both`` (also failing other checks).
+
+    One grouped aggregate per distinct (key, rule filter), over the key and one
+    boolean per rule; Spark combines it on the map side, so a hot key costs a
+    partial row per task.
+    """
+    specs: dict[tuple, list[int]] = {}
+    for i, r in enumerate(light.rules):
+        if r.duplicate_key is not None:
+            specs.setdefault((r.duplicate_key, r.filter), []).append(i)
+    out = None
+    for (key, scope), members in specs.items():
+        base = light.df if scope is None else light.df.where(light.exprs[members[0]]["in_scope"])
+        per_key = base.groupBy(*[F.col(k) for k in key]).agg(
+            F.count(F.lit(1)).alias("_n"),
+            *[F.count_if(light.exprs[i]["failed"]).alias(f"_a{i}") for i in members],
+        )
+        totals = per_key.where(F.col("_n") > 1).agg(
+            F.coalesce(F.sum("_n"), F.lit(0)).alias("_dup_rows"),
+            *[F.coalesce(F.sum(f"_a{i}"), F.lit(0)).alias(f"_b{i}") for i in members],
+        )
+        rows = totals.select(
+            F.inline(
+                F.array(
+                    *[
+                        F.struct(
+                            F.lit(light.rules[i].check_id).cast("int").alias("dq_check_id"),
+                            F.col("_dup_rows").cast("bigint").alias("_dup_rows"),
+                            F.col(f"_b{i}").cast("bigint").alias("_both"),
+                        )
+                        for i in members
+                    ]
+                )
+            )
+        )
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
 def failing_detail(ff: FlagFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per rule and failing source row: id, label, value and flags.
 
