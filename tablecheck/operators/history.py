@@ -32,6 +32,7 @@ MARKER_TABLE = "BATCH_EXE_STATS"
 MARKER_NAME = "DQ_BATCH_START"
 STARTED = "STARTED"
 COMPLETED = "COMPLETED"
+FAILED = "FAILED"
 
 LOG_COLUMNS = (
     "dq_run_dt",

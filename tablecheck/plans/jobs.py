@@ -204,6 +204,18 @@ def table_check_run(
     app_id = cfg.application_id(app_name)
     groups = _groups_for(spark, cfg, app_id, table)
     invalid: dict[int, str] = {}
+    started: list[Rule] = []
+    try:
+        return _check_groups(spark, cfg, wh, groups, table, run, apply_error_limits, only_rules, invalid, started)
+    except Exception:
+        # Rules that started and did not complete are marked FAILED, so the
+        # audit log never shows a run as still going after it stopped.
+        if started:
+            wh.append("dq_log_detl_stg", rule_log_rows(spark, started, {}, run, history.FAILED, table))
+        raise
+
+
+def _check_groups(spark, cfg, wh, groups, table, run, apply_error_limits, only_rules, invalid, started) -> CheckResult:
     details = []
     summaries = []
     for g in groups:
@@ -219,6 +231,7 @@ def table_check_run(
         rows = gc.summary.collect()
         totals = {r["dq_check_id"]: r["tot_rec"] for r in rows}
         wh.append("dq_log_detl_stg", rule_log_rows(spark, g.rules, totals, run, history.STARTED, table))
+        started.extend(g.rules)
         summaries.extend(rows)
         labels = rule_labels(spark, g.rules).join(
             spark.createDataFrame([(k, v) for k, v in totals.items()], "dq_check_id int, tot_rec bigint"), "dq_check_id"
@@ -239,9 +252,10 @@ def table_check_run(
         spark.createDataFrame(summaries, wh.schema("dq_result_summary")) if summaries else spark.createDataFrame([], wh.schema("dq_result_summary"))
     )
     wh.replace_partition("dq_result_summary_stg", summary_df.withColumn("src_tbl", F.lit(table)), part)
+    totals = {r["dq_check_id"]: r["tot_rec"] for r in summaries}
     for g, _ in details:
-        totals = {r["dq_check_id"]: r["tot_rec"] for r in summaries}
         wh.append("dq_log_detl_stg", rule_log_rows(spark, g.rules, totals, run, history.COMPLETED, table))
+    started.clear()
     detail_back = wh.read("dq_result_detl_stg").where(
         (F.col("dq_batch_id") == F.lit(run.batch_id)) & (F.col("src_tbl") == F.lit(table))
     )

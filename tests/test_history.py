@@ -111,3 +111,20 @@ def test_final_log_rebuild_is_idempotent(spark, sf001):
     assert rows_of(once) == rows_of(twice)
     closes = history.markers(once).where("dq_run_status = 'COMPLETED'").groupBy("app", "dq_batch_id").count()
     assert closes.where("count > 1").count() == 0
+
+
+def test_stopped_run_marks_rules_failed(spark, small):
+    cfg = common.config(spark, small)
+
+    class BrokenDetailStore(Warehouse):
+        def replace_partition(self, table, df, values):
+            if table == "dq_result_detl_stg":
+                raise OSError("storage went away")  # made up for the test
+            super().replace_partition(table, df, values)
+
+    wh = BrokenDetailStore(spark, Warehouse.fresh(spark, "test").root)
+    with pytest.raises(OSError):
+        table_check_run(spark, cfg, wh, "app_retail_dq", "cust_prod_detl", RUN)
+    statuses = {r["dq_run_status"]: r["n"] for r in wh.read("dq_log_detl_stg").groupBy("dq_run_status").agg(F.count("*").alias("n")).collect()}
+    assert statuses.get("COMPLETED") is None
+    assert statuses["STARTED"] == statuses["FAILED"] > 0
