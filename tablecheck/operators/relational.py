@@ -15,6 +15,7 @@ Nothing here collects rows to the driver.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -54,16 +55,23 @@ def duplicate_versions(source: DataFrame, key: Sequence[str]) -> DataFrame:
     """Repeated keys with the number of distinct whole rows among them.
 
     ``kind`` is ``copies`` when all rows of the key are identical, else
-    ``conflict``.  Distinct rows are counted by grouping on the key and the
-    whole row first, which Spark combines on the map side.
+    ``conflict``.  Repeated keys are found first with a narrow aggregate; only
+    their rows (a semi join, map-side when the key set is small enough to
+    broadcast) are then grouped by key and whole row, which Spark combines on
+    the map side.
     """
+    aliases = [f"{HIT}_k{j}" for j in range(len(key))]
+    repeated = duplicate_key_counts(source, key, aliases).select(*aliases)
+    cond = functools.reduce(
+        lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(a)) for k, a in zip(key, aliases)]
+    )
+    rows = source.join(repeated, cond, "left_semi")
     whole = F.struct(*[F.col(c) for c in source.columns])
     versions = (
-        source.groupBy(*key, whole.alias("_row"))
+        rows.groupBy(*key, whole.alias("_row"))
         .agg(F.count(F.lit(1)).alias("_n"))
         .groupBy(*key)
         .agg(F.sum("_n").cast("bigint").alias("cnt"), F.count(F.lit(1)).cast("bigint").alias("versions"))
-        .where(F.col("cnt") > 1)
     )
     return versions.select(
         *key,
