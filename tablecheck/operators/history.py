@@ -344,11 +344,20 @@ def failure_rate_anomaly(detail: DataFrame, min_history: int = 5, sigmas: float
     )
 
 
-def publish_summary(log: DataFrame, detail: DataFrame, app: int, batch_id: int, load_time: str) -> DataFrame:
+def publish_summary(
+    log: DataFrame,
+    detail: DataFrame,
+    app: int,
+    batch_id: int,
+    load_time: str,
+    skip_rules: DataFrame | None = None,
+) -> DataFrame:
     """Per-rule summary of one application's batch from its log and staged detail.
 
     Rules are those with a COMPLETED log row in the batch; labels and totals
     come from their latest one.  Counts come from the latest run's detail.
+    Rules listed in ``skip_rules`` (a ``dq_check_id`` frame with a row per
+    rule) are left out before any detail is aggregated.
     """
     done = (
         rule_rows(log)
@@ -363,6 +372,10 @@ def publish_summary(log: DataFrame, detail: DataFrame, app: int, batch_id: int,
         .drop("_rn")
     )
     rows = counting_detail(detail).where((F.col("app") == F.lit(app)) & (F.col("dq_batch_id") == F.lit(batch_id)))
+    if skip_rules is not None:
+        skip = F.broadcast(skip_rules.select("dq_check_id").distinct())
+        done = done.join(skip, "dq_check_id", "left_anti")
+        rows = rows.join(skip, "dq_check_id", "left_anti")
     counts = rule_run_summary(rows, keys=("dq_check_id",)).select("dq_check_id", *COUNT_NAMES, "failed_rows")
     df = done.join(counts, "dq_check_id", "left")
     tot = F.col("tot_rec").cast("bigint")

@@ -335,14 +335,14 @@ def batch_publish(
     staged_detail = wh.read("dq_result_detl_stg").where(F.col("dq_batch_id") == F.lit(batch))
     wh.replace_partitions("dq_result_detl", history.counting_detail(staged_detail).drop("app"))
     log = wh.read("dq_log_detl_stg")
-    computed = history.publish_summary(log, staged_detail, app_id, batch, load_time)
     live = (
         wh.read("dq_result_summary_stg")
         .where((F.col("dq_batch_id") == F.lit(batch)) & (F.col("dq_app_id") == F.lit(app_id)))
         .withColumn("load_time", F.lit(load_time))
     )
-    live_ids = live.select("dq_check_id")
-    summary = live.unionByName(computed.join(live_ids, "dq_check_id", "left_anti").select(*live.columns))
+    # Rules with a live summary are not recounted from stored detail.
+    computed = history.publish_summary(log, staged_detail, app_id, batch, load_time, skip_rules=live.select("dq_check_id"))
+    summary = live.unionByName(computed.select(*live.columns))
     wh.replace_partition("dq_result_summary", summary, {"dq_batch_id": batch, "dq_app_id": app_id})
     return wh.read("dq_result_summary").where(
         (F.col("dq_batch_id") == F.lit(batch)) & (F.col("dq_app_id") == F.lit(app_id))
