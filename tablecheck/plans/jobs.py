@@ -394,9 +394,10 @@ def resume_batch(
 ) -> DataFrame:
     """Rerun only the due rules of an unclosed batch into that batch, then close it.
 
-    Detail rows of rules that already completed stay; the due rules' rows are
-    replaced.  The kept rows are written to the shared checkpoint folder before
-    the partition is rewritten, so the rewrite never reads what it deletes.
+    Staged detail and live summary rows of rules that already completed stay;
+    the due rules' rows are replaced.  The kept rows are checkpointed to the
+    shared folder before a partition is rewritten, so the rewrite never reads
+    what it deletes.
     """
     app_id = cfg.application_id(app_name)
     due = {
@@ -405,16 +406,16 @@ def resume_batch(
     }
     batch_run = RunInfo(batch_id, run.run_dt, run.run_time, run.load_time)
     groups = cfg.groups_of(spark, app_id=app_id)
+    staged = ("dq_result_detl_stg", "dq_result_summary_stg")
     for table in sorted({g.table for g in groups if any(r.check_id in due for r in g.rules)}):
-        kept = (
-            wh.read("dq_result_detl_stg")
-            .where((F.col("dq_batch_id") == F.lit(batch_id)) & (F.col("src_tbl") == F.lit(table)))
-            .where(~F.col("dq_check_id").isin(list(due)))
-            .checkpoint(eager=True)
-        )
+        part = {"dq_batch_id": batch_id, "src_tbl": table}
+
+        def partition(name: str) -> DataFrame:
+            return wh.read(name).where((F.col("dq_batch_id") == F.lit(batch_id)) & (F.col("src_tbl") == F.lit(table)))
+
+        kept = {name: partition(name).where(~F.col("dq_check_id").isin(list(due))).checkpoint(eager=True) for name in staged}
         table_check_run(spark, cfg, wh, app_name, table, batch_run, only_rules=due)
-        fresh = wh.read("dq_result_detl_stg").where(
-            (F.col("dq_batch_id") == F.lit(batch_id)) & (F.col("src_tbl") == F.lit(table))
-        ).checkpoint(eager=True)
-        wh.replace_partition("dq_result_detl_stg", kept.unionByName(fresh), {"dq_batch_id": batch_id, "src_tbl": table})
+        for name in staged:
+            fresh = partition(name).checkpoint(eager=True)
+            wh.replace_partition(name, kept[name].unionByName(fresh), part)
     return batch_close(spark, cfg, wh, app_name, run, batch_id)

@@ -128,3 +128,24 @@ def test_stopped_run_marks_rules_failed(spark, small):
     statuses = {r["dq_run_status"]: r["n"] for r in wh.read("dq_log_detl_stg").groupBy("dq_run_status").agg(F.count("*").alias("n")).collect()}
     assert statuses.get("COMPLETED") is None
     assert statuses["STARTED"] == statuses["FAILED"] > 0
+
+
+def test_resume_reruns_only_due_rules(spark, small):
+    from tablecheck.plans.jobs import due_rules, resume_batch
+
+    cfg = common.config(spark, small)
+    wh = Warehouse.fresh(spark, "test")
+    batch_open(spark, cfg, wh, "app_retail_dq", RUN)
+    # The run stops after the first three rules have completed.
+    table_check_run(spark, cfg, wh, "app_retail_dq", "cust_prod_detl", RUN, only_rules={1, 2, 3})
+    due = {r["dq_check_id"] for r in due_rules(spark, cfg, wh, "app_retail_dq").collect()}
+    _, g = common.group(spark, small, 1)
+    assert due == {r.check_id for r in g.rules} - {1, 2, 3}
+    resume_batch(spark, cfg, wh, "app_retail_dq", RUN, RUN.batch_id)
+    assert due_rules(spark, cfg, wh, "app_retail_dq").count() == 0
+    full = Warehouse.fresh(spark, "test")
+    table_check_run(spark, cfg, full, "app_retail_dq", "cust_prod_detl", RUN)
+    assert rows_of(wh.read("dq_result_detl_stg")) == rows_of(full.read("dq_result_detl_stg"))
+    assert rows_of(wh.read("dq_result_summary_stg")) == rows_of(full.read("dq_result_summary_stg"))
+    started = wh.read("dq_log_detl_stg").where("dq_run_status = 'STARTED' AND dq_check_id IS NOT NULL")
+    assert {r[0] for r in started.select("dq_check_id").distinct().collect()} == {r.check_id for r in g.rules}
