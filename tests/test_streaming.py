@@ -1,4 +1,7 @@
-"""Streaming monitors equal their batch counterparts and survive restarts."""
+"""Streaming monitors equal their batch counterparts and survive restarts.
+
+Arrival files in these tests are made up for the tests.
+"""
 
 from __future__ import annotations
 
