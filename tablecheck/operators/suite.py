@@ -189,6 +189,8 @@ def spread(df: DataFrame) -> DataFrame:
     evaluate rules.  A large source already has far more partitions than cores
     and is left alone, so this never adds a shuffle at scale.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)

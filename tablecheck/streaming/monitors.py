@@ -15,6 +15,7 @@ RocksDB state store (``spark.sql.streaming.stateStore.providerClass``).
 
 from __future__ import annotations
 
+import dataclasses
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -23,8 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ..functions import checks
-from ..operators.suite import lookup_keys
+from ..operators.suite import evaluate
 from ..rules import Rule
 from ..sources.tables import TableResolver
 from ..sources.warehouse import shared_folder
@@ -89,48 +89,27 @@ def current(spark: SparkSession, target: StreamTarget, key: Sequence[str], schem
 def rule_counts(stream: DataFrame, rules: Sequence[Rule], lookup: TableResolver | None) -> DataFrame:
     """Running rows and failed rows per rule and load date over arriving rows.
 
-    Only row-local checks take part (the duplicate check needs all rows of a
-    key and has its own monitor).  Lookups are static and joined as distinct
-    keys, so they never multiply rows.
+    Rules are evaluated exactly as in batch runs, with their row-local checks
+    only: the duplicate check needs all rows of a key and has its own monitor,
+    and rules left without a check are dropped.  Lookups are static and joined
+    as distinct keys, so they never multiply rows.
     """
-    df = stream
-    hits = {}
-    for r in rules:
-        if r.reference is not None and (r.column, r.reference) not in hits:
-            name = f"__tc_ref{len(hits)}"
-            hits[(r.column, r.reference)] = name
-            keys = lookup_keys(lookup(r.reference.schema, r.reference.table), r.reference.column, r.reference.filter, name + "_key")
-            df = df.join(keys.withColumn(name, F.lit(True)), F.col(r.column) == F.col(name + "_key"), "left").drop(name + "_key")
-    items = []
-    for r in rules:
-        c = F.col(r.column)
-        flags = []
-        if r.null:
-            flags.append(checks.null_flag(c, stream.schema[r.column].dataType if r.column in stream.columns else None))
-        if r.length is not None:
-            flags.append(checks.length_flag(c, *r.length))
-        if r.values is not None:
-            flags.append(checks.values_flag(c, r.values))
-        if r.data_type is not None:
-            flags.append(checks.type_flag(c, r.data_type))
-        if r.pattern is not None:
-            flags.append(checks.format_flag(c, r.pattern))
-        if r.reference is not None:
-            flags.append(checks.reference_flag(F.col(hits[(r.column, r.reference)])))
-        if r.custom is not None:
-            flags.append(checks.custom_flag(r.custom))
-        if not flags:
-            continue
-        scope = F.lit(True) if r.filter is None else F.coalesce(F.expr(r.filter), F.lit(False))
-        failed = F.lit(False)
-        for f in flags:
-            failed = failed | F.coalesce(f == 1, F.lit(False))
-        items.append(
-            F.struct(F.lit(r.check_id).cast("int").alias("dq_check_id"), scope.alias("in_scope"), (scope & failed).alias("failed"))
-        )
-    if not items:
+    local = [dataclasses.replace(r, duplicate_key=None) for r in rules]
+    local = [r for r in local if any(r.enabled)]
+    if not local:
         raise ValueError("no rule has a row-local check")
-    exploded = df.select("load_date", F.inline(F.array(*items))).where("in_scope")
+    ff = evaluate(stream, local, lookup, with_duplicates=False)
+    items = F.array(
+        *[
+            F.struct(
+                F.lit(r.check_id).cast("int").alias("dq_check_id"),
+                e["in_scope"].alias("in_scope"),
+                e["failed"].alias("failed"),
+            )
+            for r, e in zip(ff.rules, ff.exprs)
+        ]
+    )
+    exploded = ff.df.select("load_date", F.inline(items)).where("in_scope")
     return exploded.groupBy("dq_check_id", "load_date").agg(
         F.count(F.lit(1)).alias("rows"), F.count_if("failed").alias("failed_rows")
     )
