@@ -433,3 +433,25 @@ def verdict_flips(detail: DataFrame) -> DataFrame:
         "previous_verdict",
         "latest_verdict",
     )
+
+
+def rule_runtime_outliers(log: DataFrame, factor: float = 3.0, min_minutes: int = 5) -> DataFrame:
+    """Completed rule runs that took much longer than the rule usually takes.
+
+    A run is an outlier when its minutes exceed ``factor`` times the median
+    minutes of the same application's rule over all its completed runs, and
+    are at least ``min_minutes`` (so very short rules do not flag noise).  The
+    median is exact, per application and rule, over one value per batch.
+    """
+    runs = batch_durations(log).where(F.col("minutes").isNotNull())
+    medians = runs.groupBy("dq_app_id", "dq_check_id").agg(F.median("minutes").alias("median_minutes"))
+    joined = runs.join(medians, ["dq_app_id", "dq_check_id"])
+    return joined.where(
+        (F.col("minutes") >= F.lit(min_minutes)) & (F.col("minutes") > F.lit(factor) * F.col("median_minutes"))
+    ).select(
+        "dq_app_id",
+        "dq_check_id",
+        "dq_batch_id",
+        "minutes",
+        F.col("median_minutes").cast("double").alias("median_minutes"),
+    )

@@ -93,6 +93,11 @@ def chronic_failures(spark: SparkSession, folder: str) -> DataFrame:
     return history.chronic_failures(_detail(spark, folder), 3)
 
 
+def rule_runtime_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Completed rule runs taking over three times the rule's median minutes (and 5 or more)."""
+    return history.rule_runtime_outliers(_log(spark, folder))
+
+
 def verdict_flips(spark: SparkSession, folder: str) -> DataFrame:
     """Rules whose PASS/FAIL verdict changed between an application's two latest batches."""
     return history.verdict_flips(_detail(spark, folder))
@@ -419,3 +424,22 @@ SELECT app AS dq_app_id, dq_check_id, previous_batch, latest_batch, previous_ver
 FROM p WHERE previous_verdict IS NOT NULL AND latest_verdict IS NOT NULL AND previous_verdict <> latest_verdict
 """
 )
+
+RULE_RUNTIME_OUTLIERS_SQL = """
+WITH r AS (
+  SELECT TRY_CAST(trim(dq_app_id) AS INTEGER) AS dq_app_id, dq_batch_id, dq_check_id,
+         min(dq_run_time) FILTER (WHERE dq_run_status = 'STARTED') AS started_at,
+         max(dq_run_time) FILTER (WHERE dq_run_status = 'COMPLETED') AS ended_at,
+         count(*) FILTER (WHERE dq_run_status = 'STARTED') AS runs
+  FROM dq_log_detl_stg
+  WHERE src_tbl <> 'BATCH_EXE_STATS' AND dq_batch_id IS NOT NULL AND dq_check_id IS NOT NULL
+  GROUP BY 1, 2, 3),
+d AS (
+  SELECT dq_app_id, dq_batch_id, dq_check_id,
+         floor(epoch(strptime(ended_at, '%Y%m%d%H%M') - strptime(started_at, '%Y%m%d%H%M')) / 60)::BIGINT AS minutes
+  FROM r WHERE runs > 0 AND ended_at IS NOT NULL),
+m AS (SELECT dq_app_id, dq_check_id, median(minutes) AS median_minutes FROM d GROUP BY 1, 2)
+SELECT d.dq_app_id, d.dq_check_id, d.dq_batch_id, d.minutes, m.median_minutes::DOUBLE AS median_minutes
+FROM d JOIN m ON d.dq_app_id = m.dq_app_id AND d.dq_check_id = m.dq_check_id
+WHERE d.minutes >= 5 AND d.minutes > 3 * m.median_minutes
+"""

@@ -45,6 +45,7 @@ CASES = [
     (history.log_final_rebuild, history.LOG_FINAL_REBUILD_SQL, HISTORY),
     (profiles.column_profile, profiles.COLUMN_PROFILE_SQL, RETAIL),
     (history.verdict_flips, history.VERDICT_FLIPS_SQL, HISTORY),
+    (history.rule_runtime_outliers, history.RULE_RUNTIME_OUTLIERS_SQL, HISTORY),
 ]
 
 
