@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -177,3 +177,38 @@ def suggest_rules(
         .select("column_name", F.lit("format_chk").alias("check"), "_f.parameter", "_f.support")
     )
     return not_null.unionByName(lov).unionByName(length_rule).unionByName(first_format)
+
+
+def profile_drift(df: DataFrame, date_column: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Per text column and load date: missing, empty and distinct shares and their change.
+
+    One grouped aggregate over ``(column_name, date, value)`` (map-side
+    combined) gives each date's value counts; a window per column over its
+    dates (one row per date) adds the previous date's shares.  Dates compare
+    as text, NULL first.
+    """
+    columns = [c for c in (list(columns) if columns is not None else text_columns(df)) if c != date_column]
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns])
+    long = df.select(F.col(date_column).alias("load_date"), F.inline(pairs))
+    v = F.col("value")
+    per_value = long.groupBy("column_name", "load_date", "value").agg(F.count(F.lit(1)).alias("cnt"))
+    per_date = per_value.groupBy("column_name", "load_date").agg(
+        F.sum("cnt").cast("bigint").alias("rows"),
+        F.coalesce(F.sum(F.when(v.isNull(), F.col("cnt"))), F.lit(0)).alias("_nulls"),
+        F.coalesce(F.sum(F.when(v == F.lit(""), F.col("cnt"))), F.lit(0)).alias("_empties"),
+        F.count(v).cast("bigint").alias("distinct_values"),
+    )
+    shares = per_date.select(
+        "column_name",
+        "load_date",
+        "rows",
+        (F.col("_nulls") / F.col("rows")).alias("null_share"),
+        (F.col("_empties") / F.col("rows")).alias("empty_share"),
+        "distinct_values",
+    )
+    w = Window.partitionBy("column_name").orderBy(F.col("load_date").asc_nulls_first())
+    return shares.select(
+        "*",
+        (F.col("null_share") - F.lag("null_share").over(w)).alias("null_share_change"),
+        (F.col("empty_share") - F.lag("empty_share").over(w)).alias("empty_share_change"),
+    )

@@ -27,6 +27,11 @@ def approx_distinct_row_keys(spark: SparkSession, folder: str) -> DataFrame:
     return profile.approx_distinct(_source(spark, folder), ("sales_id", "load_date"), "sales_id")
 
 
+def profile_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per text column and load date: missing, empty and distinct shares and their change."""
+    return profile.profile_drift(_source(spark, folder), "load_date")
+
+
 def rule_suggestion(spark: SparkSession, folder: str) -> DataFrame:
     """Candidate rules per text column (not-null, values, length, format) for review."""
     return profile.suggest_rules(_source(spark, folder))
@@ -50,3 +55,21 @@ SELECT column_name, count(*)::BIGINT AS rows,
 FROM l GROUP BY column_name
 """
 )
+
+PROFILE_DRIFT_SQL = (
+    "WITH l AS ("
+    + "\nUNION ALL\n".join(
+        f"SELECT '{c}' AS column_name, load_date, {c} AS value FROM cust_prod_detl" for c in TEXT_COLUMNS if c != "load_date"
+    )
+    + """),
+d AS (SELECT column_name, load_date, count(*)::BIGINT AS rows,
+             count(*) FILTER (WHERE value IS NULL) / count(*) AS null_share,
+             count(*) FILTER (WHERE value = '') / count(*) AS empty_share,
+             count(DISTINCT value)::BIGINT AS distinct_values
+      FROM l GROUP BY column_name, load_date)
+SELECT column_name, load_date, rows, null_share, empty_share, distinct_values,
+       null_share - lag(null_share) OVER w AS null_share_change,
+       empty_share - lag(empty_share) OVER w AS empty_share_change
+FROM d WINDOW w AS (PARTITION BY column_name ORDER BY load_date NULLS FIRST)
+"""
+)

@@ -46,6 +46,7 @@ CASES = [
     (profiles.column_profile, profiles.COLUMN_PROFILE_SQL, RETAIL),
     (history.verdict_flips, history.VERDICT_FLIPS_SQL, HISTORY),
     (history.rule_runtime_outliers, history.RULE_RUNTIME_OUTLIERS_SQL, HISTORY),
+    (profiles.profile_drift, profiles.PROFILE_DRIFT_SQL, RETAIL),
 ]
 
 
