@@ -247,11 +247,12 @@ def _check_groups(spark, cfg, wh, groups, table, run, apply_error_limits, only_r
     if staged is None:
         staged = spark.createDataFrame([], wh.schema("dq_result_detl_stg"))
     part = {"dq_batch_id": run.batch_id, "src_tbl": table}
-    wh.replace_partition("dq_result_detl_stg", staged, part)
+    app_id = groups[0].app_id if groups else None
+    wh.replace_partition("dq_result_detl_stg", _with_other_apps(wh, "dq_result_detl_stg", staged, part, app_id), part)
     summary_df = (
         spark.createDataFrame(summaries, wh.schema("dq_result_summary")) if summaries else spark.createDataFrame([], wh.schema("dq_result_summary"))
-    )
-    wh.replace_partition("dq_result_summary_stg", summary_df.withColumn("src_tbl", F.lit(table)), part)
+    ).withColumn("src_tbl", F.lit(table))
+    wh.replace_partition("dq_result_summary_stg", _with_other_apps(wh, "dq_result_summary_stg", summary_df, part, app_id), part)
     totals = {r["dq_check_id"]: r["tot_rec"] for r in summaries}
     for g, _ in details:
         wh.append("dq_log_detl_stg", rule_log_rows(spark, g.rules, totals, run, history.COMPLETED, table))
@@ -262,6 +263,22 @@ def _check_groups(spark, cfg, wh, groups, table, run, apply_error_limits, only_r
     return CheckResult(detail=detail_back, summary=summaries, invalid=invalid)
 
 
+def _with_other_apps(wh: Warehouse, table: str, rows: DataFrame, part: dict, app_id: int | None) -> DataFrame:
+    """``rows`` plus the partition's rows of other applications sharing the batch id.
+
+    Those rows are checkpointed to the shared folder first, so rewriting the
+    partition never reads what it deletes.  Usually there are none and the
+    check costs one small read.
+    """
+    current = wh.read(table).where(
+        (F.col("dq_batch_id") == F.lit(part["dq_batch_id"])) & (F.col("src_tbl") == F.lit(part["src_tbl"]))
+    )
+    others = current.where(~history.app_id(F.col("dq_app_id").cast("string")).eqNullSafe(F.lit(app_id)))
+    if others.limit(1).count() == 0:
+        return rows
+    return wh.conform(table, rows).unionByName(wh.conform(table, others.checkpoint(eager=True)))
+
+
 def batch_open(spark: SparkSession, cfg: Config, wh: Warehouse, app_name: str, run: RunInfo) -> DataFrame:
     """Append the STARTED marker of a new batch; refuses a batch id the application used."""
     app_id = cfg.application_id(app_name)
@@ -416,6 +433,6 @@ def resume_batch(
         kept = {name: partition(name).where(~F.col("dq_check_id").isin(list(due))).checkpoint(eager=True) for name in staged}
         table_check_run(spark, cfg, wh, app_name, table, batch_run, only_rules=due)
         for name in staged:
-            fresh = partition(name).checkpoint(eager=True)
+            fresh = partition(name).where(F.col("dq_check_id").isin(list(due))).checkpoint(eager=True)
             wh.replace_partition(name, kept[name].unionByName(fresh), part)
     return batch_close(spark, cfg, wh, app_name, run, batch_id)

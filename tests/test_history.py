@@ -149,3 +149,22 @@ def test_resume_reruns_only_due_rules(spark, small):
     assert rows_of(wh.read("dq_result_summary_stg")) == rows_of(full.read("dq_result_summary_stg"))
     started = wh.read("dq_log_detl_stg").where("dq_run_status = 'STARTED' AND dq_check_id IS NOT NULL")
     assert {r[0] for r in started.select("dq_check_id").distinct().collect()} == {r.check_id for r in g.rules}
+
+
+def test_shared_batch_id_keeps_other_applications_rows(spark, small):
+    cfg = common.config(spark, small)
+    wh = Warehouse.fresh(spark, "test")
+    # A staged row of another application that happens to use the same batch id.
+    other = wh.conform(
+        "dq_result_detl_stg",
+        spark.createDataFrame(
+            [(RUN.batch_id, "cust_prod_detl", "3", 41, "x~y")],
+            "dq_batch_id bigint, src_tbl string, dq_app_id string, dq_check_id int, rowkeyval string",
+        ),
+    )
+    wh.append("dq_result_detl_stg", other)
+    table_check_run(spark, cfg, wh, "app_retail_dq", "cust_prod_detl", RUN)
+    table_check_run(spark, cfg, wh, "app_retail_dq", "cust_prod_detl", RUN)
+    staged = wh.read("dq_result_detl_stg")
+    assert staged.where("dq_app_id = '3'").count() == 1
+    assert staged.where("dq_app_id = '1'").count() > 0
