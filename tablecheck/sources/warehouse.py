@@ -27,6 +27,7 @@ import tempfile
 import uuid
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -188,7 +189,9 @@ class Warehouse:
         schema = self.schema(table)
         try:
             df = self.spark.read.schema(schema).option("basePath", self.path(table)).parquet(self.path(table))
-        except Exception:
+        except AnalysisException as exc:
+            if "PATH_NOT_FOUND" not in str(exc):
+                raise
             return self.spark.createDataFrame([], schema)
         return df.select(*schema.fieldNames())
 
@@ -196,7 +199,7 @@ class Warehouse:
         try:
             self.spark.read.schema(self.schema(table)).parquet(self.path(table))
             return True
-        except Exception:
+        except AnalysisException:
             return False
 
     def _spread(self, table: str, df: DataFrame) -> DataFrame:
