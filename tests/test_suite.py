@@ -107,3 +107,16 @@ def test_detail_generates_rows_only_for_failures(spark, group1):
     ff = evaluate(group_source(cfg, g), g.rules, cfg.tables)
     detail = failing_detail(ff)
     assert detail.where(~F.greatest(*[F.coalesce(F.col(f), F.lit(0)) for f in FLAG_NAMES]).eqNullSafe(1)).count() == 0
+
+
+def test_large_caps_use_an_ordered_limit(spark):
+    rows = [(7, f"k{i:05d}", "v", 1, None, None, None, None, None, None, None) for i in range(1500)]
+    rows += [(9, f"k{i:05d}", "v", 1, None, None, None, None, None, None, None) for i in range(30)]
+    schema = "dq_check_id int, rowkeyval string, src_value string, " + ", ".join(f"{f} int" for f in FLAG_NAMES)
+    detail = spark.createDataFrame(rows, schema)
+    capped = cap_detail(detail, {7: 1200, 9: 10})
+    kept7 = [r[0] for r in capped.where("dq_check_id = 7").select("rowkeyval").collect()]
+    kept9 = [r[0] for r in capped.where("dq_check_id = 9").select("rowkeyval").collect()]
+    assert sorted(kept7) == [f"k{i:05d}" for i in range(1200)]
+    assert sorted(kept9) == [f"k{i:05d}" for i in range(10)]
+    assert cap_detail(detail, {7: 0}).where("dq_check_id = 7").count() == 0
