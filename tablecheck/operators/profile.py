@@ -97,6 +97,7 @@ def suggest_rules(
     max_values: int = 12,
     min_share: float = 0.01,
     min_support: float = 0.98,
+    min_value_coverage: float = 0.9,
 ) -> DataFrame:
     """Candidate checks per text column for a person to review.
 
@@ -106,7 +107,8 @@ def suggest_rules(
 
     * not-null when at most ``1 - min_support`` of values are NULL or empty;
     * allowed values when the values holding at least ``min_share`` of the
-      non-missing rows are at most ``max_values`` and cover ``min_support``;
+      non-missing rows (one spelling per trimmed, upper-cased value) are at
+      most ``max_values`` and cover ``min_value_coverage`` of them;
     * length bounds from the 1st and 99th length percentiles;
     * a format when one of ``FORMATS`` matches ``min_support`` of the values.
     """
@@ -128,12 +130,22 @@ def suggest_rules(
         (F.coalesce(F.col("present"), F.lit(0)) / F.col("rows")).alias("support"),
     )
     # Frequent values: only values above a minimum share take part, so each
-    # column contributes at most 1 / min_share values to the list.
-    frequent = (
+    # column contributes at most 1 / min_share values.  Of spellings that agree
+    # after trimming and upper-casing only the most frequent is allowed; the
+    # others are the dirty variants a values check should catch.
+    candidates = (
         counts.where(~missing)
         .join(totals.select("column_name", "present"), "column_name")
         .where(F.col("cnt") >= F.lit(min_share) * F.col("present"))
-        .groupBy("column_name")
+        .withColumn("_norm", F.upper(F.trim(v)))
+        .withColumn(
+            "_rank",
+            F.row_number().over(Window.partitionBy("column_name", "_norm").orderBy(F.col("cnt").desc(), v)),
+        )
+        .where(F.col("_rank") == 1)
+    )
+    frequent = (
+        candidates.groupBy("column_name")
         .agg(
             F.count(F.lit(1)).alias("n"),
             F.sum("cnt").alias("covered"),
@@ -143,24 +155,33 @@ def suggest_rules(
     )
     quoted = F.transform("values", lambda x: F.concat(F.lit("'"), F.regexp_replace(x, "'", "''"), F.lit("'")))
     lov = frequent.where(
-        (F.col("n") <= max_values) & (F.col("covered") >= F.lit(min_support) * F.col("present"))
+        (F.col("n") <= max_values) & (F.col("covered") >= F.lit(min_value_coverage) * F.col("present"))
     ).select(
         "column_name",
         F.lit("lov_chk").alias("check"),
         F.concat(F.lit("("), F.array_join(quoted, ","), F.lit(")")).alias("parameter"),
         (F.col("covered") / F.col("rows")).alias("support"),
     )
-    lengths = (
+    bounds = (
         long_form(df, columns)
         .where(F.col("value").isNotNull())
         .groupBy("column_name")
-        .agg(F.percentile_approx(F.length("value"), [0.01, 0.99], 10000).alias("_b"), F.count(F.lit(1)).alias("n"))
+        .agg(F.percentile_approx(F.length("value"), [0.01, 0.99], 10000).alias("_b"))
+        .select("column_name", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"))
+    )
+    # Support of the bounds: non-NULL values within them, from the value counts.
+    within = (
+        counts.where(v.isNotNull())
+        .join(bounds, "column_name")
+        .groupBy("column_name", "_lo", "_hi")
+        .agg(F.sum(F.when(F.length(v).between(F.col("_lo"), F.col("_hi")), F.col("cnt"))).alias("_in"))
+        .join(totals.select("column_name", "rows"), "column_name")
     )
-    length_rule = lengths.select(
+    length_rule = within.select(
         "column_name",
         F.lit("len_chk").alias("check"),
-        F.format_string("(%d,%d)", F.col("_b")[0], F.col("_b")[1]).alias("parameter"),
-        F.lit(0.98).alias("support"),
+        F.format_string("(%d,%d)", F.col("_lo"), F.col("_hi")).alias("parameter"),
+        (F.coalesce(F.col("_in"), F.lit(0)) / F.col("rows")).alias("support"),
     )
     fmt_rows = None
     for i, (pattern, _) in enumerate(FORMATS):
