@@ -193,7 +193,11 @@ def app_batch_run(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def batch_resume(spark: SparkSession, folder: str) -> DataFrame:
-    """Rules still due in each unclosed batch of 'app_retail_dq'."""
+    """Rules still due in each unclosed batch of 'app_retail_dq'.
+
+    ``tablecheck.plans.jobs.resume_batch`` reruns exactly these rules into
+    their batch, replaces their staged rows and closes the batch.
+    """
     cfg = config(spark, folder)
     app_id = cfg.application_id(RETAIL_APP)
     return due_rules_from_log(spark, cfg, _log(spark, folder), app_id)
