@@ -162,6 +162,9 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Reads are reused until this warehouse writes the table again, so a
+        # job lists a table's partition folders once between its own writes.
+        self._reads: dict[str, DataFrame] = {}
 
     @classmethod
     def fresh(cls, spark: SparkSession, name: str = "warehouse") -> "Warehouse":
@@ -186,6 +189,14 @@ class Warehouse:
         )
 
     def read(self, table: str) -> DataFrame:
+        if table not in self._reads:
+            self._reads[table] = self._read(table)
+        return self._reads[table]
+
+    def _written(self, table: str) -> None:
+        self._reads.pop(table, None)
+
+    def _read(self, table: str) -> DataFrame:
         schema = self.schema(table)
         try:
             df = self.spark.read.schema(schema).option("basePath", self.path(table)).parquet(self.path(table))
@@ -214,11 +225,13 @@ class Warehouse:
     def append(self, table: str, df: DataFrame) -> None:
         parts = TABLES[table][1]
         self._spread(table, df).write.mode("append").partitionBy(*parts).parquet(self.path(table))
+        self._written(table)
 
     def write_all(self, table: str, df: DataFrame) -> None:
         """Replace the whole table with ``df``."""
         parts = TABLES[table][1]
         self._spread(table, df).write.mode("overwrite").partitionBy(*parts).parquet(self.path(table))
+        self._written(table)
 
     def partition_path(self, table: str, values: Mapping[str, object]) -> str:
         parts = TABLES[table][1]
@@ -232,6 +245,7 @@ class Warehouse:
         parts = TABLES[table][1]
         body = self.conform(table, df).drop(*parts)
         body.write.mode("overwrite").parquet(self.partition_path(table, values))
+        self._written(table)
 
     def replace_partitions(self, table: str, df: DataFrame) -> None:
         """Overwrite the partitions present in ``df``, leaving the others."""
@@ -243,6 +257,7 @@ class Warehouse:
             .partitionBy(*parts)
             .parquet(self.path(table))
         )
+        self._written(table)
 
     # Unpartitioned tables: configuration, quarantine and clean copies.
 
