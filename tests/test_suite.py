@@ -120,3 +120,13 @@ def test_large_caps_use_an_ordered_limit(spark):
     assert sorted(kept7) == [f"k{i:05d}" for i in range(1200)]
     assert sorted(kept9) == [f"k{i:05d}" for i in range(10)]
     assert cap_detail(detail, {7: 0}).where("dq_check_id = 7").count() == 0
+
+
+def test_summary_counts_duplicates_without_joining_back(spark, group1):
+    cfg, g = group1
+    assert any(r.duplicate_key is not None for r in g.rules)
+    ff = evaluate(group_source(cfg, g), g.rules, cfg.tables)
+    summary_plan = _plan(summary_counts(ff))
+    assert "__tc_dup" not in summary_plan
+    # The detail still needs per-row duplicate flags.
+    assert "__tc_dup" in _plan(failing_detail(ff))
