@@ -6,6 +6,7 @@
     python -m tablecheck close    --tables DIR --warehouse DIR --app NAME
     python -m tablecheck run      --tables DIR --warehouse DIR --app NAME
     python -m tablecheck validate --tables DIR
+    python -m tablecheck load     --files DIR --tables DIR --warehouse DIR
 
 The session takes its master and resources from the usual Spark settings
 (``spark-defaults.conf`` or ``PYSPARK_SUBMIT_ARGS``), so the same command runs
@@ -17,7 +18,9 @@ lookup tables and the three configuration tables (``dq_app_config``,
 from the Spark catalog as ``schema.table`` instead.  ``--batch-id`` and
 ``--at`` (UTC, ``YYYY-MM-DDTHH:MM``) fix the batch and clock; by default the
 batch id is the clock's epoch seconds and ``publish``/``close`` use the
-application's latest batch.
+application's latest batch.  ``load`` parses incoming ``~``-delimited config
+files, writes the application and group tables, merges the rules into the
+catalog and quarantines rejected lines, all under ``--warehouse``.
 """
 
 from __future__ import annotations
@@ -28,6 +31,8 @@ from datetime import datetime, timezone
 from .operators.catalog import validate_rules
 from .operators.suite import RunInfo
 from .plans import jobs
+from .plans.configs import load_config_files
+from .sources import config
 from .session import build_session
 from .sources.tables import CatalogTables, ParquetFolder
 from .sources.warehouse import Warehouse
@@ -35,7 +40,8 @@ from .sources.warehouse import Warehouse
 
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="tablecheck", description="Rule-driven table validation on Spark.")
-    p.add_argument("command", choices=["open", "check", "publish", "close", "run", "validate"])
+    p.add_argument("command", choices=["open", "check", "publish", "close", "run", "validate", "load"])
+    p.add_argument("--files", help="folder or glob of incoming config files")
     p.add_argument("--tables", help="folder of <table>.parquet files")
     p.add_argument("--catalog", action="store_true", help="read tables from the Spark catalog as schema.table")
     p.add_argument("--config-schema", default=None, help="catalog schema of the configuration tables")
@@ -64,6 +70,14 @@ def main(argv: list[str] | None = None) -> None:
             return spark.read.parquet(f"{args.tables.rstrip('/')}/{name}.parquet")
 
     cfg = jobs.Config(read("dq_app_config"), read("dq_group_config"), read("dq_chk_master"), resolver)
+    if args.command == "load":
+        if not args.files or not args.warehouse:
+            raise SystemExit("--files and --warehouse are required")
+        wh = Warehouse(spark, args.warehouse)
+        loaded = load_config_files(spark, config.read_config_files(spark, args.files), wh)
+        wh.write_plain("dq_chk_master", config.merge_rules(loaded["loaded_rules"], cfg.catalog))
+        print(f"rejected lines: {loaded['config_rejects'].count()}")
+        return
     if args.command == "validate":
         validate_rules(spark, cfg.catalog, cfg.groups, resolver).orderBy("dq_check_id").show(1000, truncate=False)
         return

@@ -255,3 +255,22 @@ def merge_rules(loaded: DataFrame, existing: DataFrame) -> DataFrame:
     current = rule_catalog(existing)
     kept = current.join(loaded.select(RULES.id_field), RULES.id_field, "left_anti")
     return loaded.unionByName(kept)
+
+
+def read_config_files(spark, paths: str | Sequence[str]) -> DataFrame:
+    """Config files as lines: ``file_name``, ``line_no`` (1-based) and ``line``.
+
+    Each file is read whole (config files are small) and split on LF, so a
+    CRLF line keeps its ``\\r`` for the parser to remove.  Files of all three
+    kinds may be mixed; the file name decides the kind.
+    """
+    files = spark.read.text(paths if isinstance(paths, str) else list(paths), wholetext=True)
+    named = files.select(F.col("_metadata.file_name").alias("file_name"), F.col("value"))
+    lines = named.select("file_name", F.posexplode(F.split(F.col("value"), "\n", -1)).alias("_pos", "line"))
+    # A final newline ends the last line rather than starting an empty one.
+    last = F.max("_pos").over(Window.partitionBy("file_name"))
+    return (
+        lines.withColumn("_last", last)
+        .where(~((F.col("_pos") == F.col("_last")) & (F.col("line") == F.lit(""))))
+        .select("file_name", (F.col("_pos") + 1).cast("int").alias("line_no"), "line")
+    )

@@ -18,3 +18,21 @@ def test_run_and_validate(spark, data_root, tmp_path, capsys):
     assert {r["dq_batch_id"] for r in summary} == {1767225600}
     closes = wh.read("dq_log_detl_stg").where("src_tbl = 'BATCH_EXE_STATS' AND dq_run_status = 'COMPLETED'")
     assert closes.count() == 1
+
+
+def test_load_config_files(spark, data_root, tmp_path, capsys):
+    folder = f"{data_root}/sf0.01"
+    incoming = tmp_path / "incoming"
+    incoming.mkdir()
+    lines = spark.read.parquet(f"{folder}/config_lines.parquet").collect()
+    files: dict[str, list] = {}
+    for r in lines:
+        files.setdefault(r["file_name"], []).append((r["line_no"], r["line"]))
+    for name, numbered in files.items():
+        (incoming / name).write_bytes(("\n".join(t for _, t in sorted(numbered)) + "\n").encode("utf-8"))
+    warehouse = str(tmp_path / "dq")
+    main(["load", "--files", str(incoming), "--tables", folder, "--warehouse", warehouse])
+    assert "rejected lines: 7" in capsys.readouterr().out
+    catalog = spark.read.parquet(f"{warehouse}/dq_chk_master")
+    assert catalog.count() == catalog.select("dq_check_id").distinct().count()
+    assert {60, 61, 63, 1, 8}.issubset({r[0] for r in catalog.select("dq_check_id").collect()})

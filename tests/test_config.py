@@ -130,3 +130,18 @@ def test_parse_date_forms(spark):
         None,
         None,
     ]
+
+
+def test_files_read_as_lines_parse_like_the_line_table(spark, lines, tmp_path):
+    folder = tmp_path / "incoming"
+    folder.mkdir()
+    by_file: dict[str, list[tuple[int, str]]] = {}
+    for name, no, text in lines.collect():
+        by_file.setdefault(name, []).append((no, text))
+    for name, numbered in by_file.items():
+        body = "\n".join(text for _, text in sorted(numbered)) + "\n"
+        (folder / name).write_bytes(body.encode("utf-8"))
+    read = config.read_config_files(spark, str(folder))
+    assert rows_of(read) == rows_of(lines)
+    for kind in config.KINDS:
+        assert rows_of(config.load_config(read, kind).rows) == rows_of(config.load_config(lines, kind).rows)
