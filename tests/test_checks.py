@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -173,3 +175,23 @@ def test_rule_from_catalog_row_switches():
     assert rule.app_id == 1
     assert rule.enabled == (False, True, False, False, False, True, False, False)
     assert set(FLAG_NAMES) >= {"nullchk", "customchk"}
+
+
+@pytest.mark.parametrize("cell,on", [(None, False), ("", False), ("   ", False), ("N", False), (" n ", False), ("Y", True), (" Y", True)])
+def test_switch_cells(cell, on):
+    rule = rule_from_row({"dq_check_id": 1, "src_col": "c", "null_chk": cell, "dup_chk": cell, "active_flag": "Y"})
+    assert rule.null is on
+    assert (rule.duplicate_key is not None) is on
+
+
+def test_rule_with_empty_scope_passes(spark):
+    from tablecheck.operators.suite import RunInfo, labelled_summary, rule_labels
+
+    df = spark.createDataFrame([("a",), (None,)], "c string")
+    rule = Rule(check_id=3, column="c", row_key=("c",), null=True, filter="c = 'zzz'", threshold=0.0)
+    ff = evaluate(df, [rule])
+    run = RunInfo.at(datetime(2026, 1, 1), 1)
+    (row,) = labelled_summary(summary_counts(ff), rule_labels(spark, [rule]), run).collect()
+    assert (row["tot_rec"], row["null_chk_cnt"], row["failed_rows"]) == (0, 0, 0)
+    assert row["failed_pct"] is None and row["verdict"] == "PASS"
+    assert row["load_time"] == "20260101000000"
