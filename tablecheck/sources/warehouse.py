@@ -5,7 +5,7 @@ Layout under one root folder:
 =====================  =================================  ==========================
 table                  partitioned by                     written by
 =====================  =================================  ==========================
-``dq_log_detl_stg``    ``src_tbl``, ``dq_batch_id``        open, check, close (append)
+``dq_log_detl_stg``    ``src_tbl``                        open, check, close (append)
 ``dq_result_detl_stg`` ``dq_batch_id``, ``src_tbl``        check (partition replaced)
 ``dq_result_summary_stg`` ``dq_batch_id``, ``src_tbl``     check (partition replaced)
 ``dq_log_detl``        ``src_tbl``, ``dq_batch_id``        publish, close
@@ -112,7 +112,9 @@ SUMMARY_SCHEMA = _schema(
 )
 
 TABLES = {
-    "dq_log_detl_stg": (LOG_SCHEMA, ("src_tbl", "dq_batch_id")),
+    # The staged log is append-only, so it needs no batch folders; a few rows
+    # per batch would otherwise make one tiny folder each.
+    "dq_log_detl_stg": (LOG_SCHEMA, ("src_tbl",)),
     "dq_log_detl": (LOG_SCHEMA, ("src_tbl", "dq_batch_id")),
     "dq_result_detl_stg": (STAGED_DETAIL_SCHEMA, ("dq_batch_id", "src_tbl")),
     "dq_result_detl": (STAGED_DETAIL_SCHEMA, ("dq_batch_id", "src_tbl")),
