@@ -17,6 +17,8 @@ from tablecheck.plans import common
 from tablecheck.plans.jobs import check_group, group_source
 from tablecheck.rules import COUNT_NAMES, FLAG_NAMES
 
+from .conftest import rows_of
+
 RUN = RunInfo.at(common.RUN_CLOCK, 1767225600)
 
 
@@ -130,3 +132,18 @@ def test_summary_counts_duplicates_without_joining_back(spark, group1):
     assert "__tc_dup" not in summary_plan
     # The detail still needs per-row duplicate flags.
     assert "__tc_dup" in _plan(failing_detail(ff))
+
+
+def test_quarantine_split_places_every_row_once(spark, data_root):
+    from tablecheck.plans import retail
+
+    folder = f"{data_root}/odd"
+    clean, quarantined = retail.quarantine_rows(spark, folder)
+    source = spark.read.parquet(f"{folder}/cust_prod_detl.parquet")
+    assert clean.count() + quarantined.count() == source.count()
+    assert clean.columns == source.columns
+    assert quarantined.where("size(failed_rules) = 0").count() == 0
+    ids = [r[0] for r in quarantined.select("failed_rules").limit(200).collect()]
+    assert all(list(x) == sorted(set(x)) for x in ids)
+    # Together the two parts are the source, row for row.
+    assert rows_of(clean.unionByName(quarantined.drop("failed_rules"))) == rows_of(source)
