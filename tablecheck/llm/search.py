@@ -23,7 +23,7 @@ from tablecheck.llm.tables import read, settle
 K1, B = 1.2, 0.75
 
 BLOCK_DOCUMENTS = 32
-SHARD_DOCUMENTS = 4096
+SHARD_DOCUMENTS = 12288
 GROUP_QUERIES = 4096
 
 
@@ -46,8 +46,8 @@ class Shard:
     def __init__(self, documents: list[np.ndarray], mean_length: float):
         lengths = np.array([len(d) for d in documents], np.int64)
         term = np.concatenate([np.zeros(0, np.int64), *documents])
-        doc = np.repeat(np.arange(len(documents)), lengths)
-        order = np.lexsort((doc, term))
+        doc = np.repeat(np.arange(len(documents), dtype=np.int32), lengths)
+        order = np.argsort(term, kind="stable")  # documents of a term stay in order
         term, doc = term[order], doc[order]
         first = np.flatnonzero(np.r_[True, (term[1:] != term[:-1]) | (doc[1:] != doc[:-1])][: len(term)])
         count = np.diff(np.r_[first, len(term)])
