@@ -28,6 +28,8 @@ from __future__ import annotations
 import argparse
 from datetime import datetime, timezone
 
+from pyspark.sql import DataFrame
+
 from .operators.catalog import validate_rules
 from .operators.suite import RunInfo
 from .plans import jobs
@@ -53,6 +55,13 @@ def _parser() -> argparse.ArgumentParser:
     return p
 
 
+def print_rows(df: DataFrame) -> None:
+    """Print every row, tab-separated, below the column names."""
+    print(*df.columns, sep="\t")
+    for row in df.toLocalIterator():
+        print(*row, sep="\t")
+
+
 def main(argv: list[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     spark = build_session()
@@ -79,12 +88,12 @@ def main(argv: list[str] | None = None) -> None:
         print(f"rejected lines: {loaded['config_rejects'].count()}")
         return
     if args.command == "validate":
-        validate_rules(spark, cfg.catalog, cfg.groups, resolver).orderBy("dq_check_id").show(1000, truncate=False)
+        print_rows(validate_rules(spark, cfg.catalog, cfg.groups, resolver).orderBy("dq_check_id"))
         return
     if not args.warehouse or not args.app:
         raise SystemExit("--warehouse and --app are required")
     when = datetime.strptime(args.at, "%Y-%m-%dT%H:%M").replace(tzinfo=timezone.utc) if args.at else datetime.now(timezone.utc)
-    run = RunInfo.at(when, args.batch_id)
+    run = RunInfo.at(when, args.batch_id, clock=None if args.at else lambda: datetime.now(timezone.utc))
     wh = Warehouse(spark, args.warehouse)
     if args.command == "open":
         jobs.batch_open(spark, cfg, wh, args.app, run)
@@ -95,11 +104,11 @@ def main(argv: list[str] | None = None) -> None:
         for check_id, reason in sorted(result.invalid.items()):
             print(f"rule {check_id} skipped: {reason}")
     elif args.command == "publish":
-        jobs.batch_publish(spark, wh, cfg.application_id(args.app), run.load_time, args.batch_id).show(1000, truncate=False)
+        print_rows(jobs.batch_publish(spark, wh, cfg.application_id(args.app), run.load_time, args.batch_id))
     elif args.command == "close":
         jobs.batch_close(spark, cfg, wh, args.app, run, args.batch_id)
     else:
-        jobs.app_batch_run(spark, cfg, wh, args.app, run).show(1000, truncate=False)
+        print_rows(jobs.app_batch_run(spark, cfg, wh, args.app, run))
 
 
 if __name__ == "__main__":

@@ -91,7 +91,7 @@ def converts(c: Column, type_name: str) -> Column:
     text = as_text(c)
     if target in INTEGER_RANGES:
         trimmed = F.trim(text)
-        return trimmed.rlike(r"^[+-]?[0-9]+$") & trimmed.try_cast(target).isNotNull()
+        return trimmed.rlike(r"^[+-]?[0-9]+\z") & trimmed.try_cast(target).isNotNull()
     return text.try_cast(target).isNotNull()
 
 

@@ -9,7 +9,7 @@ its tables before any source row is read.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import DataFrame, SparkSession
@@ -291,7 +291,7 @@ def runnable_groups(
             reason = rule_problem(row, group_rows, tables)
             if reason is None:
                 try:
-                    rules.append(rule_from_row(row))
+                    rules.append(replace(rule_from_row(row), app_id=g["dq_app_id"]))
                 except RuleError as exc:
                     invalid[row["dq_check_id"]] = exc.reason
             else:

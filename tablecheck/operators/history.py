@@ -324,8 +324,11 @@ def failure_rate_anomaly(detail: DataFrame, min_history: int = 5, sigmas: float
     w = Window.partitionBy("app", "dq_check_id").orderBy("dq_batch_id").rowsBetween(Window.unboundedPreceding, -1)
     h = (
         s.withColumn("_n", F.count("pct").over(w))
-        .withColumn("baseline_mean", F.avg("pct").over(w))
-        .withColumn("baseline_sd", F.stddev_samp("pct").over(w))
+        .withColumn("_low", F.min("pct").over(w))
+        # A constant rate is its own mean exactly, without rounding.
+        .withColumn("_constant", F.col("_low") == F.max("pct").over(w))
+        .withColumn("baseline_mean", F.when(F.col("_constant"), F.col("_low")).otherwise(F.avg("pct").over(w)))
+        .withColumn("baseline_sd", F.when(F.col("_constant"), F.lit(0.0)).otherwise(F.stddev_samp("pct").over(w)))
     )
     dev = F.abs(F.col("pct") - F.col("baseline_mean"))
     anomalous = F.when(F.col("baseline_sd") == 0, F.col("pct") != F.col("baseline_mean")).otherwise(

@@ -94,7 +94,6 @@ FORMATS = (
 def suggest_rules(
     df: DataFrame,
     columns: Sequence[str] | None = None,
-    max_values: int = 12,
     min_share: float = 0.01,
     min_support: float = 0.98,
     min_value_coverage: float = 0.9,
@@ -107,8 +106,8 @@ def suggest_rules(
 
     * not-null when at most ``1 - min_support`` of values are NULL or empty;
     * allowed values when the values holding at least ``min_share`` of the
-      non-missing rows (one spelling per trimmed, upper-cased value) are at
-      most ``max_values`` and cover ``min_value_coverage`` of them;
+      non-missing rows (one spelling per trimmed, upper-cased value) cover
+      ``min_value_coverage`` of them;
     * length bounds from the 1st and 99th length percentiles;
     * a format when one of ``FORMATS`` matches ``min_support`` of the values.
     """
@@ -155,7 +154,7 @@ def suggest_rules(
     )
     quoted = F.transform("values", lambda x: F.concat(F.lit("'"), F.regexp_replace(x, "'", "''"), F.lit("'")))
     lov = frequent.where(
-        (F.col("n") <= max_values) & (F.col("covered") >= F.lit(min_value_coverage) * F.col("present"))
+        (F.col("n") > 0) & (F.col("covered") >= F.lit(min_value_coverage) * F.col("present"))
     ).select(
         "column_name",
         F.lit("lov_chk").alias("check"),

@@ -22,8 +22,8 @@ joined back NULL-safely; AQE splits a skewed join partition at run time.
 from __future__ import annotations
 
 import functools
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, Window
@@ -51,10 +51,15 @@ class RunInfo:
     run_dt: str
     run_time: str
     load_time: str
+    clock: Callable[[], datetime] | None = None
 
     @classmethod
-    def at(cls, when: datetime, batch_id: int | None = None) -> "RunInfo":
-        """Labels for a run at ``when`` (UTC); the batch id defaults to its epoch seconds."""
+    def at(cls, when: datetime, batch_id: int | None = None, clock: Callable[[], datetime] | None = None) -> "RunInfo":
+        """Labels for a run at ``when`` (UTC); the batch id defaults to its epoch seconds.
+
+        ``clock`` is read again when something completes; without it the run
+        ends at the time it started, which keeps repeated runs equal.
+        """
         if when.tzinfo is None:
             when = when.replace(tzinfo=timezone.utc)
         when = when.astimezone(timezone.utc)
@@ -63,8 +68,13 @@ class RunInfo:
             run_dt=when.strftime("%Y%m%d"),
             run_time=when.strftime("%Y%m%d%H%M"),
             load_time=when.strftime("%Y%m%d%H%M%S"),
+            clock=clock,
         )
 
+    def now(self) -> "RunInfo":
+        """The same run with the present time as its run time."""
+        return self if self.clock is None else replace(self, run_time=self.at(self.clock()).run_time)
+
 
 @dataclass
 class FlagFrame:
@@ -181,22 +191,6 @@ def join_duplicate_hit(
     return df.join(repeated, cond, "left").drop(*aliases)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` rebalanced over the cluster's cores when its scan has fewer partitions.
-
-    Checks are CPU work per row.  A source stored in a few large files (one
-    row group each) scans in a few tasks; rebalancing it once lets every core
-    evaluate rules.  A large source already has far more partitions than cores
-    and is left alone, so this never adds a shuffle at scale.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def evaluate(
     source: DataFrame,
     rules: Sequence[Rule],
@@ -212,7 +206,6 @@ def evaluate(
     joining repeated keys back to every row.
     """
     rules = tuple(rules)
-    source = spread(source)
     df = source
     ref_hits: dict[tuple, str] = {}
     dup_hits: dict[tuple, str] = {}
@@ -613,42 +606,39 @@ def labelled_detail(detail: DataFrame, labels_with_totals: DataFrame, run: RunIn
     )
 
 
-# Largest per-rule cap that is trimmed before the shuffle (Spark's window group
-# limit applies to literal bounds up to this size by default).
-WINDOW_CAP_LIMIT = 1000
-
 DETAIL_ORDER = ("rowkeyval", "src_value", *FLAG_NAMES)
 
 
+# Parts in which each rule's rows are ranked before the best of all parts meet.
+CAP_PARTS = 64
+
+
 def cap_detail(detail: DataFrame, limits: dict[int, int | None]) -> DataFrame:
     """Keep at most ``limits[id]`` detail rows per rule, first in ``DETAIL_ORDER``.
 
-    Rules without a limit keep every row and never enter a window.  Small caps
-    use a ranked window whose literal bound lets Spark trim each task's rows
-    before the shuffle; larger caps use a per-rule ordered limit.
+    Rules without a limit keep every row.  A rule's rows are ranked in parts
+    first, so that only the first rows of each part meet in one task, however
+    many rows the rule reports.
     """
-    capped = {k: v for k, v in limits.items() if v is not None}
+    capped = {k: max(v, 0) for k, v in limits.items() if v is not None}
     if not capped:
         return detail
     order = [F.col(c).asc_nulls_first() for c in DETAIL_ORDER]
-    out = detail.where(~F.col("dq_check_id").isin(list(capped)))
-    small = {k: max(v, 0) for k, v in capped.items() if v <= WINDOW_CAP_LIMIT}
-    if small:
-        bound = max(small.values())
-        limit_col = F.lit(None).cast("int")
-        for k, v in small.items():
-            limit_col = F.when(F.col("dq_check_id") == k, F.lit(v)).otherwise(limit_col)
-        ranked = (
-            detail.where(F.col("dq_check_id").isin(list(small)))
-            .withColumn("_rn", F.row_number().over(Window.partitionBy("dq_check_id").orderBy(*order)))
-            .where((F.col("_rn") <= F.lit(bound)) & (F.col("_rn") <= limit_col))
-            .drop("_rn")
-        )
-        out = out.unionByName(ranked)
-    for k, v in capped.items():
-        if v > WINDOW_CAP_LIMIT:
-            out = out.unionByName(detail.where(F.col("dq_check_id") == k).orderBy(*order).limit(v))
-    return out
+    limit = F.create_map(*[F.lit(x) for pair in capped.items() for x in pair])[F.col("dq_check_id")]
+    part = F.pmod(F.xxhash64("rowkeyval", "src_value"), F.lit(CAP_PARTS))
+    # Uncapped rules have no limit: each of their rows is a part of its own.
+    alone = F.when(limit.isNull(), F.monotonically_increasing_id())
+    in_part = Window.partitionBy("dq_check_id", "_part", "_alone").orderBy(*order)
+    in_rule = Window.partitionBy("dq_check_id", "_alone").orderBy(*order)
+    kept = F.col("_limit").isNull() | (F.col("_rn") <= F.col("_limit"))
+    return (
+        detail.withColumns({"_limit": limit, "_part": part, "_alone": alone})
+        .withColumn("_rn", F.row_number().over(in_part))
+        .where(kept)
+        .withColumn("_rn", F.row_number().over(in_rule))
+        .where(kept)
+        .drop("_limit", "_part", "_alone", "_rn")
+    )
 
 
 __all__ = [

@@ -17,6 +17,7 @@ from ..sources.warehouse import Warehouse
 from . import retail
 from .common import RUN, SOURCE_TABLE, config, read
 from .jobs import (
+    group_check_run,
     app_batch_run as run_app_batch,
     batch_close as close_batch,
     batch_open as open_batch,
@@ -157,7 +158,7 @@ def audit_log(spark: SparkSession, folder: str) -> DataFrame:
 def detail_stage(spark: SparkSession, folder: str) -> DataFrame:
     """The staging detail after writing group 1's failing rows into their partition."""
     wh = seeded(spark, folder, log=False, detail=True)
-    check_table(spark, config(spark, folder), wh, RETAIL_APP, SOURCE_TABLE, RUN)
+    group_check_run(spark, config(spark, folder), wh, 1, RUN)
     return wh.read("dq_result_detl_stg").drop("src_value")
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import history
-from ..operators.catalog import ConfigError, ConfigSnapshot, Group, runnable_groups
+from ..operators.catalog import ConfigError, ConfigSnapshot, Group, group_by_id, runnable_groups
 from ..operators.suite import (
     RunInfo,
     cap_detail,
@@ -215,6 +215,12 @@ def table_check_run(
         raise
 
 
+def group_check_run(spark: SparkSession, cfg: Config, wh: Warehouse, group_id: int, run: RunInfo) -> CheckResult:
+    """Check one group's table, whatever the name of its application."""
+    group = group_by_id(cfg.groups_of(spark, group_ids=(group_id,)), group_id)
+    return _check_groups(spark, cfg, wh, [group], group.table, run, False, None, dict(group.invalid), [])
+
+
 def _check_groups(spark, cfg, wh, groups, table, run, apply_error_limits, only_rules, invalid, started) -> CheckResult:
     details = []
     summaries = []
@@ -255,7 +261,7 @@ def _check_groups(spark, cfg, wh, groups, table, run, apply_error_limits, only_r
     wh.replace_partition("dq_result_summary_stg", _with_other_apps(wh, "dq_result_summary_stg", summary_df, part, app_id), part)
     totals = {r["dq_check_id"]: r["tot_rec"] for r in summaries}
     for g, _ in details:
-        wh.append("dq_log_detl_stg", rule_log_rows(spark, g.rules, totals, run, history.COMPLETED, table))
+        wh.append("dq_log_detl_stg", rule_log_rows(spark, g.rules, totals, run.now(), history.COMPLETED, table))
     started.clear()
     detail_back = wh.read("dq_result_detl_stg").where(
         (F.col("dq_batch_id") == F.lit(run.batch_id)) & (F.col("src_tbl") == F.lit(table))
@@ -330,7 +336,7 @@ def batch_close(
         # The closing marker is the opening one with a new status and time: one row.
         closing = wh.conform(
             "dq_log_detl_stg",
-            opened.withColumn("dq_run_status", F.lit(history.COMPLETED)).withColumn("dq_run_time", F.lit(run.run_time)),
+            opened.withColumn("dq_run_status", F.lit(history.COMPLETED)).withColumn("dq_run_time", F.lit(run.now().run_time)),
         ).collect()
         appended = spark.createDataFrame([tuple(r) for r in closing], LOG_SCHEMA)
         wh.append("dq_log_detl_stg", appended)
@@ -350,7 +356,11 @@ def batch_publish(
     batch = latest_batch_id(wh, app_id) if batch_id is None else int(batch_id)
     republish_log(wh, batch)
     staged_detail = wh.read("dq_result_detl_stg").where(F.col("dq_batch_id") == F.lit(batch))
+    published = wh.read("dq_result_detl").where(F.col("dq_batch_id") == F.lit(batch)).select("src_tbl")
+    stale = published.distinct().join(staged_detail.select("src_tbl").distinct(), "src_tbl", "left_anti").collect()  # a row per table
     wh.replace_partitions("dq_result_detl", history.counting_detail(staged_detail).drop("app"))
+    for row in stale:  # tables that fail no more since the batch was published before
+        wh.replace_partition("dq_result_detl", staged_detail.limit(0), {"dq_batch_id": batch, "src_tbl": row["src_tbl"]})
     log = wh.read("dq_log_detl_stg")
     live = (
         wh.read("dq_result_summary_stg")

@@ -15,11 +15,12 @@ files is parsed by the executors, not the driver.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import FractionalType
 
 # Field kinds: s text, i integer, f decimal number, d date.
 APP_FIELDS = (
@@ -82,10 +83,10 @@ RULES = ConfigKind("dq_chk_master", "dq_check_id", RULE_FIELDS, "dq_check_id")
 KINDS = (APPS, GROUPS, RULES)
 
 _SPARK_TYPES = {"s": "string", "i": "int", "f": "double", "d": "date"}
-_INT = r"^[+-]?[0-9]+$"
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-_ISO_DATE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
-_US_DATE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+_INT = r"^[+-]?[0-9]+\z"
+_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_US_DATE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 
 
 def blank_to_null(text: Column) -> Column:
@@ -97,7 +98,7 @@ def parse_date(text: Column) -> Column:
     """A date written ``yyyy-MM-dd`` or ``M/d/yyyy``; anything else is NULL."""
     t = F.trim(text)
     return (
-        F.when(t.rlike(_ISO_DATE), F.try_to_date(t, "yyyy-M-d"))
+        F.when(t.rlike(_ISO_DATE), F.try_to_date(t, "yyyy-MM-dd"))
         .when(t.rlike(_US_DATE), F.try_to_date(t, "M/d/yyyy"))
         .otherwise(F.lit(None).cast("date"))
     )
@@ -117,10 +118,11 @@ def _convert(text: Column, kind: str) -> tuple[Column, Column]:
     return value.cast(_SPARK_TYPES[kind]), ok
 
 
-def _typed(texts: dict[str, Column], kind: ConfigKind) -> tuple[list[Column], Column]:
+def _typed(texts: dict[str, Column], kind: ConfigKind, numbers: Collection[str] = ()) -> tuple[list[Column], Column]:
+    """Typed values of a row and whether all convert; ``numbers`` come from number columns, in any notation."""
     values, oks = [], []
     for name, k in kind.fields:
-        value, ok = _convert(texts[name], k)
+        value, ok = (texts[name].cast("double"), F.lit(True)) if k == "f" and name in numbers else _convert(texts[name], k)
         values.append(value.alias(name))
         oks.append(ok)
     ok = F.lit(True)
@@ -136,12 +138,14 @@ def normalize_table(df: DataFrame, kind: ConfigKind) -> DataFrame:
     under its corrected name.  Rows whose values do not convert are dropped.
     """
     renames = {"dq_thrshold_per": "dq_threshold_per"}
-    texts = {}
+    texts, numbers = {}, set()
     present = {renames.get(c, c): c for c in df.columns}
     for name, _ in kind.fields:
         src = present.get(name)
         texts[name] = blank_to_null(F.col(src).cast("string")) if src else F.lit(None).cast("string")
-    values, ok = _typed(texts, kind)
+        if src and isinstance(df.schema[src].dataType, FractionalType):
+            numbers.add(name)
+    values, ok = _typed(texts, kind, numbers)
     return df.select(*values, ok.alias("_ok")).where("_ok").drop("_ok").distinct()
 
 
@@ -182,7 +186,11 @@ def app_table(df: DataFrame) -> DataFrame:
 
 
 def group_table(df: DataFrame) -> DataFrame:
-    accepted, _ = resolve_versions(normalize_table(df, GROUPS), GROUPS)
+    """The stored groups; rows that differ in nothing but the group's name are one group."""
+    rows = normalize_table(df, GROUPS)
+    others = [c for c in rows.columns if c != "dq_grp_name"]
+    named = rows.groupBy(*others).agg(F.min("dq_grp_name").alias("dq_grp_name")).select(*rows.columns)
+    accepted, _ = resolve_versions(named, GROUPS)
     return accepted
 
 
@@ -231,7 +239,8 @@ def load_config(lines: DataFrame, kind: ConfigKind) -> LoadedConfig:
     names = [name for name, _ in kind.fields]
     good = parsed.where("status = 'ok'")
     accepted, conflicts = resolve_versions(good.select(*names).distinct(), kind)
-    conflict_lines = good.join(conflicts, [kind.id_field, "last_updt_dt"], "left_semi").select(
+    same = [F.col(f"g.{c}").eqNullSafe(F.col(f"c.{c}")) for c in (kind.id_field, "last_updt_dt")]
+    conflict_lines = good.alias("g").join(conflicts.alias("c"), same, "left_semi").select(
         "file_name", "line_no", "line", F.lit("conflict").alias("reason")
     )
     bad = parsed.where("status = 'reject'").select("file_name", "line_no", "line", "reason")

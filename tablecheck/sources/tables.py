@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -68,7 +69,9 @@ class ParquetFolder(TableResolver):
         if table not in self._cache:
             try:
                 self._cache[table] = self.spark.read.parquet(self.path(table))
-            except Exception as exc:  # missing path surfaces as an analysis error
+            except AnalysisException as exc:
+                if "PATH_NOT_FOUND" not in str(exc):
+                    raise
                 raise UnknownTable(f"cannot read {self.path(table)}: {exc}") from exc
         return self._cache[table]
 

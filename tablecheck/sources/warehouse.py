@@ -125,10 +125,6 @@ TABLES = {
 # Tables with a few rows per batch: written one file per partition.
 SMALL_TABLES = {"dq_log_detl_stg", "dq_log_detl", "dq_result_summary_stg", "dq_result_summary"}
 
-# Detail rows of one partition are spread over at most this many files, so a
-# batch with very many failing rows is written by several tasks.
-DETAIL_FILES_PER_PARTITION = 8
-
 # Characters Hive-style partition folders escape as %XX.
 _ESCAPED = set('"#%\'*/:=?\\\x7f{[]^')
 
@@ -216,13 +212,16 @@ class Warehouse:
             return False
 
     def _spread(self, table: str, df: DataFrame) -> DataFrame:
-        """``df`` conformed and shuffled so each partition folder gets few files."""
+        """``df`` conformed and dealt by partition, so each folder gets few files.
+
+        Detail is rebalanced: Spark splits a partition by its size, so a batch
+        with very many failing rows is written by as many tasks as it needs.
+        """
         parts = TABLES[table][1]
         df = self.conform(table, df)
         if table in SMALL_TABLES:
             return df.repartition(*parts)
-        salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(DETAIL_FILES_PER_PARTITION))
-        return df.repartition(*[F.col(p) for p in parts], salt)
+        return df.hint("rebalance", *[F.col(p) for p in parts])
 
     def append(self, table: str, df: DataFrame) -> None:
         parts = TABLES[table][1]

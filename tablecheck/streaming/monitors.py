@@ -20,6 +20,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -79,7 +80,9 @@ def current(spark: SparkSession, target: StreamTarget, key: Sequence[str], schem
     """The latest row of every key in a result table."""
     try:
         rows = spark.read.option("basePath", target.table).parquet(target.table)
-    except Exception:
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
         return spark.createDataFrame([], schema)
     values = [c for c in schema.fieldNames() if c not in key]
     latest = rows.groupBy(*key).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_v"))
