@@ -69,7 +69,7 @@ def _logistic(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -35, 35)))
 
 
-def fit(rows: list[np.ndarray], grades: np.ndarray, levels: int, penalty: float = 2e-4, rounds: int = 150) -> Model:
+def fit(rows: list[np.ndarray], grades: np.ndarray, levels: int, penalty: float = 2e-4, rounds: int = 300) -> Model:
     """Fit by accelerated proximal gradient steps, scaled by feature.
 
     Grades run from 0 to ``levels - 1``.  A grade without rows is allowed.
