@@ -23,7 +23,7 @@ from tablecheck.llm.tables import read, settle
 K1, B = 1.2, 0.75
 
 BLOCK_DOCUMENTS = 32
-SHARD_DOCUMENTS = 12288
+SHARD_DOCUMENTS = 8192
 GROUP_QUERIES = 4096
 
 
