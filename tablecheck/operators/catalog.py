@@ -8,19 +8,21 @@ its tables before any source row is read.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.errors import AnalysisException, ParseException
+from pyspark.errors import AnalysisException, ParseException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField, StructType
 
+from ..functions import checks
 from ..rules import (
     Rule,
     RuleError,
     parse_columns,
     parse_length,
+    parse_pattern,
     parse_type,
     parse_value_list,
     rule_from_row,
@@ -77,19 +79,49 @@ def _has_column(df: DataFrame, name: str) -> bool:
 
 
 def _is_predicate(df: DataFrame, text: str) -> bool:
+    """Whether ``text`` is a boolean over single rows of ``df``; aggregates and windows aren't."""
     try:
-        dtype = df.select(F.expr(text).alias("_p")).schema.fields[0].dataType
+        dtype = df.where(F.expr(text)).select(F.expr(text).alias("_p")).schema.fields[0].dataType
     except (AnalysisException, ParseException):
         return False
     return isinstance(dtype, BooleanType)
 
 
+def _one_row(df: DataFrame) -> DataFrame:
+    """A row that Spark evaluates while planning, without a job."""
+    return df.sparkSession.sql("SELECT * FROM VALUES ('') AS one(text)")
+
+
+def _is_pattern(df: DataFrame, pattern: str) -> bool:
+    try:
+        _one_row(df).select(F.col("text").rlike(pattern)).first()
+    except PySparkException:
+        return False
+    return True
+
+
+def _list_fits(df: DataFrame, name: str, literals: Sequence[str]) -> bool:
+    """Whether every value of the column can be compared with every literal.
+
+    Text compares with quoted literals only: as a number, other text would stop
+    the whole run.
+    """
+    dtype = df.select(checks.column(name)).schema.fields[0].dataType
+    if isinstance(dtype, StringType):
+        return all(t.startswith("'") for t in literals)
+    try:
+        return all(_one_row(df).select(*[F.expr(t).try_cast(dtype).isNotNull() for t in literals]).first())
+    except AnalysisException:
+        return False
+
+
 def rule_problem(row: Mapping[str, object], groups: Mapping[int, Mapping[str, object]], tables: TableResolver) -> str | None:
     """First reason a catalog row cannot run, or None when it is valid.
 
     Reasons in order: unknown_group, unknown_column, bad_length, bad_list,
-    bad_type, bad_reference, bad_predicate.  (Version conflicts are found
-    before a row reaches here.)
+    bad_type, bad_format, bad_reference, bad_predicate.  (Version conflicts are
+    found before a row reaches here.)  A duplicate check on the row key needs
+    one, else the column is unknown.
     """
     group = groups.get(row.get("dq_group_id"))
     if group is None:
@@ -103,6 +135,8 @@ def rule_problem(row: Mapping[str, object], groups: Mapping[int, Mapping[str, ob
     needed = [config_text(row.get("src_col")) or "", *parse_columns(row.get("rowkey")), *dup_cols]
     if any(not _has_column(source, c) for c in needed):
         return "unknown_column"
+    if dup is not None and dup.upper() != "N" and not (dup_cols or parse_columns(row.get("rowkey"))):
+        return "unknown_column"
     try:
         if config_text(row.get("len_chk")) is not None:
             parse_length(row["len_chk"])
@@ -110,7 +144,8 @@ def rule_problem(row: Mapping[str, object], groups: Mapping[int, Mapping[str, ob
         return "bad_length"
     try:
         if config_text(row.get("lov_chk")) is not None:
-            parse_value_list(row["lov_chk"])
+            if not _list_fits(source, config_text(row["src_col"]), parse_value_list(row["lov_chk"])):
+                return "bad_list"
     except RuleError:
         return "bad_list"
     try:
@@ -118,6 +153,8 @@ def rule_problem(row: Mapping[str, object], groups: Mapping[int, Mapping[str, ob
             parse_type(row["data_type_chk"])
     except RuleError:
         return "bad_type"
+    if config_text(row.get("format_chk")) is not None and not _is_pattern(source, parse_pattern(row["format_chk"])):
+        return "bad_format"
     lookup = None
     if config_text(row.get("ref_chk_col")) is not None:
         try:

@@ -276,16 +276,16 @@ def app_verdict_rollup(detail: DataFrame) -> DataFrame:
 
 def batch_failure_diff(detail: DataFrame, app: int) -> DataFrame:
     """Failing row keys of an application's latest batch against the previous one."""
-    rows = counting_detail(detail).where(F.col("app") == F.lit(app))
-    # Only the two highest batch ids are kept: a per-partition top-2, then a
-    # two-row frame that is safe to broadcast.
-    top = rows.select("dq_batch_id").distinct().orderBy(F.col("dq_batch_id").desc()).limit(2)
-    top = top.withColumn("_pos", F.row_number().over(Window.orderBy(F.col("dq_batch_id").desc())))
+    own = detail.where(app_id() == F.lit(app))
+    # The two ids are looked up first, so that only those batches are read.
+    batches = own.where(F.col("dq_batch_id").isNotNull()).select("dq_batch_id").distinct()
+    ids = [r[0] for r in batches.orderBy(F.col("dq_batch_id").desc()).limit(2).collect()]
+    held_in = lambda i: F.max(F.col("dq_batch_id") == F.lit(ids[i])) if i < len(ids) else F.lit(False)
     keys = (
-        rows.where(failed() & F.col("rowkeyval").isNotNull())
-        .join(F.broadcast(top), "dq_batch_id")
+        counting_detail(own.where(F.col("dq_batch_id").isin(ids)))
+        .where(failed() & F.col("rowkeyval").isNotNull())
         .groupBy("dq_check_id", "rowkeyval")
-        .agg(F.max(F.col("_pos") == 1).alias("in_latest"), F.max(F.col("_pos") == 2).alias("in_previous"))
+        .agg(held_in(0).alias("in_latest"), held_in(1).alias("in_previous"))
     )
     return keys.select(
         "dq_check_id",
@@ -404,15 +404,24 @@ def publish_summary(
     )
 
 
-def verdict_flips(detail: DataFrame) -> DataFrame:
+def verdict_flips(detail: DataFrame, log: DataFrame) -> DataFrame:
     """Rules whose verdict changed between each application's two latest batches.
 
-    Verdicts come from stored detail as in ``app_verdict_rollup``.  The two
-    latest batches per application are picked with a ranked window bounded by
-    a literal, so Spark keeps two candidates per task before the shuffle.
+    Verdicts come from stored detail as in ``app_verdict_rollup``; a rule that
+    completed without a failing row passes.  The two latest batches per
+    application are picked with a ranked window bounded by a literal, so Spark
+    keeps two candidates per task before the shuffle.
     """
-    runs = rule_run_summary(counting_detail(detail)).withColumn(
-        "verdict", verdict(F.col("failed_rows"), F.col("tot_rec"), F.col("threshold"))
+    keys = ["app", "dq_batch_id", "dq_check_id"]
+    failing = rule_run_summary(counting_detail(detail)).select(
+        *keys, verdict(F.col("failed_rows"), F.col("tot_rec"), F.col("threshold")).alias("verdict")
+    )
+    completed = rule_rows(log).where(F.col("dq_run_status") == COMPLETED).select(*keys, F.lit(None).cast("string").alias("verdict"))
+    runs = (
+        failing.unionByName(completed)
+        .where(F.col("app").isNotNull())
+        .groupBy(*keys)
+        .agg(F.coalesce(F.max("verdict"), F.lit("PASS")).alias("verdict"))
     )
     batches = runs.select("app", "dq_batch_id").distinct()
     ranked = batches.withColumn(

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -35,19 +35,55 @@ def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return long_form(df, columns).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("cnt"))
 
 
+def _short(value: Column) -> Column:
+    """``value`` to count it by: its digest where that is shorter, so no long text is shuffled.
+
+    Together with the value's length it tells all values apart.
+    """
+    return F.when(F.length(value) > 64, F.sha2(value, 256)).otherwise(value)
+
+
 def column_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Exact counts per column: rows, nulls, empties, blanks, distinct values, length range."""
     columns = list(columns) if columns is not None else text_columns(df)
-    v = F.col("value")
-    counts = value_counts(df, columns)
+    v, length = F.col("value"), F.col("length")
+    counts = (
+        long_form(df, columns)
+        .groupBy("column_name", _short(v).alias("value"), F.length(v).alias("length"), v.rlike(BLANK).alias("blank"))
+        .agg(F.count(F.lit(1)).alias("cnt"))
+    )
     return counts.groupBy("column_name").agg(
         F.sum("cnt").cast("bigint").alias("rows"),
         F.coalesce(F.sum(F.when(v.isNull(), F.col("cnt"))), F.lit(0)).cast("bigint").alias("nulls"),
-        F.coalesce(F.sum(F.when(v == F.lit(""), F.col("cnt"))), F.lit(0)).cast("bigint").alias("empties"),
-        F.coalesce(F.sum(F.when(v.rlike(BLANK), F.col("cnt"))), F.lit(0)).cast("bigint").alias("blanks"),
+        F.coalesce(F.sum(F.when(length == 0, F.col("cnt"))), F.lit(0)).cast("bigint").alias("empties"),
+        F.coalesce(F.sum(F.when(F.col("blank"), F.col("cnt"))), F.lit(0)).cast("bigint").alias("blanks"),
         F.count(v).cast("bigint").alias("distinct_values"),
-        F.min(F.length(v)).cast("int").alias("min_len"),
-        F.max(F.length(v)).cast("int").alias("max_len"),
+        F.min("length").cast("int").alias("min_len"),
+        F.max("length").cast("int").alias("max_len"),
+    )
+
+
+def load_volumes(df: DataFrame, date_column: str, days: int = 28) -> DataFrame:
+    """Rows per calendar day beside what is typical, to find missing, short and swollen loads.
+
+    Days run from the first to the last one in ``date_column``, a text column;
+    values that aren't a date written as ``yyyy-MM-dd`` are left out.
+    ``typical_rows`` is the median of the ``days`` days before, days without
+    rows counting 0, and NULL on the first day; ``ratio`` is ``row_count``
+    divided by it, NULL where it is NULL or 0.
+    """
+    text = F.col(date_column)
+    dates = df.select(F.when(text.rlike(r"\A\d{4}-\d{2}-\d{2}\z"), text.try_cast("date")).alias("load_date"))
+    counts = dates.where(F.col("load_date").isNotNull()).groupBy("load_date").agg(F.count(F.lit(1)).alias("n"))
+    calendar = counts.agg(F.min("load_date").alias("first"), F.max("load_date").alias("last")).select(
+        F.explode(F.sequence("first", "last")).alias("load_date")
+    )
+    daily = calendar.join(counts, "load_date", "left").select("load_date", F.coalesce("n", F.lit(0)).cast("bigint").alias("row_count"))
+    # Each day's count takes part in the median of the days after it.
+    after = F.sequence(F.date_add("load_date", 1), F.date_add("load_date", days))
+    typical = daily.select(F.explode(after).alias("load_date"), "row_count").groupBy("load_date").agg(F.median("row_count").alias("typical_rows"))
+    return daily.join(typical, "load_date", "left").select(
+        "load_date", "row_count", "typical_rows", F.try_divide("row_count", "typical_rows").alias("ratio")
     )
 
 
@@ -211,7 +247,9 @@ def profile_drift(df: DataFrame, date_column: str, columns: Sequence[str] | None
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns])
     long = df.select(F.col(date_column).alias("load_date"), F.inline(pairs))
     v = F.col("value")
-    per_value = long.groupBy("column_name", "load_date", "value").agg(F.count(F.lit(1)).alias("cnt"))
+    per_value = long.groupBy("column_name", "load_date", _short(v).alias("value"), F.length(v).alias("length")).agg(
+        F.count(F.lit(1)).alias("cnt")
+    )
     per_date = per_value.groupBy("column_name", "load_date").agg(
         F.sum("cnt").cast("bigint").alias("rows"),
         F.coalesce(F.sum(F.when(v.isNull(), F.col("cnt"))), F.lit(0)).alias("_nulls"),

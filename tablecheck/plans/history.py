@@ -101,7 +101,7 @@ def rule_runtime_outliers(spark: SparkSession, folder: str) -> DataFrame:
 
 def verdict_flips(spark: SparkSession, folder: str) -> DataFrame:
     """Rules whose PASS/FAIL verdict changed between an application's two latest batches."""
-    return history.verdict_flips(_detail(spark, folder))
+    return history.verdict_flips(_detail(spark, folder), _log(spark, folder))
 
 
 def failure_rate_anomaly(spark: SparkSession, folder: str) -> DataFrame:
@@ -205,13 +205,14 @@ def batch_resume(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_split(spark: SparkSession, folder: str) -> DataFrame:
-    """Sale lines failing any rule of group 1, written beside the clean rows; read back."""
-    clean, quarantined = retail.quarantine_rows(spark, folder)
-    wh = Warehouse.fresh(spark, "quarantine")
-    wh.write_plain("clean", clean)
-    wh.write_plain("quarantine", quarantined)
-    return wh.read_plain("quarantine")
+    """Sale lines failing any rule of group 1, written beside the clean rows; read back.
 
+    The rules are evaluated once and both parts come from one write, so every
+    row lands in exactly one of them.
+    """
+    wh = Warehouse.fresh(spark, "quarantine")
+    wh.write_plain("rows", retail.split_rows(spark, folder), "part")
+    return wh.read_plain("rows").where("part = 'quarantined'").drop("part")
 
 
 # ---------------------------------------------------------------------------
@@ -415,9 +416,15 @@ SELECT * EXCLUDE (rn) FROM c WHERE rn = 1
 
 VERDICT_FLIPS_SQL = (
     _RUNS
-    + """, v AS (SELECT app, dq_batch_id, dq_check_id,
+    + """, u AS (SELECT app, dq_batch_id, dq_check_id,
               CASE WHEN 100 * failed_rows > coalesce(threshold, 0) * coalesce(tot_rec, 0) THEN 'FAIL' ELSE 'PASS' END AS verdict
-       FROM s),
+       FROM s
+       UNION ALL
+       SELECT TRY_CAST(trim(dq_app_id) AS INTEGER), dq_batch_id, dq_check_id, NULL
+       FROM dq_log_detl_stg
+       WHERE src_tbl <> 'BATCH_EXE_STATS' AND dq_run_status = 'COMPLETED' AND dq_batch_id IS NOT NULL AND dq_check_id IS NOT NULL),
+v AS (SELECT app, dq_batch_id, dq_check_id, coalesce(max(verdict), 'PASS') AS verdict
+      FROM u WHERE app IS NOT NULL GROUP BY 1, 2, 3),
 b AS (SELECT app, dq_batch_id, row_number() OVER (PARTITION BY app ORDER BY dq_batch_id DESC) AS pos
       FROM (SELECT DISTINCT app, dq_batch_id FROM v)),
 j AS (SELECT v.*, b.pos FROM v JOIN b ON v.app IS NOT DISTINCT FROM b.app AND v.dq_batch_id = b.dq_batch_id WHERE b.pos <= 2),

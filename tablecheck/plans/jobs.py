@@ -199,7 +199,8 @@ def table_check_run(
     Fails clearly on an unknown application, a missing group or an empty
     table.  Invalid rules are skipped and reported.  The staging detail
     partition (batch, table) is replaced, never appended to, and the uncapped
-    live summary is staged beside it.
+    live summary is staged beside it.  With ``only_rules``, rows of the other
+    rules stay.
     """
     app_id = cfg.application_id(app_name)
     groups = _groups_for(spark, cfg, app_id, table)
@@ -254,11 +255,11 @@ def _check_groups(spark, cfg, wh, groups, table, run, apply_error_limits, only_r
         staged = spark.createDataFrame([], wh.schema("dq_result_detl_stg"))
     part = {"dq_batch_id": run.batch_id, "src_tbl": table}
     app_id = groups[0].app_id if groups else None
-    wh.replace_partition("dq_result_detl_stg", _with_other_apps(wh, "dq_result_detl_stg", staged, part, app_id), part)
+    wh.replace_partition("dq_result_detl_stg", _with_kept_rows(wh, "dq_result_detl_stg", staged, part, app_id, only_rules), part)
     summary_df = (
         spark.createDataFrame(summaries, wh.schema("dq_result_summary")) if summaries else spark.createDataFrame([], wh.schema("dq_result_summary"))
     ).withColumn("src_tbl", F.lit(table))
-    wh.replace_partition("dq_result_summary_stg", _with_other_apps(wh, "dq_result_summary_stg", summary_df, part, app_id), part)
+    wh.replace_partition("dq_result_summary_stg", _with_kept_rows(wh, "dq_result_summary_stg", summary_df, part, app_id, only_rules), part)
     totals = {r["dq_check_id"]: r["tot_rec"] for r in summaries}
     for g, _ in details:
         wh.append("dq_log_detl_stg", rule_log_rows(spark, g.rules, totals, run.now(), history.COMPLETED, table))
@@ -269,17 +270,23 @@ def _check_groups(spark, cfg, wh, groups, table, run, apply_error_limits, only_r
     return CheckResult(detail=detail_back, summary=summaries, invalid=invalid)
 
 
-def _with_other_apps(wh: Warehouse, table: str, rows: DataFrame, part: dict, app_id: int | None) -> DataFrame:
-    """``rows`` plus the partition's rows of other applications sharing the batch id.
+def _with_kept_rows(
+    wh: Warehouse, table: str, rows: DataFrame, part: dict, app_id: int | None, only_rules: set[int] | None
+) -> DataFrame:
+    """``rows`` plus the partition's rows that this run doesn't replace.
 
-    Those rows are checkpointed to the shared folder first, so rewriting the
-    partition never reads what it deletes.  Usually there are none and the
-    check costs one small read.
+    Those are rows of other applications sharing the batch id and, in a run of
+    some rules only, rows of the other rules.  They are checkpointed to the
+    shared folder first, so rewriting the partition never reads what it
+    deletes.  Usually there are none and the check costs one small read.
     """
     current = wh.read(table).where(
         (F.col("dq_batch_id") == F.lit(part["dq_batch_id"])) & (F.col("src_tbl") == F.lit(part["src_tbl"]))
     )
-    others = current.where(~history.app_id(F.col("dq_app_id").cast("string")).eqNullSafe(F.lit(app_id)))
+    replaced = history.app_id(F.col("dq_app_id").cast("string")).eqNullSafe(F.lit(app_id))
+    if only_rules is not None:
+        replaced &= F.coalesce(F.col("dq_check_id").isin(list(only_rules)), F.lit(False))
+    others = current.where(~replaced)
     if others.limit(1).count() == 0:
         return rows
     return wh.conform(table, rows).unionByName(wh.conform(table, others.checkpoint(eager=True)))
@@ -422,9 +429,7 @@ def resume_batch(
     """Rerun only the due rules of an unclosed batch into that batch, then close it.
 
     Staged detail and live summary rows of rules that already completed stay;
-    the due rules' rows are replaced.  The kept rows are checkpointed to the
-    shared folder before a partition is rewritten, so the rewrite never reads
-    what it deletes.
+    the due rules' rows are replaced, both in one write.
     """
     app_id = cfg.application_id(app_name)
     due = {
@@ -433,16 +438,6 @@ def resume_batch(
     }
     batch_run = RunInfo(batch_id, run.run_dt, run.run_time, run.load_time)
     groups = cfg.groups_of(spark, app_id=app_id)
-    staged = ("dq_result_detl_stg", "dq_result_summary_stg")
     for table in sorted({g.table for g in groups if any(r.check_id in due for r in g.rules)}):
-        part = {"dq_batch_id": batch_id, "src_tbl": table}
-
-        def partition(name: str) -> DataFrame:
-            return wh.read(name).where((F.col("dq_batch_id") == F.lit(batch_id)) & (F.col("src_tbl") == F.lit(table)))
-
-        kept = {name: partition(name).where(~F.col("dq_check_id").isin(list(due))).checkpoint(eager=True) for name in staged}
         table_check_run(spark, cfg, wh, app_name, table, batch_run, only_rules=due)
-        for name in staged:
-            fresh = partition(name).where(F.col("dq_check_id").isin(list(due))).checkpoint(eager=True)
-            wh.replace_partition(name, kept[name].unionByName(fresh), part)
     return batch_close(spark, cfg, wh, app_name, run, batch_id)

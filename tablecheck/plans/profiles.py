@@ -32,6 +32,11 @@ def profile_drift(spark: SparkSession, folder: str) -> DataFrame:
     return profile.profile_drift(_source(spark, folder), "load_date")
 
 
+def load_volume_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of each day's load against the median of the 28 days before."""
+    return profile.load_volumes(_source(spark, folder), "load_date")
+
+
 def rule_suggestion(spark: SparkSession, folder: str) -> DataFrame:
     """Candidate rules per text column (not-null, values, length, format) for review."""
     return profile.suggest_rules(_source(spark, folder))
@@ -56,6 +61,16 @@ FROM l GROUP BY column_name
 """
 )
 
+LOAD_VOLUMES_SQL = """
+WITH c AS (SELECT TRY_CAST(load_date AS DATE) AS load_date, count(*) AS n FROM cust_prod_detl
+           WHERE regexp_full_match(load_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND TRY_CAST(load_date AS DATE) IS NOT NULL
+           GROUP BY 1),
+a AS (SELECT unnest(generate_series(min(load_date), max(load_date), INTERVAL 1 DAY))::DATE AS load_date FROM c),
+v AS (SELECT load_date, coalesce(n, 0)::BIGINT AS row_count FROM a LEFT JOIN c USING (load_date)),
+t AS (SELECT *, median(row_count) OVER (ORDER BY load_date ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING) AS typical_rows FROM v)
+SELECT load_date, row_count, typical_rows, row_count / nullif(typical_rows, 0) AS ratio FROM t
+"""
+
 PROFILE_DRIFT_SQL = (
     "WITH l AS ("
     + "\nUNION ALL\n".join(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from ..functions import checks
-from ..operators import relational
+from ..operators import relational, repair
 from ..operators.catalog import runnable_groups
 from ..operators.suite import (
     cap_detail,
@@ -25,6 +25,7 @@ from ..operators.suite import (
 )
 from ..rules import FLAG_NAMES, parse_length, parse_value_list, rule_from_row
 from ..sources import config as config_tables
+from ..sources.warehouse import Warehouse
 from .common import LOOKUP_TABLE, RUN, SOURCE_TABLE, config, group, read
 from .jobs import check_group, group_source
 
@@ -255,15 +256,28 @@ def daily_failure_rates(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def quarantine_rows(spark: SparkSession, folder: str):
-    """Group 1's source rows split into (clean rows, quarantined rows with failed rule ids)."""
+def split_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Group 1's source rows with the ids of the rules they fail and their ``part``: clean or quarantined."""
     cfg, g = group(spark, folder, GROUP)
     source = group_source(cfg, g)
     ff = evaluate(source, g.rules, cfg.tables, keep=tuple(source.columns))
     tagged = ff.df.select(*source.columns, failed_rule_ids(ff).alias("failed_rules"))
-    quarantined = tagged.where(F.size("failed_rules") > 0)
-    clean = tagged.where(F.size("failed_rules") == 0).drop("failed_rules")
-    return clean, quarantined
+    return tagged.withColumn("part", F.when(F.size("failed_rules") > 0, "quarantined").otherwise("clean"))
+
+
+def value_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Sale lines whose values differ from an accepted one in case or surrounding spaces only, repaired.
+
+    Accepted values are those that pass group 1's list and lookup checks.  The
+    repaired table and a log of the repairs are written; the source stays.
+    """
+    cfg, g = group(spark, folder, GROUP)
+    source = cfg.tables(g.schema, g.table)
+    accepted = repair.accepted_spellings(source, g.rules, cfg.tables)
+    wh = Warehouse.fresh(spark, "repair")
+    wh.write_plain("repairs", repair.repair_log(source, accepted))
+    wh.write_plain(g.table, repair.repair_values(source, accepted))
+    return wh.read_plain(g.table)
 
 
 def column_coverage(spark: SparkSession, folder: str) -> DataFrame:

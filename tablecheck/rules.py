@@ -48,6 +48,7 @@ REASONS = (
     "bad_length",
     "bad_list",
     "bad_type",
+    "bad_format",
     "bad_reference",
     "bad_predicate",
 )

@@ -260,11 +260,11 @@ class Warehouse:
         )
         self._written(table)
 
-    # Unpartitioned tables: configuration, quarantine and clean copies.
+    # Tables outside the run history: configuration, quarantine and repaired copies.
 
-    def write_plain(self, table: str, df: DataFrame) -> None:
-        """Replace an unpartitioned table with ``df``."""
-        df.write.mode("overwrite").parquet(self.path(table))
+    def write_plain(self, table: str, df: DataFrame, *partition_by: str) -> None:
+        """Replace a table with ``df``."""
+        df.write.mode("overwrite").partitionBy(*partition_by).parquet(self.path(table))
 
     def read_plain(self, table: str, schema: StructType | None = None) -> DataFrame:
         reader = self.spark.read

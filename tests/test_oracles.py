@@ -47,6 +47,7 @@ CASES = [
     (history.verdict_flips, history.VERDICT_FLIPS_SQL, HISTORY),
     (history.rule_runtime_outliers, history.RULE_RUNTIME_OUTLIERS_SQL, HISTORY),
     (profiles.profile_drift, profiles.PROFILE_DRIFT_SQL, RETAIL),
+    (profiles.load_volume_check, profiles.LOAD_VOLUMES_SQL, RETAIL),
 ]
 
 

@@ -138,7 +138,9 @@ def test_quarantine_split_places_every_row_once(spark, data_root):
     from tablecheck.plans import retail
 
     folder = f"{data_root}/odd"
-    clean, quarantined = retail.quarantine_rows(spark, folder)
+    rows = retail.split_rows(spark, folder)
+    clean = rows.where("part = 'clean'").drop("part", "failed_rules")
+    quarantined = rows.where("part = 'quarantined'").drop("part")
     source = spark.read.parquet(f"{folder}/cust_prod_detl.parquet")
     assert clean.count() + quarantined.count() == source.count()
     assert clean.columns == source.columns

@@ -60,6 +60,13 @@ def test_every_reason(spark):
             {"dq_check_id": "15", "src_col": "code", "ref_chk_schema": "s", "ref_chk_tbl": "lk", "ref_chk_col": "code",
              "ref_chk_filter": "price > 0"},
             {"dq_check_id": "16", "src_col": "code", "dup_chk": "id, absent"},
+            {"dq_check_id": "17", "src_col": "code", "format_chk": "'[a-'"},
+            {"dq_check_id": "18", "src_col": "code", "format_chk": "'^[a-z]+$'"},
+            {"dq_check_id": "19", "src_col": "code", "lov_chk": "(1, 2)"},
+            {"dq_check_id": "20", "src_col": "price", "lov_chk": "(1, '2.5')"},
+            {"dq_check_id": "21", "src_col": "price", "lov_chk": "('high')"},
+            {"dq_check_id": "22", "src_col": "code", "dup_chk": "Y", "rowkey": " "},
+            {"dq_check_id": "23", "src_col": "code", "filter": "count(*) > 1"},
         ],
     )
     got = {r["dq_check_id"]: (r["valid"], r["reason"]) for r in validate_rules(spark, catalog, groups, FunctionResolver(resolve)).collect()}
@@ -80,4 +87,11 @@ def test_every_reason(spark):
         14: (True, None),
         15: (False, "bad_predicate"),
         16: (False, "unknown_column"),
+        17: (False, "bad_format"),
+        18: (True, None),
+        19: (False, "bad_list"),
+        20: (True, None),
+        21: (False, "bad_list"),
+        22: (False, "unknown_column"),
+        23: (False, "bad_predicate"),
     }
