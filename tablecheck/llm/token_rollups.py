@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecheck.llm.tables import read
-from tablecheck.llm.tokens import encoding, vocabulary_path
+from tablecheck.llm.tokens import token_ids, vocabulary_path
 from tablecheck.sources.warehouse import shared_folder
 
 KEYS = ["source", "lang", "tokenizer_version"]
@@ -32,8 +32,7 @@ def count_tokens(docs: DataFrame, tokenizer_version: str, vocabulary: str | None
 
     @F.pandas_udf("bigint")
     def tokens(texts: pd.Series) -> pd.Series:
-        encode = encoding(path).encode_ordinary
-        return pd.Series([len(encode(t)) if t else 0 for t in texts], dtype="int64")
+        return pd.Series([len(token_ids(t, path)) for t in texts], dtype="int64")
 
     return docs.select("doc_id", "source", "lang", F.lit(tokenizer_version).alias("tokenizer_version"), tokens("text").alias("tokens"))
 
