@@ -110,6 +110,12 @@ def batch_states(log: DataFrame) -> DataFrame:
     )
 
 
+def open_batches(log: DataFrame, app: int) -> DataFrame:
+    """Ids of an application's batches that were opened and never closed."""
+    own = F.col("app") == F.lit(app)
+    return batch_states(log).where(own & F.col("started") & ~F.col("completed")).select("dq_batch_id")
+
+
 def incomplete_batches(log: DataFrame) -> DataFrame:
     """Batches opened but never closed, with how many of their rules finished."""
     open_batches = batch_states(log).where(F.col("started") & ~F.col("completed"))
@@ -404,6 +410,43 @@ def publish_summary(
     )
 
 
+def history_summary(log: DataFrame, detail: DataFrame) -> DataFrame:
+    """Per application, batch and completed rule: total, failures and verdict.
+
+    Labels, total and threshold come from the COMPLETED rows of the rule's
+    latest run (the largest where they differ), counts from ``detail``, which
+    holds only rows that count.  A rule without failing rows has a row too.
+    """
+    keys = ["app", "dq_batch_id", "dq_check_id"]
+    labels = ["dq_run_dt", "dq_check_nm", "src_schema", "src_tbl", "src_col", "dq_group_id", "rowkeynm"]
+    done = rule_rows(log).where((F.col("dq_run_status") == COMPLETED) & F.col("app").isNotNull())
+    latest = F.max("dq_run_time").over(Window.partitionBy(*keys))
+    runs = (
+        done.withColumn("_latest", latest)
+        .where(F.col("dq_run_time") == F.col("_latest"))
+        .groupBy(*keys)
+        .agg(
+            *[F.max(c).alias(c) for c in labels],
+            F.max("tot_rec").cast("bigint").alias("tot_rec"),
+            F.max(F.coalesce(F.col("dq_threshold_per").cast("double"), F.lit(0.0))).alias("dq_threshold_per"),
+        )
+    )
+    counts = rule_run_summary(detail).select(*keys, *COUNT_NAMES, F.col("failed_rows").alias("_failed"))
+    failed_rows = F.coalesce("_failed", F.lit(0)).cast("bigint")
+    return runs.join(counts, keys, "left").select(
+        F.col("app").alias("dq_app_id"),
+        "dq_batch_id",
+        "dq_check_id",
+        *labels,
+        "tot_rec",
+        *COUNT_NAMES,
+        failed_rows.alias("failed_rows"),
+        failed_pct(failed_rows, F.col("tot_rec")).alias("failed_pct"),
+        "dq_threshold_per",
+        verdict(failed_rows, F.col("tot_rec"), F.col("dq_threshold_per")).alias("verdict"),
+    )
+
+
 def verdict_flips(detail: DataFrame, log: DataFrame) -> DataFrame:
     """Rules whose verdict changed between each application's two latest batches.
 

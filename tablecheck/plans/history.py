@@ -9,6 +9,8 @@ detail directly.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,12 +24,15 @@ from .jobs import (
     batch_close as close_batch,
     batch_open as open_batch,
     batch_publish as publish_batch,
-    due_rules_from_log,
+    nightly_run as run_nightly,
+    publish_history,
+    resume_batches,
     table_check_run as check_table,
 )
 
 RETAIL_APP = "app_retail_dq"
 ORDERS_APP = "app_orders_dq"
+NIGHTLY_SCHEMA = "dq_nightly"
 
 
 def _log(spark: SparkSession, folder: str) -> DataFrame:
@@ -194,14 +199,26 @@ def app_batch_run(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def batch_resume(spark: SparkSession, folder: str) -> DataFrame:
-    """Rules still due in each unclosed batch of 'app_retail_dq'.
+    """Finish the unclosed batches of application 1: the rules that were due in each.
 
-    ``tablecheck.plans.jobs.resume_batch`` reruns exactly these rules into
-    their batch, replaces their staged rows and closes the batch.
+    Only those rules run again; their staged rows are replaced and the batches closed.
     """
-    cfg = config(spark, folder)
-    app_id = cfg.application_id(RETAIL_APP)
-    return due_rules_from_log(spark, cfg, _log(spark, folder), app_id)
+    wh = seeded(spark, folder, log=True, detail=True)
+    return resume_batches(spark, config(spark, folder), wh, 1, RUN)
+
+
+def history_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish every closed batch of every application: one summary row per completed rule."""
+    wh = seeded(spark, folder, log=True, detail=True)
+    return publish_history(wh, RUN.load_time).select(
+        "dq_app_id", "dq_batch_id", "dq_check_id", "tot_rec", "failed_rows", "failed_pct", "dq_threshold_per", "verdict"
+    )
+
+
+def nightly_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Run every application's batch now, into the tables of catalog schema 'dq_nightly'."""
+    wh = Warehouse.of_schema(spark, NIGHTLY_SCHEMA, Warehouse.fresh(spark, "nightly").root)
+    return run_nightly(spark, config(spark, folder), NIGHTLY_SCHEMA, wh, lambda: datetime.now(timezone.utc))
 
 
 def quarantine_split(spark: SparkSession, folder: str) -> DataFrame:
@@ -397,6 +414,29 @@ WHERE d.rn = 1
 """
 )
 
+# Summary of every closed batch of every application.
+HISTORY_SUMMARY_SQL = (
+    _RUNS
+    + """, closed AS (
+  SELECT DISTINCT TRY_CAST(trim(dq_app_id) AS INTEGER) AS app, dq_batch_id FROM dq_log_detl_stg
+  WHERE src_tbl = 'BATCH_EXE_STATS' AND dq_run_status = 'COMPLETED' AND dq_batch_id IS NOT NULL),
+done AS (
+  SELECT TRY_CAST(trim(dq_app_id) AS INTEGER) AS app, dq_batch_id, dq_check_id, dq_run_time,
+         coalesce(dq_threshold_per, 0)::DOUBLE AS thr, tot_rec::BIGINT AS tot
+  FROM dq_log_detl_stg
+  WHERE src_tbl <> 'BATCH_EXE_STATS' AND dq_run_status = 'COMPLETED' AND dq_check_id IS NOT NULL),
+last AS (
+  SELECT app, dq_batch_id, dq_check_id, max(tot) AS tot_rec, max(thr) AS thr
+  FROM (SELECT *, max(dq_run_time) OVER (PARTITION BY app, dq_batch_id, dq_check_id) AS mx FROM done)
+  WHERE dq_run_time = mx GROUP BY 1, 2, 3)
+SELECT l.app AS dq_app_id, l.dq_batch_id, l.dq_check_id, l.tot_rec, coalesce(s.failed_rows, 0)::BIGINT AS failed_rows,
+       CASE WHEN l.tot_rec <> 0 THEN 100.0 * coalesce(s.failed_rows, 0) / l.tot_rec END AS failed_pct,
+       l.thr AS dq_threshold_per,
+       CASE WHEN 100 * coalesce(s.failed_rows, 0) > l.thr * coalesce(l.tot_rec, 0) THEN 'FAIL' ELSE 'PASS' END AS verdict
+FROM last l JOIN closed USING (app, dq_batch_id) LEFT JOIN s USING (app, dq_batch_id, dq_check_id)
+"""
+)
+
 LOG_FINAL_REBUILD_SQL = """
 WITH r AS (
   SELECT dq_run_dt, dq_check_id, src_schema, src_col, dq_check_nm, dq_group_id, dq_app_id, rowkeynm,

@@ -14,8 +14,10 @@ The number of source scans does not grow with the number of rules.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass, field
+import functools
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,8 +55,9 @@ class Config:
             self._snapshot = ConfigSnapshot.take(self.apps, self.groups, self.catalog)
         return self._snapshot
 
-    def application_id(self, app_name: str) -> int:
-        return self.snapshot().application_id(app_name)
+    def application_id(self, app: str | int) -> int:
+        """The id of an application given by name; an id stands for itself."""
+        return app if isinstance(app, int) else self.snapshot().application_id(app)
 
     def groups_of(self, spark: SparkSession, **filters) -> list[Group]:
         return runnable_groups(
@@ -188,47 +191,61 @@ def table_check_run(
     spark: SparkSession,
     cfg: Config,
     wh: Warehouse,
-    app_name: str,
+    app: str | int,
     table: str,
     run: RunInfo,
     apply_error_limits: bool = False,
-    only_rules: set[int] | None = None,
+    due: Mapping[int, set[int]] | None = None,
 ) -> CheckResult:
     """Check one table for one application in batch ``run.batch_id``.
 
     Fails clearly on an unknown application, a missing group or an empty
     table.  Invalid rules are skipped and reported.  The staging detail
     partition (batch, table) is replaced, never appended to, and the uncapped
-    live summary is staged beside it.  With ``only_rules``, rows of the other
-    rules stay.
+    live summary is staged beside it.  ``due`` names batches and the rules that
+    each still lacks: the table is then checked once for all these batches, and
+    rows of their other rules stay.
     """
-    app_id = cfg.application_id(app_name)
-    groups = _groups_for(spark, cfg, app_id, table)
-    invalid: dict[int, str] = {}
+    groups = _groups_for(spark, cfg, cfg.application_id(app), table)
+    batches = {run.batch_id: None} if due is None else due
+    run = run.now()
     started: list[Rule] = []
     try:
-        return _check_groups(spark, cfg, wh, groups, table, run, apply_error_limits, only_rules, invalid, started)
+        return _check_groups(spark, cfg, wh, groups, table, run, apply_error_limits, batches, started)
     except Exception:
         # Rules that started and did not complete are marked FAILED, so the
         # audit log never shows a run as still going after it stopped.
         if started:
-            wh.append("dq_log_detl_stg", rule_log_rows(spark, started, {}, run, history.FAILED, table))
+            _log_rules(spark, wh, started, {}, run, history.FAILED, table, batches)
         raise
 
 
 def group_check_run(spark: SparkSession, cfg: Config, wh: Warehouse, group_id: int, run: RunInfo) -> CheckResult:
     """Check one group's table, whatever the name of its application."""
     group = group_by_id(cfg.groups_of(spark, group_ids=(group_id,)), group_id)
-    return _check_groups(spark, cfg, wh, [group], group.table, run, False, None, dict(group.invalid), [])
+    return _check_groups(spark, cfg, wh, [group], group.table, run, False, {run.batch_id: None}, [])
+
 
+def _log_rules(spark, wh, rules, totals, run, status, table, batches: Mapping[int, set[int] | None]) -> None:
+    """Append a log row for each batch and each of its rules (all rules where it names none)."""
+    frames = [
+        rule_log_rows(
+            spark, [r for r in rules if ids is None or r.check_id in ids], totals, replace(run, batch_id=batch), status, table
+        )
+        for batch, ids in batches.items()
+    ]
+    wh.append("dq_log_detl_stg", functools.reduce(DataFrame.unionByName, frames))
 
-def _check_groups(spark, cfg, wh, groups, table, run, apply_error_limits, only_rules, invalid, started) -> CheckResult:
+
+def _check_groups(spark, cfg, wh, groups, table, run, apply_error_limits, batches, started) -> CheckResult:
+    invalid: dict[int, str] = {}
     details = []
     summaries = []
+    only_rules = None if None in batches.values() else set().union(*batches.values())
     for g in groups:
         invalid.update(g.invalid)
         if only_rules is not None:
-            g = Group(g.group_id, g.app_id, g.schema, g.table, g.filter, tuple(r for r in g.rules if r.check_id in only_rules), g.invalid)
+            g = replace(g, rules=tuple(r for r in g.rules if r.check_id in only_rules))
         source = cfg.tables(g.schema, g.table)
         if source.limit(1).count() == 0:
             raise ConfigError(f"source table {g.schema}.{g.table} is empty")
@@ -237,7 +254,7 @@ def _check_groups(spark, cfg, wh, groups, table, run, apply_error_limits, only_r
         gc = check_group(spark, cfg, g, run)
         rows = gc.summary.collect()
         totals = {r["dq_check_id"]: r["tot_rec"] for r in rows}
-        wh.append("dq_log_detl_stg", rule_log_rows(spark, g.rules, totals, run, history.STARTED, table))
+        _log_rules(spark, wh, g.rules, totals, run, history.STARTED, table, batches)
         started.extend(g.rules)
         summaries.extend(rows)
         labels = rule_labels(spark, g.rules).join(
@@ -253,19 +270,25 @@ def _check_groups(spark, cfg, wh, groups, table, run, apply_error_limits, only_r
         staged = s if staged is None else staged.unionByName(s)
     if staged is None:
         staged = spark.createDataFrame([], wh.schema("dq_result_detl_stg"))
-    part = {"dq_batch_id": run.batch_id, "src_tbl": table}
+    if len(batches) > 1:
+        staged = staged.checkpoint()  # evaluated once, then written into each batch
     app_id = groups[0].app_id if groups else None
-    wh.replace_partition("dq_result_detl_stg", _with_kept_rows(wh, "dq_result_detl_stg", staged, part, app_id, only_rules), part)
     summary_df = (
         spark.createDataFrame(summaries, wh.schema("dq_result_summary")) if summaries else spark.createDataFrame([], wh.schema("dq_result_summary"))
     ).withColumn("src_tbl", F.lit(table))
-    wh.replace_partition("dq_result_summary_stg", _with_kept_rows(wh, "dq_result_summary_stg", summary_df, part, app_id, only_rules), part)
+    for batch, ids in batches.items():
+        part = {"dq_batch_id": batch, "src_tbl": table}
+        for name, rows in (("dq_result_detl_stg", staged), ("dq_result_summary_stg", summary_df)):
+            rows = rows.withColumn("dq_batch_id", F.lit(batch))
+            if ids is not None:
+                rows = rows.where(F.col("dq_check_id").isin(list(ids)))
+            wh.replace_partition(name, _with_kept_rows(wh, name, rows, part, app_id, ids), part)
     totals = {r["dq_check_id"]: r["tot_rec"] for r in summaries}
     for g, _ in details:
-        wh.append("dq_log_detl_stg", rule_log_rows(spark, g.rules, totals, run.now(), history.COMPLETED, table))
+        _log_rules(spark, wh, g.rules, totals, run.now(), history.COMPLETED, table, batches)
     started.clear()
     detail_back = wh.read("dq_result_detl_stg").where(
-        (F.col("dq_batch_id") == F.lit(run.batch_id)) & (F.col("src_tbl") == F.lit(table))
+        F.col("dq_batch_id").isin(list(batches)) & (F.col("src_tbl") == F.lit(table))
     )
     return CheckResult(detail=detail_back, summary=summaries, invalid=invalid)
 
@@ -292,9 +315,9 @@ def _with_kept_rows(
     return wh.conform(table, rows).unionByName(wh.conform(table, others.checkpoint(eager=True)))
 
 
-def batch_open(spark: SparkSession, cfg: Config, wh: Warehouse, app_name: str, run: RunInfo) -> DataFrame:
+def batch_open(spark: SparkSession, cfg: Config, wh: Warehouse, app: str | int, run: RunInfo) -> DataFrame:
     """Append the STARTED marker of a new batch; refuses a batch id the application used."""
-    app_id = cfg.application_id(app_name)
+    app_id = cfg.application_id(app)
     used = (
         history.markers(wh.read("dq_log_detl_stg"))
         .where((F.col("app") == F.lit(app_id)) & (F.col("dq_batch_id") == F.lit(run.batch_id)))
@@ -302,7 +325,7 @@ def batch_open(spark: SparkSession, cfg: Config, wh: Warehouse, app_name: str, r
         .count()
     )
     if used:
-        raise ConfigError(f"application {app_name!r} already used batch id {run.batch_id}")
+        raise ConfigError(f"application {app!r} already used batch id {run.batch_id}")
     marker = marker_row(spark, app_id, run, history.STARTED)
     wh.append("dq_log_detl_stg", marker)
     return marker
@@ -322,13 +345,13 @@ def republish_log(wh: Warehouse, batch_id: int) -> None:
 
 
 def batch_close(
-    spark: SparkSession, cfg: Config, wh: Warehouse, app_name: str, run: RunInfo, batch_id: int | None = None
+    spark: SparkSession, cfg: Config, wh: Warehouse, app: str | int, run: RunInfo, batch_id: int | None = None
 ) -> DataFrame:
     """Append one COMPLETED marker unless the batch is closed; republish its log.
 
     Returns the rows appended: none when the batch was already closed.
     """
-    app_id = cfg.application_id(app_name)
+    app_id = cfg.application_id(app)
     batch = latest_batch_id(wh, app_id) if batch_id is None else int(batch_id)
     marks = history.markers(wh.read("dq_log_detl_stg")).where(
         (F.col("app") == F.lit(app_id)) & (F.col("dq_batch_id") == F.lit(batch))
@@ -339,7 +362,7 @@ def batch_close(
     else:
         opened = marks.where(F.col("dq_run_status") == history.STARTED).orderBy("dq_run_time").limit(1).drop("app")
         if opened.count() == 0:
-            raise ConfigError(f"batch {batch} of application {app_name!r} was never opened")
+            raise ConfigError(f"batch {batch} of application {app!r} was never opened")
         # The closing marker is the opening one with a new status and time: one row.
         closing = wh.conform(
             "dq_log_detl_stg",
@@ -351,6 +374,18 @@ def batch_close(
     return appended
 
 
+def _replace_detail(wh: Warehouse, published: DataFrame, rows: DataFrame) -> None:
+    """Put ``rows`` in the place of the ``published`` rows of the same batches.
+
+    Tables of a batch that fail no more since it was published are cleared.
+    """
+    part = ["dq_batch_id", "src_tbl"]
+    stale = published.select(*part).distinct().join(rows.select(*part).distinct(), part, "left_anti").collect()  # a row per table
+    wh.replace_partitions("dq_result_detl", rows)
+    for row in stale:
+        wh.replace_partition("dq_result_detl", rows.limit(0), row.asDict())
+
+
 def batch_publish(
     spark: SparkSession, wh: Warehouse, app_id: int, load_time: str, batch_id: int | None = None
 ) -> DataFrame:
@@ -363,11 +398,8 @@ def batch_publish(
     batch = latest_batch_id(wh, app_id) if batch_id is None else int(batch_id)
     republish_log(wh, batch)
     staged_detail = wh.read("dq_result_detl_stg").where(F.col("dq_batch_id") == F.lit(batch))
-    published = wh.read("dq_result_detl").where(F.col("dq_batch_id") == F.lit(batch)).select("src_tbl")
-    stale = published.distinct().join(staged_detail.select("src_tbl").distinct(), "src_tbl", "left_anti").collect()  # a row per table
-    wh.replace_partitions("dq_result_detl", history.counting_detail(staged_detail).drop("app"))
-    for row in stale:  # tables that fail no more since the batch was published before
-        wh.replace_partition("dq_result_detl", staged_detail.limit(0), {"dq_batch_id": batch, "src_tbl": row["src_tbl"]})
+    published = wh.read("dq_result_detl").where(F.col("dq_batch_id") == F.lit(batch))
+    _replace_detail(wh, published, history.counting_detail(staged_detail))
     log = wh.read("dq_log_detl_stg")
     live = (
         wh.read("dq_result_summary_stg")
@@ -383,33 +415,87 @@ def batch_publish(
     )
 
 
-def app_batch_run(spark: SparkSession, cfg: Config, wh: Warehouse, app_name: str, run: RunInfo) -> DataFrame:
-    """Open, check every active group's table, publish and close one batch."""
-    app_id = cfg.application_id(app_name)
-    batch_open(spark, cfg, wh, app_name, run)
+def publish_history(wh: Warehouse, load_time: str) -> DataFrame:
+    """Publish every closed batch of every application; returns their summary.
+
+    The final tables get the batches' log, their detail and last their summary.
+    All of it follows from the staged tables, so publishing again, also after a
+    stop, gives the same tables.  Batches without a closing marker stay out.
+    Counts of the check run itself are preferred to those of stored detail.
+    """
+    log = wh.read("dq_log_detl_stg").withColumn("app", history.app_id())
+    closed = history.batch_states(log).where(F.col("completed") & F.col("app").isNotNull()).select("app", "dq_batch_id")
+    ids = closed.select("dq_batch_id").distinct()
+    log = log.join(closed, ["app", "dq_batch_id"], "left_semi")
+    detail = history.counting_detail(wh.read("dq_result_detl_stg")).join(closed, ["app", "dq_batch_id"], "left_semi")
+    wh.replace_partitions("dq_log_detl", history.rebuild_final_log(log))
+    _replace_detail(wh, wh.read("dq_result_detl").join(ids, "dq_batch_id", "left_semi"), detail)
+    rule = ["dq_app_id", "dq_batch_id", "dq_check_id"]
+    live = wh.read("dq_result_summary_stg").join(
+        closed.withColumnRenamed("app", "dq_app_id"), ["dq_app_id", "dq_batch_id"], "left_semi"
+    )
+    stored = history.history_summary(log, detail).join(live, rule, "left_anti")
+    summary = live.unionByName(stored, allowMissingColumns=True).withColumn("load_time", F.lit(load_time))
+    wh.replace_partitions("dq_result_summary", summary)
+    return wh.read("dq_result_summary").join(
+        closed.withColumnRenamed("app", "dq_app_id"), ["dq_app_id", "dq_batch_id"], "left_semi"
+    )
+
+
+def app_batch_run(spark: SparkSession, cfg: Config, wh: Warehouse, app: str | int, run: RunInfo) -> DataFrame:
+    """Open, check every active group's table, publish and close one batch.
+
+    Rules that can't run are skipped and listed in ``dq_skipped_rules``.
+    """
+    app_id = cfg.application_id(app)
+    batch_open(spark, cfg, wh, app_id, run)
+    skipped = {}
     groups = cfg.groups_of(spark, app_id=app_id)
     for table in sorted({g.table for g in groups}):
-        table_check_run(spark, cfg, wh, app_name, table, run)
+        skipped |= table_check_run(spark, cfg, wh, app_id, table, run).invalid
+    rows = [(run.batch_id, app_id, check_id, reason) for check_id, reason in sorted(skipped.items())]
+    wh.append("dq_skipped_rules", spark.createDataFrame(rows, wh.schema("dq_skipped_rules")))
     summary = batch_publish(spark, wh, app_id, run.load_time, run.batch_id)
-    batch_close(spark, cfg, wh, app_name, run, run.batch_id)
+    batch_close(spark, cfg, wh, app_id, run, run.batch_id)
     return summary
 
 
-def due_rules(spark: SparkSession, cfg: Config, wh: Warehouse, app_name: str) -> DataFrame:
-    """Per unclosed batch of the application, the valid active rules not yet completed."""
-    app_id = cfg.application_id(app_name)
-    log = wh.read("dq_log_detl_stg")
-    return due_rules_from_log(spark, cfg, log, app_id)
+def nightly_run(spark: SparkSession, cfg: Config, schema: str, wh: Warehouse, clock: Callable[[], datetime]) -> DataFrame:
+    """Run a batch of every application that has a rule to run.
+
+    Results are written to ``wh`` and registered as tables of the catalog
+    schema ``schema``, where earlier runs' batches stay.  Returns, read from
+    those tables, this run's rules with their verdict and their start and end.
+    """
+    last = wh.read("dq_log_detl_stg").agg(F.max("dq_batch_id")).first()[0] or 0
+    batches = []
+    for app_id in sorted({g.app_id for g in cfg.groups_of(spark) if g.rules}):
+        started = clock()
+        last = max(int(started.timestamp()), last + 1)
+        app_batch_run(spark, cfg, wh, app_id, RunInfo.at(started, last, clock))
+        batches.append(last)
+    wh.register(schema)
+    in_run = F.col("dq_batch_id").isin(batches)
+    status, time = F.col("dq_run_status"), F.col("dq_run_time")
+    times = (
+        history.rule_rows(spark.table(f"{schema}.dq_log_detl").where(in_run))
+        .groupBy("dq_batch_id", "dq_check_id")
+        .agg(
+            F.min(F.when(status == history.STARTED, time)).alias("started_at"),
+            F.max(F.when(status == history.COMPLETED, time)).alias("ended_at"),
+        )
+    )
+    return (
+        spark.table(f"{schema}.dq_result_summary")
+        .where(in_run)
+        .join(times, ["dq_batch_id", "dq_check_id"])
+        .select("dq_check_id", "dq_app_id", "tot_rec", "failed_rows", "failed_pct", "verdict", "started_at", "ended_at")
+    )
 
 
 def due_rules_from_log(spark: SparkSession, cfg: Config, log: DataFrame, app_id: int) -> DataFrame:
     groups = cfg.groups_of(spark, app_id=app_id)
     rule_ids = sorted({r.check_id for g in groups for r in g.rules})
-    open_batches = (
-        history.batch_states(log)
-        .where((F.col("app") == F.lit(app_id)) & F.col("started") & ~F.col("completed"))
-        .select("dq_batch_id")
-    )
     done = (
         history.rule_rows(log)
         .where((F.col("app") == F.lit(app_id)) & (F.col("dq_run_status") == history.COMPLETED))
@@ -419,25 +505,30 @@ def due_rules_from_log(spark: SparkSession, cfg: Config, log: DataFrame, app_id:
     # One row per open batch and rule of the application: the rule ids are a
     # literal array, expanded in place.
     ids = F.array(*[F.lit(i).cast("int") for i in rule_ids]) if rule_ids else F.array().cast("array<int>")
-    pairs = open_batches.select("dq_batch_id", F.explode(ids).alias("dq_check_id"))
+    pairs = history.open_batches(log, app_id).select("dq_batch_id", F.explode(ids).alias("dq_check_id"))
     return pairs.join(done, ["dq_batch_id", "dq_check_id"], "left_anti").select("dq_batch_id", "dq_check_id")
 
 
-def resume_batch(
-    spark: SparkSession, cfg: Config, wh: Warehouse, app_name: str, run: RunInfo, batch_id: int
-) -> DataFrame:
-    """Rerun only the due rules of an unclosed batch into that batch, then close it.
+def resume_batches(spark: SparkSession, cfg: Config, wh: Warehouse, app: str | int, run: RunInfo) -> DataFrame:
+    """Finish every unclosed batch of an application; returns the rules that were due.
 
-    Staged detail and live summary rows of rules that already completed stay;
-    the due rules' rows are replaced, both in one write.
+    Each table is checked once, for all rules due in some batch.  Every batch
+    gets the rows of its own due rules, which replace what a stopped run left;
+    rows of rules that had completed stay.  Then the batches are closed.
     """
-    app_id = cfg.application_id(app_name)
-    due = {
-        r["dq_check_id"]
-        for r in due_rules(spark, cfg, wh, app_name).where(F.col("dq_batch_id") == F.lit(batch_id)).collect()
-    }
-    batch_run = RunInfo(batch_id, run.run_dt, run.run_time, run.load_time)
-    groups = cfg.groups_of(spark, app_id=app_id)
-    for table in sorted({g.table for g in groups if any(r.check_id in due for r in g.rules)}):
-        table_check_run(spark, cfg, wh, app_name, table, batch_run, only_rules=due)
-    return batch_close(spark, cfg, wh, app_name, run, batch_id)
+    app_id = cfg.application_id(app)
+    log = wh.read("dq_log_detl_stg")
+    # A row per unclosed batch and rule.
+    rows = [tuple(r) for r in due_rules_from_log(spark, cfg, log, app_id).collect()]
+    unclosed = [r[0] for r in history.open_batches(log, app_id).collect()]
+    for table in sorted({g.table for g in cfg.groups_of(spark, app_id=app_id)}):
+        ids = {r.check_id for g in cfg.groups_of(spark, app_id=app_id, table=table) for r in g.rules}
+        due: dict[int, set[int]] = {}
+        for batch, check_id in rows:
+            if check_id in ids:
+                due.setdefault(batch, set()).add(check_id)
+        if due:
+            table_check_run(spark, cfg, wh, app_id, table, run, due=due)
+    for batch in unclosed:
+        batch_close(spark, cfg, wh, app_id, run, batch)
+    return spark.createDataFrame(rows, "dq_batch_id bigint, dq_check_id int")

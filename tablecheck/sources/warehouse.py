@@ -11,6 +11,7 @@ table                  partitioned by                     written by
 ``dq_log_detl``        ``src_tbl``, ``dq_batch_id``        publish, close
 ``dq_result_detl``     ``dq_batch_id``, ``src_tbl``        publish
 ``dq_result_summary``  ``dq_batch_id``, ``dq_app_id``      publish (last)
+``dq_skipped_rules``   ``dq_batch_id``                    batch run (append)
 =====================  =================================  ==========================
 
 A rerun replaces its partition instead of appending to it, and an empty
@@ -111,6 +112,8 @@ SUMMARY_SCHEMA = _schema(
     ]
 )
 
+SKIPPED_SCHEMA = _schema([("dq_batch_id", L), ("dq_app_id", I), ("dq_check_id", I), ("reason", S)])
+
 TABLES = {
     # The staged log is append-only, so it needs no batch folders; a few rows
     # per batch would otherwise make one tiny folder each.
@@ -120,10 +123,14 @@ TABLES = {
     "dq_result_detl": (STAGED_DETAIL_SCHEMA, ("dq_batch_id", "src_tbl")),
     "dq_result_summary_stg": (SUMMARY_SCHEMA, ("dq_batch_id", "src_tbl")),
     "dq_result_summary": (SUMMARY_SCHEMA, ("dq_batch_id", "dq_app_id")),
+    "dq_skipped_rules": (SKIPPED_SCHEMA, ("dq_batch_id",)),
 }
 
 # Tables with a few rows per batch: written one file per partition.
-SMALL_TABLES = {"dq_log_detl_stg", "dq_log_detl", "dq_result_summary_stg", "dq_result_summary"}
+SMALL_TABLES = {"dq_log_detl_stg", "dq_log_detl", "dq_result_summary_stg", "dq_result_summary", "dq_skipped_rules"}
+
+# Tables that other tools read by name.
+PUBLISHED_TABLES = ("dq_log_detl", "dq_result_detl", "dq_result_summary", "dq_skipped_rules")
 
 # Characters Hive-style partition folders escape as %XX.
 _ESCAPED = set('"#%\'*/:=?\\\x7f{[]^')
@@ -169,6 +176,28 @@ class Warehouse:
         """A new, empty warehouse in the session's shared folder."""
         return cls(spark, f"{shared_folder(spark)}/tablecheck/{name}-{uuid.uuid4().hex}")
 
+    @classmethod
+    def of_schema(cls, spark: SparkSession, schema: str, folder: str | None = None) -> "Warehouse":
+        """The warehouse in the folder of a catalog schema.
+
+        A missing schema is created, in ``folder`` or the catalog's usual place.
+        """
+        location = "" if folder is None else f" LOCATION '{folder}'"
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}{location}")
+        return cls(spark, spark.catalog.getDatabase(schema).locationUri)
+
+    def register(self, schema: str) -> None:
+        """Make the published tables, with all their partitions, readable by name in ``schema``."""
+        for table in PUBLISHED_TABLES:
+            columns, parts = TABLES[table]
+            name = f"{schema}.{table}"
+            fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in columns.fields)
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {name} ({fields}) USING parquet "
+                f"PARTITIONED BY ({', '.join(parts)}) LOCATION '{self.path(table)}'"
+            )
+            self.spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
+
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 

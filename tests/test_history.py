@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from datetime import timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,6 +19,8 @@ from tablecheck.plans.jobs import (
     batch_open,
     batch_publish,
     check_group,
+    nightly_run,
+    publish_history,
     table_check_run,
 )
 from tablecheck.sources.tables import FunctionResolver
@@ -131,22 +136,28 @@ def test_stopped_run_marks_rules_failed(spark, small):
 
 
 def test_resume_reruns_only_due_rules(spark, small):
-    from tablecheck.plans.jobs import due_rules, resume_batch
+    from tablecheck.plans.jobs import due_rules_from_log, resume_batches
 
     cfg = common.config(spark, small)
     wh = Warehouse.fresh(spark, "test")
     batch_open(spark, cfg, wh, "app_retail_dq", RUN)
     # The run stops after the first three rules have completed.
-    table_check_run(spark, cfg, wh, "app_retail_dq", "cust_prod_detl", RUN, only_rules={1, 2, 3})
-    due = {r["dq_check_id"] for r in due_rules(spark, cfg, wh, "app_retail_dq").collect()}
+    table_check_run(spark, cfg, wh, "app_retail_dq", "cust_prod_detl", RUN, due={RUN.batch_id: {1, 2, 3}})
+    due = {r["dq_check_id"] for r in due_rules_from_log(spark, cfg, wh.read("dq_log_detl_stg"), 1).collect()}
     _, g = common.group(spark, small, 1)
     assert due == {r.check_id for r in g.rules} - {1, 2, 3}
-    resume_batch(spark, cfg, wh, "app_retail_dq", RUN, RUN.batch_id)
-    assert due_rules(spark, cfg, wh, "app_retail_dq").count() == 0
+    other = replace(RUN, batch_id=RUN.batch_id + 1)  # stopped before any rule ran
+    batch_open(spark, cfg, wh, "app_retail_dq", other)
+    resumed = resume_batches(spark, cfg, wh, "app_retail_dq", RUN)
+    expected = {(RUN.batch_id, c) for c in due} | {(other.batch_id, r.check_id) for r in g.rules}
+    assert {tuple(r) for r in resumed.collect()} == expected
+    assert history.open_batches(wh.read("dq_log_detl_stg"), 1).count() == 0
     full = Warehouse.fresh(spark, "test")
     table_check_run(spark, cfg, full, "app_retail_dq", "cust_prod_detl", RUN)
-    assert rows_of(wh.read("dq_result_detl_stg")) == rows_of(full.read("dq_result_detl_stg"))
-    assert rows_of(wh.read("dq_result_summary_stg")) == rows_of(full.read("dq_result_summary_stg"))
+    for table in ("dq_result_detl_stg", "dq_result_summary_stg"):
+        whole = rows_of(full.read(table).drop("dq_batch_id"))
+        for batch in (RUN.batch_id, other.batch_id):
+            assert rows_of(wh.read(table).where(F.col("dq_batch_id") == batch).drop("dq_batch_id")) == whole
     started = wh.read("dq_log_detl_stg").where("dq_run_status = 'STARTED' AND dq_check_id IS NOT NULL")
     assert {r[0] for r in started.select("dq_check_id").distinct().collect()} == {r.check_id for r in g.rules}
 
@@ -168,3 +179,47 @@ def test_shared_batch_id_keeps_other_applications_rows(spark, small):
     staged = wh.read("dq_result_detl_stg")
     assert staged.where("dq_app_id = '3'").count() == 1
     assert staged.where("dq_app_id = '1'").count() > 0
+
+
+def test_nightly_run_fills_named_tables(spark, small, tmp_path):
+    """Tables hold every run's batches; rules take as long as the (moving) clock says."""
+    cfg = common.config(spark, small)
+    wh = Warehouse.of_schema(spark, "nightly_test", str(tmp_path / "results"))
+    ticks = iter(range(10_000))
+    clock = lambda: common.RUN_CLOCK + timedelta(minutes=next(ticks))
+    first = rows_of(nightly_run(spark, cfg, "nightly_test", wh, clock))
+    assert {r[1] for r in first} == {1, 2, 3}
+    assert all(started < ended for *_, started, ended in first)
+    skipped = spark.table("nightly_test.dq_skipped_rules").select("dq_check_id", "reason")
+    assert rows_of(skipped) == [(18, "bad_length"), (19, "unknown_column")]
+    before = rows_of(spark.table("nightly_test.dq_result_summary"))
+    second = rows_of(nightly_run(spark, cfg, "nightly_test", wh, clock))
+    assert [r[:6] for r in second] == [r[:6] for r in first]
+    after = rows_of(spark.table("nightly_test.dq_result_summary"))
+    assert len(after) == 2 * len(before) and set(before) < set(after)
+    detail = spark.table("nightly_test.dq_result_detl").groupBy("dq_batch_id", "dq_check_id").count()
+    failed = spark.table("nightly_test.dq_result_summary").where("failed_rows > 0")
+    assert rows_of(detail) == rows_of(failed.select("dq_batch_id", "dq_check_id", "failed_rows"))
+
+
+def test_publish_history_leaves_open_batches_out(spark):
+    wh = Warehouse.fresh(spark, "test")
+    names = "dq_batch_id bigint, dq_app_id string, src_tbl string, dq_check_id int, dq_run_status string, dq_run_time string, tot_rec bigint"
+    log = [
+        (1, "1", history.MARKER_TABLE, None, "STARTED", "202601010000", None),
+        (1, "1", history.MARKER_TABLE, None, "COMPLETED", "202601010200", None),
+        (1, "1", "t", 7, "COMPLETED", "202601010100", 10),
+        (1, "1", "t", 8, "COMPLETED", "202601010100", 10),
+        (1, "2", history.MARKER_TABLE, None, "STARTED", "202601010000", None),  # shares the id, still open
+        (1, "2", "t", 9, "COMPLETED", "202601010100", 10),
+    ]
+    detail = [(1, "1", "t", 7, "202601010100", "1"), (1, "2", "t", 9, "202601010100", "1")]
+    wh.seed(
+        spark.createDataFrame(log, names),
+        spark.createDataFrame(detail, "dq_batch_id bigint, dq_app_id string, src_tbl string, dq_check_id int, dq_run_time string, nullchk string"),
+    )
+    for _ in range(2):
+        published = publish_history(wh, RUN.load_time).select("dq_app_id", "dq_batch_id", "dq_check_id", "failed_rows", "verdict")
+        assert rows_of(published) == [(1, 1, 7, 1, "FAIL"), (1, 1, 8, 0, "PASS")]
+        assert [r["dq_check_id"] for r in wh.read("dq_result_detl").collect()] == [7]
+        assert wh.read("dq_log_detl").count() == 4

@@ -42,6 +42,7 @@ CASES = [
     (history.batch_failure_diff, history.BATCH_FAILURE_DIFF_SQL, HISTORY),
     (history.failure_rate_anomaly, history.FAILURE_RATE_ANOMALY_SQL, HISTORY),
     (history.batch_publish, history.PUBLISH_SUMMARY_SQL, HISTORY),
+    (history.history_publish, history.HISTORY_SUMMARY_SQL, HISTORY),
     (history.log_final_rebuild, history.LOG_FINAL_REBUILD_SQL, HISTORY),
     (profiles.column_profile, profiles.COLUMN_PROFILE_SQL, RETAIL),
     (history.verdict_flips, history.VERDICT_FLIPS_SQL, HISTORY),
