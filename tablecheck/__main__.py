@@ -5,6 +5,8 @@
     python -m tablecheck publish  --tables DIR --warehouse DIR --app NAME
     python -m tablecheck close    --tables DIR --warehouse DIR --app NAME
     python -m tablecheck run      --tables DIR --warehouse DIR --app NAME
+    python -m tablecheck resume   --tables DIR --warehouse DIR --app NAME
+    python -m tablecheck nightly  --tables DIR --schema NAME
     python -m tablecheck validate --tables DIR
     python -m tablecheck load     --files DIR --tables DIR --warehouse DIR
 
@@ -20,7 +22,9 @@ from the Spark catalog as ``schema.table`` instead.  ``--batch-id`` and
 batch id is the clock's epoch seconds and ``publish``/``close`` use the
 application's latest batch.  ``load`` parses incoming ``~``-delimited config
 files, writes the application and group tables, merges the rules into the
-catalog and quarantines rejected lines, all under ``--warehouse``.
+catalog and quarantines rejected lines, all under ``--warehouse``.  ``resume``
+finishes the application's unclosed batches.  ``nightly`` runs every
+application and keeps the results in tables of the catalog schema ``--schema``.
 """
 
 from __future__ import annotations
@@ -42,12 +46,13 @@ from .sources.warehouse import Warehouse
 
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="tablecheck", description="Rule-driven table validation on Spark.")
-    p.add_argument("command", choices=["open", "check", "publish", "close", "run", "validate", "load"])
+    p.add_argument("command", choices=["open", "check", "publish", "close", "run", "resume", "nightly", "validate", "load"])
     p.add_argument("--files", help="folder or glob of incoming config files")
     p.add_argument("--tables", help="folder of <table>.parquet files")
     p.add_argument("--catalog", action="store_true", help="read tables from the Spark catalog as schema.table")
     p.add_argument("--config-schema", default=None, help="catalog schema of the configuration tables")
     p.add_argument("--warehouse", help="shared folder of the history tables")
+    p.add_argument("--schema", help="catalog schema of a nightly run's result tables")
     p.add_argument("--app", help="application name")
     p.add_argument("--table", help="source table to check")
     p.add_argument("--batch-id", type=int, default=None)
@@ -90,6 +95,12 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "validate":
         print_rows(validate_rules(spark, cfg.catalog, cfg.groups, resolver).orderBy("dq_check_id"))
         return
+    if args.command == "nightly":
+        if not args.schema:
+            raise SystemExit("--schema is required")
+        wh = Warehouse.of_schema(spark, args.schema)
+        print_rows(jobs.nightly_run(spark, cfg, args.schema, wh, lambda: datetime.now(timezone.utc)))
+        return
     if not args.warehouse or not args.app:
         raise SystemExit("--warehouse and --app are required")
     when = datetime.strptime(args.at, "%Y-%m-%dT%H:%M").replace(tzinfo=timezone.utc) if args.at else datetime.now(timezone.utc)
@@ -105,6 +116,8 @@ def main(argv: list[str] | None = None) -> None:
             print(f"rule {check_id} skipped: {reason}")
     elif args.command == "publish":
         print_rows(jobs.batch_publish(spark, wh, cfg.application_id(args.app), run.load_time, args.batch_id))
+    elif args.command == "resume":
+        print_rows(jobs.resume_batches(spark, cfg, wh, args.app, run))
     elif args.command == "close":
         jobs.batch_close(spark, cfg, wh, args.app, run, args.batch_id)
     else:
