@@ -4,7 +4,9 @@ Documents are dealt into shards of bounded size.  Each shard builds an inverted
 index whose postings are cut into blocks of neighbouring documents, with each
 term's largest contribution per block.  For a query the sums of these maxima
 bound every block: the most promising blocks are scored first, and of the others
-only those whose bound reaches the k-th best score so far.  Scores use the
+only those whose bound reaches the k-th best score so far.  Words found in many
+documents would let no block be skipped; their part of the score is computed for
+all documents of the shard at once, and only the other words need bounds.  Scores use the
 collection's own statistics, so the best of all shards' results are exactly the
 best of the whole collection.
 """
@@ -26,6 +28,9 @@ BLOCK_DOCUMENTS = 32
 SHARD_DOCUMENTS = 8192
 GROUP_QUERIES = 4096
 
+# A word is common when at least one document in this many holds it.
+COMMON = 16
+
 
 def terms(text: Column) -> Column:
     """Hashes of the lower-cased words of a text, in order; none for null."""
@@ -63,18 +68,30 @@ class Shard:
         self.term_run_end = np.r_[self.term_run[1:], len(self.run)][: len(self.terms)]
         self.documents = len(documents)
         self.blocks = -(-len(documents) // BLOCK_DOCUMENTS)
+        self.common_impacts: dict[int, np.ndarray] = {}
+
+    def impacts(self, at: int) -> np.ndarray:
+        """One term's contribution to every document, kept for the next query."""
+        if at not in self.common_impacts:
+            held = slice(self.run[self.term_run[at]], self.run_end[self.term_run_end[at] - 1])
+            self.common_impacts[at] = np.bincount(self.doc[held], self.impact[held], self.documents)
+        return self.common_impacts[at]
 
-    def best(self, query: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    def best(self, query: np.ndarray, weights: np.ndarray, common: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Documents that can be among the ``k`` best, ties included, and their scores."""
         at = np.searchsorted(self.terms, query)
         known = at < len(self.terms)
         known[known] = self.terms[at[known]] == query[known]
-        at, weights = at[known], weights[known]
+        at, weights, common = at[known], weights[known], common[known]
+        scores, part = np.zeros(self.documents), np.empty(self.documents)
+        for i, weight in zip(at[common], weights[common]):
+            scores += np.multiply(self.impacts(i), weight, out=part)
+        at, weights = at[~common], weights[~common]
         runs = _ranges(self.term_run[at], self.term_run_end[at])
         weight = np.repeat(weights, self.term_run_end[at] - self.term_run[at])
         blocks = self.run_block[runs]
-        bound = np.bincount(blocks, weight * self.run_most[runs], self.blocks)
-        scores = np.zeros(self.documents)
+        bound = np.maximum.reduceat(scores, np.arange(0, self.documents, BLOCK_DOCUMENTS))
+        bound = bound + np.bincount(blocks, weight * self.run_most[runs], self.blocks)
 
         def score(chosen: np.ndarray) -> None:
             own = chosen[blocks]
@@ -111,11 +128,12 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "doc_
     )
     known = indexed.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term").agg(F.count("*").alias("n"))
     rarity = F.log(1 + (total - F.col("n") + 0.5) / (F.col("n") + 0.5))
+    common = F.col("n") * COMMON >= total  # alike in all shards, so that equal texts get equal scores
     weighed = settle(
         asked.join(known, "term")
         .groupBy("query_id")
-        .agg(F.sort_array(F.collect_list(F.struct("term", (F.col("times") * rarity).alias("weight")))).alias("words"))
-        .select("query_id", F.col("words.term").alias("terms"), F.col("words.weight").alias("weights"))
+        .agg(F.sort_array(F.collect_list(F.struct("term", (F.col("times") * rarity).alias("weight"), common.alias("common")))).alias("words"))
+        .select("query_id", F.col("words.term").alias("terms"), F.col("words.weight").alias("weights"), F.col("words.common").alias("common"))
     )
     groups = max(1, math.ceil(weighed.count() / GROUP_QUERIES))
 
@@ -126,8 +144,8 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "doc_
 
     def found(some: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         shard, results = Shard(list(some["terms"]), mean_length or 0.0), []
-        for query, words, weights in zip(asked["query_id"], asked["terms"], asked["weights"]):
-            rows, scores = shard.best(words, weights, k)
+        for query, words, weights, common in zip(asked["query_id"], asked["terms"], asked["weights"], asked["common"]):
+            rows, scores = shard.best(words, weights, common, k)
             results.append(pd.DataFrame({"query_id": query, "id": some["id"].to_numpy()[rows], "score": scores}))
         return pd.concat(results) if results else pd.DataFrame({"query_id": [], "id": [], "score": []})
 
