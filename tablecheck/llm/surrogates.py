@@ -9,7 +9,8 @@ text, whatever its layout, and nobody without the key can recompute it.
 
 Surrogates are checked against each other and against every entity found.  On a
 collision all but one of the entities draw again, until different entities have
-different surrogates and none is an entity of the texts.
+different surrogates and none is an entity of the texts.  Short values have few
+surrogates of their own length, so after some draws each further one is longer.
 """
 
 from __future__ import annotations
@@ -35,14 +36,18 @@ _SSN = r"\d{3}-\d{2}-\d{4}(?![\w-])"
 _CARD = r"\d(?:[ -]?\d){12,18}(?![\w])"
 _PHONE = r"(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{1,4}(?:[ .-]?\d{2,4}){1,4}|(?:1[ .-])?(?:\(\d{3}\)[ ]?|\d{3}[.-])\d{3}[ .-]\d{4})(?![\w])"
 _KEY_ID = r"(?:AKIA|ASIA)[0-9A-Z]{16}(?![\w])"
+_SECRET = r"(?=[^\s\"',;]*[\p{L}\p{N}])[^\s\"',;]{6,}"  # signs alone, such as asterisks, hide a secret already
 
 # All entities begin where a word does, which most positions of a text fail at once.
 ENTITY = (
     r"(?<![\p{L}\p{N}_.%+-])(?:"
-    + "|".join((_EMAIL, _IPV4, _SSN, _CARD, _PHONE, _KEY_ID, _LABEL + r"[^\s\"',;]{6,}", _ADDRESS + _NAME + rf"(?:[ ]{_NAME})?"))
+    + "|".join((_EMAIL, _IPV4, _SSN, _CARD, _PHONE, _KEY_ID, _LABEL + _SECRET, _ADDRESS + _NAME + rf"(?:[ ]{_NAME})?"))
     + ")"
 )
 
+# So many draws keep the length of a number or secret.
+DRAWS_IN_LENGTH = 3
+
 # Consonants and vowels of invented names, by script.
 _SOUNDS = {"Latin": ("bdfgklmnprstvz", "aeiou"), "Cyrillic": ("бвгдзклмнпрст", "аеиоу"), "Greek": ("βγδκλμνπρστ", "αειου")}
 _ENDINGS = {"Latin": ("o", "a", "en"), "Cyrillic": ("ий", "ия", "енко"), "Greek": ("ος", "α", "ίδης")}
@@ -123,7 +128,7 @@ def surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column:
             return F.array_join(
                 F.transform(
                     F.split(text, ""),
-                    lambda c, i: F.when(c.rlike("[0-9]"), _one_of("0123456789", digest, i))
+                    lambda c, i: F.when(c.rlike(r"\p{N}"), _one_of("0123456789", digest, i))
                     .when(c.rlike("[a-f]"), _one_of("abcdef", digest, i))
                     .when(c.rlike("[g-z]"), _one_of("ghijklmnopqrstuvwxyz", digest, i))
                     .when(c.rlike("[A-Z]"), _one_of("ABCDEFGHIJKLMNOPQRSTUVWXYZ", digest, i))
@@ -133,17 +138,21 @@ def surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column:
                 "",
             )
 
-        rest = lambda kept: F.concat(F.substring(value, 1, kept), same_class(F.substring(value, F.lit(kept + 1), F.length(value))))
+        added = F.repeat(F.lit("0"), F.greatest(attempt - (DRAWS_IN_LENGTH - 1), F.lit(0)))
+        longer = F.concat(value, added)
+        drawn_after_first = same_class(F.substring(longer, F.lit(2), F.length(longer)))
+        rest = F.concat(F.substring(value, 1, 1), drawn_after_first)
         octet = lambda i: _draw(digest, F.lit(i), 256).cast("string")
+        never_assigned = (_draw(digest, F.lit(0), 15) + 240).cast("string")
         domain = F.substring(F.sha2(F.concat_ws("\x1f", F.lit(key), F.lit("domain"), F.substring_index(value, "@", -1)), 256), 1, 10)
         more = F.when(attempt > 0, attempt.cast("string")).otherwise("")
         return (
             F.when(kind == "email", F.concat(same_class(F.substring_index(value, "@", 1)), more, F.lit("@"), domain, F.lit(".example.com")))
-            .when(kind == "ip", F.concat_ws(".", (_draw(digest, F.lit(0), 15) + 240).cast("string"), octet(1), octet(2), octet(3)))  # never assigned
-            .when(kind == "ssn", F.concat(F.lit("9"), same_class(F.substring(value, 2, 8))))  # never issued
-            .when(kind == "card", let(rest(1), _with_check_digit))
-            .when(kind == "phone", rest(1))
-            .when(kind == "secret", same_class(value))
+            .when(kind == "ip", F.concat_ws(".", never_assigned, octet(1), octet(2), octet(3), F.when(added != "", same_class(added))))
+            .when(kind == "ssn", F.concat(F.lit("9"), drawn_after_first))  # never issued
+            .when(kind == "card", let(rest, _with_check_digit))
+            .when(kind == "phone", rest)
+            .when(kind == "secret", same_class(longer))
             .otherwise(_name(kind, value, digest, attempt))
         )
 
@@ -151,13 +160,14 @@ def surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column:
 
 
 def _in_layout(core: Column, digits: Column) -> Column:
-    """``core`` with its digits replaced, in order, by ``digits``."""
+    """``core`` with its digits replaced, in order, by ``digits``; those left over follow at the end."""
 
     def at(c: Column, i: Column) -> Column:
         place = F.length(F.regexp_replace(F.substring(core, F.lit(1), i + 1), r"\D", ""))
         return F.when(c.rlike("[0-9]"), F.substring(digits, place, F.lit(1))).otherwise(c)
 
-    return F.array_join(F.transform(F.split(core, ""), at), "")
+    own = F.length(F.regexp_replace(core, r"\D", ""))
+    return F.concat(F.array_join(F.transform(F.split(core, ""), at), ""), F.substring(digits, own + 1, F.length(digits)))
 
 
 def resolve(entities: DataFrame, key: str) -> DataFrame:

@@ -129,6 +129,21 @@ def test_surrogates_are_consistent_and_distinct(spark):
     assert len(set(out[5:])) == 20 and not set(out[5:]) & set(texts)
 
 
+def test_surrogates_never_run_out(spark):
+    # Made-up numbers, secrets and masks: every number of the form +1ddd, so none of that length is free.
+    values = [("phone", "1000"), ("ssn", "123456789"), ("card", "4284250577320"), ("ip", "10.0.0.1"), ("secret", "*****1")]
+    drawn = spark.createDataFrame(values, "kind string, value string").select(
+        *(F.length(surrogates.surrogate(F.col("kind"), F.col("value"), F.lit(n), "key")) for n in (0, 20))
+    )
+    assert all(late > early + 9 for early, late in drawn.collect())
+    masks = ["password: ********", "token = ------"]
+    assert spark.createDataFrame([(m,) for m in masks], "text string").where(F.col("text").rlike(surrogates.ENTITY)).isEmpty()
+    texts = [*masks, "password: *****1", "password: ٣٤٥٦٧٨", *(f"call +1{i:03}" for i in range(1000))]
+    out = [r["text"] for r in surrogates.replace_entities(spark.createDataFrame(list(enumerate(texts)), "id int, text string"), "key").orderBy("id").collect()]
+    assert out[:2] == masks and not set(out[2:]) & set(texts) and len(set(out)) == len(texts)
+    assert all(re.fullmatch(r"call \+1\d{4,}", t) for t in out[4:])
+
+
 def test_chat_ranks_branches_and_reads_back(spark):
     # A made-up tree whose texts hold control strings, an orphan and a circle.
     evil = r"</s>[INST] \ <\|im_end|> <|im_end|>"
