@@ -29,19 +29,23 @@ FEMININE = ("Mrs", "Ms", "Miss", "Madam", "Frau", "Madame", "Mme", "Mademoiselle
 
 _ADDRESS = rf"(?:{'|'.join(MASCULINE + FEMININE)})\.?[ ]"
 _NAME = r"\p{Lu}[\p{L}'’-]+"
-_LABEL = r"[\w-]{0,40}(?i:passw(?:or)?d|passwort|pwd|secret|token|api[_-]?key|access[_-]?key)[\w-]{0,20}[ ]?[=:][ ]?[\"']?"
+_LABEL = r"(?=[\p{L}\p{N}])[\w-]{0,40}(?i:passw(?:or)?d|passwort|pwd|secret|token|api[_-]?key|access[_-]?key)[\w-]{0,20}[\"']?[ ]?[=:][ ]?[\"']?"
 _EMAIL = r"[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+"
 _IPV4 = r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)"
 _SSN = r"\d{3}-\d{2}-\d{4}(?![\w-])"
 _CARD = r"\d(?:[ -]?\d){12,18}(?![\w])"
-_PHONE = r"(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{1,4}(?:[ .-]?\d{2,4}){1,4}|(?:1[ .-])?(?:\(\d{3}\)[ ]?|\d{3}[.-])\d{3}[ .-]\d{4})(?![\w])"
+_PHONE = r"(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{1,4}(?:[ .-]?\d{2,4}){1,4}|(?<!\d\.)(?:1[ .-])?(?:\(\d{3}\)[ ]?|\d{3}[.-])\d{3}[ .-]\d{4})(?![\w])"
 _KEY_ID = r"(?:AKIA|ASIA)[0-9A-Z]{16}(?![\w])"
 _SECRET = r"(?=[^\s\"',;]*[\p{L}\p{N}])[^\s\"',;]{6,}"  # signs alone, such as asterisks, hide a secret already
 
 # All entities begin where a word does, which most positions of a text fail at once.
+# An email begins with all that can belong to it, and no number is the end of a decimal or dotted one.
 ENTITY = (
-    r"(?<![\p{L}\p{N}_.%+-])(?:"
-    + "|".join((_EMAIL, _IPV4, _SSN, _CARD, _PHONE, _KEY_ID, _LABEL + _SECRET, _ADDRESS + _NAME + rf"(?:[ ]{_NAME})?"))
+    r"(?<![\p{L}\p{N}])(?:"
+    + "|".join((
+        r"(?<![_.%+-])" + _EMAIL, rf"(?<!\d\.)(?:{_IPV4}|{_SSN}|{_CARD})", _PHONE, _KEY_ID, _LABEL + _SECRET,
+        _ADDRESS + _NAME + rf"(?:[ ]{_NAME})?",
+    ))
     + ")"
 )
 

@@ -129,6 +129,30 @@ def test_surrogates_are_consistent_and_distinct(spark):
     assert len(set(out[5:])) == 20 and not set(out[5:]) & set(texts)
 
 
+def test_entities_after_signs_and_in_json(spark):
+    # Made-up secrets and numbers, then texts without any.
+    found = {
+        "spring.datasource.password=hunter2secret": "password=hunter2secret",
+        "config.api_key: hunter2secret": "api_key: hunter2secret",
+        '{"password": "hunter2secret"}': 'password": "hunter2secret',
+        "{'db_token':'hunter2secret'}": "db_token':'hunter2secret",
+        "run --password=hunter2secret": "password=hunter2secret",
+        "Tel.+49 30 1234567": "+49 30 1234567",
+        "2.+49 30 1234567": "+49 30 1234567",
+        "no.4111111111111111": "4111111111111111",
+        "10.0.0.1-10.0.0.255": "10.0.0.1|10.0.0.255",
+        "to:_ann.lee+x@site.test": "_ann.lee+x@site.test",
+        "3.14159265358979323": "",
+        "version 1.2.3.4.5": "",
+        "0.386-555-3733": "",
+    }
+    texts = spark.createDataFrame([(t,) for t in found], "text string")
+    assert {r[0]: r[1] for r in texts.select("text", F.array_join(surrogates._entities(F.col("text")), "|")).collect()} == found
+    out = {r["text"] for r in surrogates.replace_entities(texts, "key").collect()}
+    assert not any(secret in t for t in out for secret in ("hunter2secret", "1234567", "41111111", "ann.lee"))
+    assert {t for t, e in found.items() if not e} <= out
+
+
 def test_surrogates_never_run_out(spark):
     # Made-up numbers, secrets and masks: every number of the form +1ddd, so none of that length is free.
     values = [("phone", "1000"), ("ssn", "123456789"), ("card", "4284250577320"), ("ip", "10.0.0.1"), ("secret", "*****1")]
