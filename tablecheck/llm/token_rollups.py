@@ -19,7 +19,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecheck.llm.tables import read
 from tablecheck.llm.tokens import token_ids, vocabulary_path
 from tablecheck.sources.warehouse import shared_folder
 
@@ -83,10 +82,3 @@ class Rollup:
             .agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
             .where("documents <> 0 or tokens <> 0")
         )
-
-
-def document_token_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Token totals after the documents are loaded as one batch."""
-    rollup = Rollup.fresh(spark)
-    rollup.commit("load", signed_changes(None, count_tokens(read(spark, sf_dir, "documents"), "byte_bpe_50k")))
-    return rollup.totals()
