@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablecheck.sources.warehouse import shared_folder
 
@@ -19,3 +20,11 @@ def settle(df: DataFrame) -> DataFrame:
     """
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def broadcast_below(df: DataFrame, rows: int) -> DataFrame:
+    """``df``, to be broadcast in a join if it has at most ``rows`` rows; Spark shuffles it beyond that.
+
+    ``df`` should be settled, since counting computes it.
+    """
+    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
