@@ -161,6 +161,12 @@ def shared_folder(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+def settled(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the session's shared folder, for steps that read it again."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
+
+
 class Warehouse:
     """History tables under ``root``; see the module docstring for the layout."""
 
