@@ -14,6 +14,7 @@ best of the whole collection.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -26,7 +27,7 @@ K1, B = 1.2, 0.75
 
 BLOCK_DOCUMENTS = 32
 SHARD_DOCUMENTS = 8192
-GROUP_QUERIES = 4096
+GROUP_BYTES = 32 << 20  # of queries broadcast at a time
 
 # A word is common when at least one document in this many holds it.
 COMMON = 16
@@ -45,29 +46,41 @@ def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.arange(int(lengths.sum())) + np.repeat(starts - before, lengths)
 
 
+ARRAYS = {"doc": "i4", "impact": "f8", "run": "i4", "run_most": "f8", "terms": "i8", "term_run": "i4"}
+
+
+def index_arrays(documents: list[np.ndarray], mean_length: float) -> dict[str, np.ndarray]:
+    """The inverted index of some documents, given as arrays of terms.
+
+    Postings (``doc``, ``impact``) are ordered by term and document.  ``run`` has
+    the first posting of each term in each block and ``run_most`` their largest
+    impact; ``term_run`` has the first run of each of ``terms``.
+    """
+    lengths = np.array([len(d) for d in documents], np.int64)
+    term = np.concatenate([np.zeros(0, np.int64), *documents])
+    doc = np.repeat(np.arange(len(documents), dtype=np.int32), lengths)
+    order = np.argsort(term, kind="stable")  # documents of a term stay in order
+    term, doc = term[order], doc[order]
+    first = np.flatnonzero(np.r_[True, (term[1:] != term[:-1]) | (doc[1:] != doc[:-1])][: len(term)])
+    count = np.diff(np.r_[first, len(term)])
+    term, doc = term[first], doc[first]
+    impact = count * (K1 + 1) / (count + K1 * (1 - B + B * lengths[doc] / max(mean_length, 1e-9)))
+    block = doc // BLOCK_DOCUMENTS
+    run = np.flatnonzero(np.r_[True, (term[1:] != term[:-1]) | (block[1:] != block[:-1])][: len(term)])
+    most = np.maximum.reduceat(impact, run) if len(run) else np.zeros(0)
+    terms, term_run = np.unique(term[run], return_index=True)
+    return {"doc": doc, "impact": impact, "run": run, "run_most": most, "terms": terms, "term_run": term_run}
+
+
 class Shard:
-    """Inverted index of some documents, given as arrays of terms."""
-
-    def __init__(self, documents: list[np.ndarray], mean_length: float):
-        lengths = np.array([len(d) for d in documents], np.int64)
-        term = np.concatenate([np.zeros(0, np.int64), *documents])
-        doc = np.repeat(np.arange(len(documents), dtype=np.int32), lengths)
-        order = np.argsort(term, kind="stable")  # documents of a term stay in order
-        term, doc = term[order], doc[order]
-        first = np.flatnonzero(np.r_[True, (term[1:] != term[:-1]) | (doc[1:] != doc[:-1])][: len(term)])
-        count = np.diff(np.r_[first, len(term)])
-        term, self.doc = term[first], doc[first]
-        self.impact = count * (K1 + 1) / (count + K1 * (1 - B + B * lengths[self.doc] / max(mean_length, 1e-9)))
-        # Runs of postings of one term in one block.
-        block = self.doc // BLOCK_DOCUMENTS
-        self.run = np.flatnonzero(np.r_[True, (term[1:] != term[:-1]) | (block[1:] != block[:-1])][: len(term)])
-        self.run_end = np.r_[self.run[1:], len(term)][: len(self.run)]
-        self.run_block = block[self.run]
-        self.run_most = np.maximum.reduceat(self.impact, self.run) if len(self.run) else np.zeros(0)
-        self.terms, self.term_run = np.unique(term[self.run], return_index=True)
+    """The inverted index of some documents, from the arrays of :func:`index_arrays`."""
+
+    def __init__(self, documents: int, arrays: dict[str, np.ndarray]):
+        self.documents, self.blocks = documents, -(-documents // BLOCK_DOCUMENTS)
+        self.doc, self.impact, self.run, self.run_most, self.terms, self.term_run = (arrays[name] for name in ARRAYS)
+        self.run_end = np.r_[self.run[1:], len(self.doc)][: len(self.run)]
+        self.run_block = self.doc[self.run] // BLOCK_DOCUMENTS
         self.term_run_end = np.r_[self.term_run[1:], len(self.run)][: len(self.terms)]
-        self.documents = len(documents)
-        self.blocks = -(-len(documents) // BLOCK_DOCUMENTS)
         self.common_impacts: dict[int, np.ndarray] = {}
 
     def impacts(self, at: int) -> np.ndarray:
@@ -78,7 +91,7 @@ class Shard:
         return self.common_impacts[at]
 
     def best(self, query: np.ndarray, weights: np.ndarray, common: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Documents that can be among the ``k`` best, ties included, and their scores."""
+        """The ``k`` best documents, the first of equal ones, and their scores."""
         at = np.searchsorted(self.terms, query)
         known = at < len(self.terms)
         known[known] = self.terms[at[known]] == query[known]
@@ -107,21 +120,55 @@ class Shard:
         score(~promising & (bound > 0) & (bound >= least * (1 - 1e-9)))
         least = np.partition(scores, -k)[-k] if k <= self.documents else 0.0
         found = np.flatnonzero((scores > 0) & (scores >= least))
+        found = found[np.argsort(-scores[found], kind="stable")[:k]]
         return found, scores[found]
 
 
+def _index(docs: DataFrame, shards: int, mean_length: float) -> DataFrame:
+    """One row per shard: its documents' ids in order, and the arrays of its index."""
+    id_type = docs.schema["id"].dataType.simpleString()
+
+    def built(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("id", na_position="first")
+        arrays = index_arrays(list(rows["terms"]), mean_length)
+        return pd.DataFrame([(rows["id"].tolist(), *(arrays[name].astype(kind).tobytes() for name, kind in ARRAYS.items()))], columns=["ids", *ARRAYS])
+
+    # By ranges, about one shard a partition: a task holds one index at a time.
+    dealt = docs.withColumn("shard", F.pmod(F.xxhash64("id", F.size("terms")), F.lit(shards)).cast("int")).repartitionByRange(shards, "shard")
+    return dealt.groupBy("shard").applyInPandas(built, f"ids array<{id_type}>, " + ", ".join(f"{name} binary" for name in ARRAYS))
+
+
+def _groups(queries: DataFrame) -> Iterator[list[tuple]]:
+    """The queries in groups of at most ``GROUP_BYTES``, each with its terms, weights and common terms.
+
+    The driver holds one group at a time.
+    """
+    size = F.sum(17 * F.size("terms") + 64).over(Window.partitionBy("part").orderBy("query_id").rowsBetween(Window.unboundedPreceding, 0))
+    parts = max(1, math.ceil((queries.agg(F.sum(17 * F.size("terms") + 64)).first()[0] or 0) / (4 * GROUP_BYTES)))
+    dealt = settle(
+        queries.withColumn("part", F.pmod(F.xxhash64("query_id"), F.lit(parts)).cast("int")).withColumn("group", F.floor(size / GROUP_BYTES).cast("int"))
+    )
+    for part, group in dealt.select("part", "group").distinct().orderBy("part", "group").collect():  # a row per group
+        rows = dealt.where((F.col("part") == part) & (F.col("group") == group)).select("query_id", "terms", "weights", "common").toPandas()
+        yield [(q, np.array(t, np.int64), np.array(w), np.array(c, bool)) for q, t, w, c in rows.itertuples(index=False)]
+
+
 def search(docs: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The ``k`` best rows of ``docs`` for each of ``queries(query_id, text)``: ``query_id``, id, ``score`` and ``rank``.
 
     Every word of a query counts as often as it occurs.  Equal scores are ranked
     by id.  Rows that share no word with a query are never found, so null and
     empty texts neither find nor are found.  Rows that repeat are found each.
+
+    Each shard's index is stored once in the shared folder.  Queries go to all
+    shards by broadcast, in groups of bounded size.
     """
+    spark = docs.sparkSession
     id_type = docs.schema[id_col].dataType.simpleString()
     query_type = queries.schema["query_id"].dataType.simpleString()
     indexed = docs.select(F.col(id_col).alias("id"), terms(F.col(text_col)).alias("terms"))
     total, mean_length = docs.select(F.size(terms(F.col(text_col))).alias("n")).agg(F.count("*"), F.avg("n")).first()
-    shards = max(1, math.ceil(total / SHARD_DOCUMENTS))
+    shards = settle(_index(indexed, max(1, math.ceil(total / SHARD_DOCUMENTS)), mean_length or 0.0))
 
     asked = settle(
         queries.select("query_id", F.explode(terms(F.col("text"))).alias("term")).groupBy("query_id", "term").agg(F.count("*").alias("times"))
@@ -135,27 +182,26 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "doc_
         .agg(F.sort_array(F.collect_list(F.struct("term", (F.col("times") * rarity).alias("weight"), common.alias("common")))).alias("words"))
         .select("query_id", F.col("words.term").alias("terms"), F.col("words.weight").alias("weights"), F.col("words.common").alias("common"))
     )
-    groups = max(1, math.ceil(weighed.count() / GROUP_QUERIES))
-
-    # Each shard meets each group of queries once.
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    dealt_docs = indexed.withColumn("shard", F.pmod(F.xxhash64("id", F.size("terms")), F.lit(shards)).cast("int")).withColumn("group", every(groups))
-    dealt_queries = weighed.withColumn("group", F.pmod(F.xxhash64("query_id"), F.lit(groups)).cast("int")).withColumn("shard", every(shards))
-
-    def found(some: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        shard, results = Shard(list(some["terms"]), mean_length or 0.0), []
-        for query, words, weights, common in zip(asked["query_id"], asked["terms"], asked["weights"], asked["common"]):
-            rows, scores = shard.best(words, weights, common, k)
-            results.append(pd.DataFrame({"query_id": query, "id": some["id"].to_numpy()[rows], "score": scores}))
-        return pd.concat(results) if results else pd.DataFrame({"query_id": [], "id": [], "score": []})
-
-    candidates = (
-        dealt_docs.groupBy("shard", "group")
-        .cogroup(dealt_queries.groupBy("shard", "group"))
-        .applyInPandas(found, f"query_id {query_type}, id {id_type}, score double")
-    )
+
+    def finder(sent):
+        def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for rows in batches:
+                for ids, *arrays in rows.itertuples(index=False):
+                    shard = Shard(len(ids), {name: np.frombuffer(a, kind) for (name, kind), a in zip(ARRAYS.items(), arrays)})
+                    ids = np.array(ids)
+                    for query, words, weights, common in sent.value:
+                        best, scores = shard.best(words, weights, common, k)
+                        yield pd.DataFrame({"query_id": query, "id": ids[best], "score": scores})
+
+        return found
+
+    schema = f"query_id {query_type}, id {id_type}, score double"
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    return candidates.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    results = spark.createDataFrame([], f"{schema}, rank int")
+    for group in _groups(weighed):
+        candidates = shards.mapInPandas(finder(spark.sparkContext.broadcast(group)), schema)
+        results = results.unionByName(settle(candidates.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)))
+    return results
 
 
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

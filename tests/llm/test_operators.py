@@ -180,7 +180,10 @@ def test_chat_ranks_branches_and_reads_back(spark):
     assert all(r["formatted"].count("<|im_end|>") == len(r["turns"]) and "</s>" not in r["formatted"] for r in out)
 
 
-def test_search_matches_scoring_everything(docs):
+@pytest.mark.parametrize("shard_documents,group_bytes", [(search.SHARD_DOCUMENTS, search.GROUP_BYTES), (3, 200)])
+def test_search_matches_scoring_everything(docs, monkeypatch, shard_documents, group_bytes):
+    monkeypatch.setattr(search, "SHARD_DOCUMENTS", shard_documents)
+    monkeypatch.setattr(search, "GROUP_BYTES", group_bytes)
     queries = docs.select(F.col("doc_id").alias("query_id"), "text")
     found = {}
     for r in search.search(docs, queries, k=2).collect():
@@ -198,6 +201,13 @@ def test_search_matches_scoring_everything(docs):
         assert [found.get(q, {}).get(i + 1, (None,))[0] for i in range(len(best))] == best
 
 
+def test_a_shard_finds_no_more_than_asked_for():
+    same = search.Shard(5000, search.index_arrays([np.array([1, 2])] * 5000, 2.0))
+    for common in (True, False):
+        found, scores = same.best(np.array([1, 3]), np.ones(2), np.array([common, False]), 10)
+        assert found.tolist() == list(range(10)) and len(set(scores)) == 1
+
+
 def test_quality_on_held_out_rows(spark, data_root):
     documents, labels = (spark.read.parquet(f"{data_root}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
     rated = quality.rated_documents(labels)
