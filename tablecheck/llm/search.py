@@ -14,7 +14,8 @@ best of the whole collection.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+import uuid
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -22,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablecheck.llm.tables import read, settle
+from tablecheck.sources.warehouse import shared_folder
 
 K1, B = 1.2, 0.75
 
@@ -46,38 +48,38 @@ def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.arange(int(lengths.sum())) + np.repeat(starts - before, lengths)
 
 
-ARRAYS = {"doc": "i4", "impact": "f8", "run": "i4", "run_most": "f8", "terms": "i8", "term_run": "i4"}
+ARRAYS = ("lengths", "doc", "count", "run", "terms", "term_run")
 
 
-def index_arrays(documents: list[np.ndarray], mean_length: float) -> dict[str, np.ndarray]:
-    """The inverted index of some documents, given as arrays of terms.
+def index_arrays(documents: list[np.ndarray]) -> tuple[np.ndarray, ...]:
+    """The inverted index of some documents, given as arrays of terms; see ``ARRAYS``.
 
-    Postings (``doc``, ``impact``) are ordered by term and document.  ``run`` has
-    the first posting of each term in each block and ``run_most`` their largest
-    impact; ``term_run`` has the first run of each of ``terms``.
+    Postings (``doc`` and ``count``) are ordered by term and document.  ``run``
+    has the first posting of each term in each block, and ``term_run`` the first
+    run of each of ``terms``.
     """
     lengths = np.array([len(d) for d in documents], np.int64)
     term = np.concatenate([np.zeros(0, np.int64), *documents])
-    doc = np.repeat(np.arange(len(documents), dtype=np.int32), lengths)
+    doc = np.repeat(np.arange(len(documents)), lengths)
     order = np.argsort(term, kind="stable")  # documents of a term stay in order
     term, doc = term[order], doc[order]
     first = np.flatnonzero(np.r_[True, (term[1:] != term[:-1]) | (doc[1:] != doc[:-1])][: len(term)])
     count = np.diff(np.r_[first, len(term)])
     term, doc = term[first], doc[first]
-    impact = count * (K1 + 1) / (count + K1 * (1 - B + B * lengths[doc] / max(mean_length, 1e-9)))
     block = doc // BLOCK_DOCUMENTS
     run = np.flatnonzero(np.r_[True, (term[1:] != term[:-1]) | (block[1:] != block[:-1])][: len(term)])
-    most = np.maximum.reduceat(impact, run) if len(run) else np.zeros(0)
     terms, term_run = np.unique(term[run], return_index=True)
-    return {"doc": doc, "impact": impact, "run": run, "run_most": most, "terms": terms, "term_run": term_run}
+    return tuple(a.astype("i4") for a in (lengths, doc, count, run)) + (terms, term_run.astype("i4"))
 
 
 class Shard:
     """The inverted index of some documents, from the arrays of :func:`index_arrays`."""
 
-    def __init__(self, documents: int, arrays: dict[str, np.ndarray]):
-        self.documents, self.blocks = documents, -(-documents // BLOCK_DOCUMENTS)
-        self.doc, self.impact, self.run, self.run_most, self.terms, self.term_run = (arrays[name] for name in ARRAYS)
+    def __init__(self, arrays: Sequence[np.ndarray], mean_length: float):
+        lengths, self.doc, count, self.run, self.terms, self.term_run = arrays
+        self.documents, self.blocks = len(lengths), -(-len(lengths) // BLOCK_DOCUMENTS)
+        self.impact = count * (K1 + 1) / (count + K1 * (1 - B + B * lengths[self.doc] / max(mean_length, 1e-9)))
+        self.run_most = np.maximum.reduceat(self.impact, self.run) if len(self.run) else np.zeros(0)
         self.run_end = np.r_[self.run[1:], len(self.doc)][: len(self.run)]
         self.run_block = self.doc[self.run] // BLOCK_DOCUMENTS
         self.term_run_end = np.r_[self.term_run[1:], len(self.run)][: len(self.terms)]
@@ -90,8 +92,8 @@ class Shard:
             self.common_impacts[at] = np.bincount(self.doc[held], self.impact[held], self.documents)
         return self.common_impacts[at]
 
-    def best(self, query: np.ndarray, weights: np.ndarray, common: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` best documents, the first of equal ones, and their scores."""
+    def best(self, query: np.ndarray, weights: np.ndarray, common: np.ndarray, k: int, needed: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
+        """The ``k`` best documents that score ``needed``, the first of equal ones, and their scores."""
         at = np.searchsorted(self.terms, query)
         known = at < len(self.terms)
         known[known] = self.terms[at[known]] == query[known]
@@ -116,26 +118,28 @@ class Shard:
         promising = np.zeros(self.blocks, bool)
         promising[np.argsort(-bound)[: 1 + -(-k // BLOCK_DOCUMENTS)]] = True
         score(promising)
-        least = np.partition(scores, -k)[-k] if k <= self.documents else 0.0
-        score(~promising & (bound > 0) & (bound >= least * (1 - 1e-9)))
-        least = np.partition(scores, -k)[-k] if k <= self.documents else 0.0
+        kth = lambda: max(needed * (1 - 1e-9), np.partition(scores, -k)[-k] if k <= self.documents else 0.0)
+        score(~promising & (bound > 0) & (bound >= kth() * (1 - 1e-9)))
+        least = kth()
         found = np.flatnonzero((scores > 0) & (scores >= least))
         found = found[np.argsort(-scores[found], kind="stable")[:k]]
         return found, scores[found]
 
 
-def _index(docs: DataFrame, shards: int, mean_length: float) -> DataFrame:
-    """One row per shard: its documents' ids in order, and the arrays of its index."""
+def _store_index(docs: DataFrame, shards: int, path: str) -> int:
+    """Write one row per shard, its documents' ids in order and the arrays of its index; returns the number of rounds."""
     id_type = docs.schema["id"].dataType.simpleString()
 
     def built(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("id", na_position="first")
-        arrays = index_arrays(list(rows["terms"]), mean_length)
-        return pd.DataFrame([(rows["id"].tolist(), *(arrays[name].astype(kind).tobytes() for name, kind in ARRAYS.items()))], columns=["ids", *ARRAYS])
+        arrays = [a.tobytes() for a in index_arrays(list(rows["terms"]))]
+        return pd.DataFrame([(int(rows["shard"].iloc[0] + 1).bit_length() - 1, rows["id"].tolist(), *arrays)], columns=["round", "ids", *ARRAYS])
 
     # By ranges, about one shard a partition: a task holds one index at a time.
     dealt = docs.withColumn("shard", F.pmod(F.xxhash64("id", F.size("terms")), F.lit(shards)).cast("int")).repartitionByRange(shards, "shard")
-    return dealt.groupBy("shard").applyInPandas(built, f"ids array<{id_type}>, " + ", ".join(f"{name} binary" for name in ARRAYS))
+    schema = f"round int, ids array<{id_type}>, " + ", ".join(f"{name} binary" for name in ARRAYS)
+    dealt.groupBy("shard").applyInPandas(built, schema).write.partitionBy("round").option("compression", "zstd").parquet(path)
+    return shards.bit_length()
 
 
 def _groups(queries: DataFrame) -> Iterator[list[tuple]]:
@@ -160,15 +164,17 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "doc_
     by id.  Rows that share no word with a query are never found, so null and
     empty texts neither find nor are found.  Rows that repeat are found each.
 
-    Each shard's index is stored once in the shared folder.  Queries go to all
-    shards by broadcast, in groups of bounded size.
+    Each shard's index is stored once in the shared folder.  Queries go to the
+    shards by broadcast, in groups of bounded size and in rounds of 1, 2, 4, ...
+    shards: a round returns only what reaches the k-th best score of those before.
     """
     spark = docs.sparkSession
     id_type = docs.schema[id_col].dataType.simpleString()
     query_type = queries.schema["query_id"].dataType.simpleString()
     indexed = docs.select(F.col(id_col).alias("id"), terms(F.col(text_col)).alias("terms"))
     total, mean_length = docs.select(F.size(terms(F.col(text_col))).alias("n")).agg(F.count("*"), F.avg("n")).first()
-    shards = settle(_index(indexed, max(1, math.ceil(total / SHARD_DOCUMENTS)), mean_length or 0.0))
+    path = f"{shared_folder(spark)}/search-{uuid.uuid4().hex}"
+    rounds = _store_index(indexed, max(1, math.ceil(total / SHARD_DOCUMENTS)), path)
 
     asked = settle(
         queries.select("query_id", F.explode(terms(F.col("text"))).alias("term")).groupBy("query_id", "term").agg(F.count("*").alias("times"))
@@ -183,24 +189,30 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "doc_
         .select("query_id", F.col("words.term").alias("terms"), F.col("words.weight").alias("weights"), F.col("words.common").alias("common"))
     )
 
-    def finder(sent):
+    def finder(sent, needed):
         def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for rows in batches:
                 for ids, *arrays in rows.itertuples(index=False):
-                    shard = Shard(len(ids), {name: np.frombuffer(a, kind) for (name, kind), a in zip(ARRAYS.items(), arrays)})
-                    ids = np.array(ids)
+                    kinds = ("i8" if name == "terms" else "i4" for name in ARRAYS)
+                    shard, ids = Shard([np.frombuffer(a, kind) for a, kind in zip(arrays, kinds)], mean_length or 0.0), np.array(ids)
                     for query, words, weights, common in sent.value:
-                        best, scores = shard.best(words, weights, common, k)
-                        yield pd.DataFrame({"query_id": query, "id": ids[best], "score": scores})
+                        best, scores = shard.best(words, weights, common, k, needed.value.get(query, 0.0))
+                        if len(best):
+                            yield pd.DataFrame({"query_id": query, "id": ids[best], "score": scores})
 
         return found
 
     schema = f"query_id {query_type}, id {id_type}, score double"
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    results = spark.createDataFrame([], f"{schema}, rank int")
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
+    index = spark.read.schema(f"ids array<{id_type}>, " + ", ".join(f"{name} binary" for name in ARRAYS) + ", round int").parquet(path)
+    results = none = spark.createDataFrame([], f"{schema}, rank int")
     for group in _groups(weighed):
-        candidates = shards.mapInPandas(finder(spark.sparkContext.broadcast(group)), schema)
-        results = results.unionByName(settle(candidates.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)))
+        sent, needed, best = spark.sparkContext.broadcast(group), {}, none
+        for number in range(rounds):
+            some = index.where(F.col("round") == number).drop("round").mapInPandas(finder(sent, spark.sparkContext.broadcast(needed)), schema)
+            best = settle(best.drop("rank").unionByName(some).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k))
+            needed = dict(best.where(F.col("rank") == k).select("query_id", "score").collect())  # a row per query of the group
+        results = results.unionByName(best)
     return results
 
 

@@ -202,7 +202,7 @@ def test_search_matches_scoring_everything(docs, monkeypatch, shard_documents, g
 
 
 def test_a_shard_finds_no_more_than_asked_for():
-    same = search.Shard(5000, search.index_arrays([np.array([1, 2])] * 5000, 2.0))
+    same = search.Shard(search.index_arrays([np.array([1, 2])] * 5000), 2.0)
     for common in (True, False):
         found, scores = same.best(np.array([1, 3]), np.ones(2), np.array([common, False]), 10)
         assert found.tolist() == list(range(10)) and len(set(scores)) == 1
