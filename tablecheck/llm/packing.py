@@ -225,7 +225,8 @@ def pack(
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents in sequences of at most 2048 tokens, one row per piece, with a checksum of its ids."""
-    packed = pack(read(spark, sf_dir, "documents")).select("sequence_id", "ids", F.explode("pieces").alias("p"))
+    limits = Limits(segments=Limits.tokens)  # so that very short texts fill a sequence too
+    packed = pack(read(spark, sf_dir, "documents"), limits).select("sequence_id", "ids", F.explode("pieces").alias("p"))
     own = F.substring("ids", (4 * F.col("p.offset") + 1).cast("int"), (4 * F.col("p.length")).cast("int"))
     return packed.select(
         F.col("p.id").alias("doc_id"), "p.start", "p.length", F.crc32(own).alias("ids_crc32"),

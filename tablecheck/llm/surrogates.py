@@ -1,8 +1,9 @@
 """Replacing personal data and secrets by consistent stand-ins.
 
 Emails, phone, card and social-security numbers, IPv4 addresses, secrets and
-names behind a form of address are found by one regular expression.  Each gets a
-surrogate of its own kind: digits stay digits in the same layout, card numbers
+names behind a form of address are found by one regular expression; a name found
+once in a text is replaced wherever the text repeats a part of it.  Numbers that
+fail the card checksum are no cards and stay.  Each entity gets a surrogate of its own kind: digits stay digits in the same layout, card numbers
 keep a valid check digit, names keep their gender and script.  Surrogates come
 from a keyed digest of the entity, so one entity has the same surrogate in every
 text, whatever its layout, and nobody without the key can recompute it.
@@ -21,19 +22,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecheck.llm.columns import let
-from tablecheck.llm.tables import read, settle
+from tablecheck.llm.tables import broadcast_below, read, settle
 
 # Forms of address by the gender they tell.
 MASCULINE = ("Mr", "Sir", "Herr", "Herrn", "Monsieur", "Señor", "Sr", "Don", "Signor", "г-н", "господин", "κύριος")
 FEMININE = ("Mrs", "Ms", "Miss", "Madam", "Frau", "Madame", "Mme", "Mademoiselle", "Señora", "Sra", "Señorita", "Doña", "Signora", "г-жа", "госпожа", "κυρία")
+NEUTRAL = ("Dr.", "Prof.", "Professor", "Professorin", "Rev.", "д-р")
 
-_ADDRESS = rf"(?:{'|'.join(MASCULINE + FEMININE)})\.?[ ]"
+_ADDRESS = rf"(?:(?:{'|'.join(MASCULINE + FEMININE)})\.?[ ]|(?:{'|'.join(NEUTRAL).replace('.', chr(92) + '.')})[ ]){{1,3}}"
 _NAME = r"\p{Lu}[\p{L}'’-]+"
-_LABEL = r"(?=[\p{L}\p{N}])[\w-]{0,40}(?i:passw(?:or)?d|passwort|pwd|secret|token|api[_-]?key|access[_-]?key)[\w-]{0,20}[\"']?[ ]?[=:][ ]?[\"']?"
+# A label's key word ends where a word does, also in camel case: "token", "tokenValue", but not "tokenizer".
+_LABEL = r"(?=[\p{L}\p{N}])[\w-]{0,40}(?i:passw(?:or)?d|passwort|pwd|secret|token|api[_-]?key|access[_-]?key)(?:(?!\p{L})|(?=\p{Lu}\p{Ll}))[\w-]{0,20}[\"']?[ ]?[=:][ ]?[\"']?"
 _EMAIL = r"[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+"
 _IPV4 = r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)"
 _SSN = r"\d{3}-\d{2}-\d{4}(?![\w-])"
-_CARD = r"\d(?:[ -]?\d){12,18}(?![\w])"
+_CARD = r"(?:\d{13,19}|(?:\d{4}[ -]){3}\d{4}|\d{4}[ -]\d{6}[ -]\d{5})(?![\w])"
 _PHONE = r"(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{1,4}(?:[ .-]?\d{2,4}){1,4}|(?<!\d\.)(?:1[ .-])?(?:\(\d{3}\)[ ]?|\d{3}[.-])\d{3}[ .-]\d{4})(?![\w])"
 _KEY_ID = r"(?:AKIA|ASIA)[0-9A-Z]{16}(?![\w])"
 _SECRET = r"(?=[^\s\"',;]*[\p{L}\p{N}])[^\s\"',;]{6,}"  # signs alone, such as asterisks, hide a secret already
@@ -49,12 +52,19 @@ ENTITY = (
     + ")"
 )
 
+# A word that may repeat a name; a possessive ending is no part of it.
+_MENTION = r"(?<![\p{L}\p{N}])\p{Lu}[\p{L}'’-]+?(?=['’]s(?!\p{L})|[^\p{L}'’-]|\z)"
+
+# Lists of entities with a changed surrogate are broadcast up to this number.
+BROADCAST_ROWS = 100_000
+
 # So many draws keep the length of a number or secret.
 DRAWS_IN_LENGTH = 3
 
 # Consonants and vowels of invented names, by script.
 _SOUNDS = {"Latin": ("bdfgklmnprstvz", "aeiou"), "Cyrillic": ("бвгдзклмнпрст", "аеиоу"), "Greek": ("βγδκλμνπρστ", "αειου")}
-_ENDINGS = {"Latin": ("o", "a", "en"), "Cyrillic": ("ий", "ия", "енко"), "Greek": ("ος", "α", "ίδης")}
+# Of masculine and feminine names, those of unknown gender, and family names.
+_ENDINGS = {"Latin": ("o", "a", "i", "en"), "Cyrillic": ("ий", "ия", "и", "енко"), "Greek": ("ος", "α", "ι", "ίδης")}
 
 
 def _draw(digest: Column, place: Column, n: int) -> Column:
@@ -70,7 +80,8 @@ def _parse(entity: Column) -> Column:
     """Struct of ``kind``, ``before`` (kept text), ``core`` and ``parts``: the values, free of layout, that get surrogates."""
     whole = lambda pattern: entity.rlike(rf"\A(?:{pattern})\z")
     kind = (
-        F.when(whole(_EMAIL), "email").when(whole(_IPV4), "ip").when(whole(_SSN), "ssn").when(whole(_CARD), "card")
+        F.when(whole(_EMAIL), "email").when(whole(_IPV4), "ip").when(whole(_SSN), "ssn")
+        .when(whole(_CARD), F.when(F.call_function("luhn_check", F.regexp_replace(entity, r"\D", "")), "card").otherwise("number"))
         .when(whole(_PHONE), "phone").when(whole(_KEY_ID), "secret").when(entity.rlike(r"\A" + _ADDRESS + _NAME), "person").otherwise("secret")
     )
 
@@ -78,17 +89,17 @@ def _parse(entity: Column) -> Column:
         label = F.when(kind == "person", F.regexp_extract(entity, r"\A" + _ADDRESS, 0)).when(
             kind == "secret", F.regexp_extract(entity, r"\A" + _LABEL, 0)
         ).otherwise("")
-        feminine = entity.rlike(rf"\A(?:{'|'.join(FEMININE)})\b")
+        title = lambda forms: label.rlike(rf"(?:^|[ ])(?:{'|'.join(forms)})\b")
 
         def split(before: Column) -> Column:
             core = F.substring(entity, F.length(before) + 1, F.length(entity))
             words = F.split(core, " ")
-            given = F.when(feminine, "given feminine").otherwise("given masculine")
+            given = F.when(title(FEMININE), "given feminine").when(title(MASCULINE), "given masculine").otherwise("given neutral")
             named = F.transform(
                 words, lambda w, i: F.struct(F.when(i == F.size(words) - 1, "family").otherwise(given).alias("kind"), w.alias("value"))
             )
             value = F.when(kind == "email", F.lower(core)).when(kind.isin("phone", "card", "ssn"), F.regexp_replace(core, r"\D", "")).otherwise(core)
-            parts = F.when(kind == "person", named).otherwise(F.array(F.struct(kind.alias("kind"), value.alias("value"))))
+            parts = F.when(kind == "person", named).when(kind != "number", F.array(F.struct(kind.alias("kind"), value.alias("value")))).otherwise(F.array().cast("array<struct<kind:string,value:string>>"))
             return F.struct(kind.alias("kind"), before.alias("before"), core.alias("core"), parts.alias("parts"))
 
         return let(label, split)
@@ -101,12 +112,12 @@ def _name(kind: Column, value: Column, digest: Column, attempt: Column) -> Colum
 
     def in_script(script: str) -> Column:
         consonants, vowels = _SOUNDS[script]
-        masculine, feminine, family = _ENDINGS[script]
+        masculine, feminine, neutral, family = _ENDINGS[script]
         syllables = F.transform(
             F.sequence(F.lit(1), attempt + 3),
             lambda i: F.concat(_one_of(consonants, digest, 2 * i), F.when(i < attempt + 3, _one_of(vowels, digest, 2 * i + 1)).otherwise("")),
         )
-        ending = F.when(kind == "family", family).when(kind == "given feminine", feminine).otherwise(masculine)
+        ending = F.when(kind == "family", family).when(kind == "given feminine", feminine).when(kind == "given masculine", masculine).otherwise(neutral)
         return F.initcap(F.concat(F.array_join(syllables, ""), ending))
 
     return F.when(value.rlike(r"\p{IsCyrillic}"), in_script("Cyrillic")).when(value.rlike(r"\p{IsGreek}"), in_script("Greek")).otherwise(in_script("Latin"))
@@ -136,6 +147,8 @@ def surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column:
                     .when(c.rlike("[a-f]"), _one_of("abcdef", digest, i))
                     .when(c.rlike("[g-z]"), _one_of("ghijklmnopqrstuvwxyz", digest, i))
                     .when(c.rlike("[A-Z]"), _one_of("ABCDEFGHIJKLMNOPQRSTUVWXYZ", digest, i))
+                    .when(c.rlike(r"\p{IsCyrillic}"), _one_of("абвгдежзиклмнопрстуфхцчшэюя", digest, i))
+                    .when(c.rlike(r"\p{IsGreek}"), _one_of("αβγδεζηθικλμνξοπρστυφχψω", digest, i))
                     .when(c.rlike(r"\p{L}"), _one_of("abcdefghijklmnopqrstuvwxyz", digest, i))
                     .otherwise(c),
                 ),
@@ -196,12 +209,30 @@ def _replaced(text: Column, attempt: Callable[[Column], Column], key: str) -> Co
 
     def stand_in(e: Column) -> Column:
         made = F.transform(e["parts"], lambda p: surrogate(p["kind"], p["value"], attempt(p), key))
-        written = F.when(e["kind"].isin("phone", "card", "ssn"), _in_layout(e["core"], made[0])).otherwise(F.array_join(made, " "))
-        return F.concat(e["before"], written)
+        written = F.when(e["kind"].isin("phone", "card", "ssn"), _in_layout(e["core"], F.get(made, F.lit(0)))).otherwise(F.array_join(made, " "))
+        return F.when(e["kind"] == "number", e["core"]).otherwise(F.concat(e["before"], written))
+
+    def joined(entities: Column) -> Column:
+        people = F.flatten(F.transform(F.filter(entities, lambda e: e["kind"] == "person"), lambda e: e["parts"]))
+
+        def with_names(names: Column) -> Column:
+            """The text, with the parts of ``names`` replaced between the entities too."""
+
+            def mentioned(word: Column) -> Column:
+                known = F.filter(names, lambda p: p["value"] == word)
+                return F.when(F.size(known) > 0, let(F.get(known, F.lit(0)), lambda p: surrogate(p["kind"], p["value"], attempt(p), key))).otherwise(word)
+
+            def renamed(between: Column) -> Column:
+                words = F.transform(F.regexp_extract_all(between, F.lit(_MENTION), F.lit(0)), mentioned)
+                return F.array_join(F.zip_with(F.split(between, _MENTION, -1), words, lambda b, w: F.concat(b, F.coalesce(w, F.lit("")))), "")
+
+            between = F.split(text, ENTITY, -1)
+            between = F.when(F.size(names) > 0, F.transform(between, renamed)).otherwise(between)
+            return F.array_join(F.zip_with(between, F.transform(entities, stand_in), lambda b, after: F.concat(b, F.coalesce(after, F.lit("")))), "")
+
+        return let(people, with_names)
 
-    stand_ins = F.transform(_entities(text), lambda entity: let(_parse(entity), stand_in))
-    pieces = F.zip_with(F.split(text, ENTITY, -1), stand_ins, lambda between, after: F.concat(between, F.coalesce(after, F.lit(""))))
-    return F.when(text.rlike(ENTITY), F.array_join(pieces, "")).otherwise(text)
+    return F.when(text.rlike(ENTITY), let(F.transform(_entities(text), _parse), joined)).otherwise(text)
 
 
 def _entities(text: Column) -> Column:
@@ -228,7 +259,7 @@ def replace_entities(docs: DataFrame, key: str, text_col: str = "text") -> DataF
         redrawn = exploded.join(again, ["kind", "value"]).groupBy("entities").agg(
             F.map_from_entries(F.collect_set(F.struct(F.concat_ws(":", "kind", "value"), "attempt"))).alias("attempts")
         )
-        rows = rows.join(redrawn, _entities(text) == F.col("entities"), "left")
+        rows = rows.join(broadcast_below(settle(redrawn), BROADCAST_ROWS), _entities(text) == F.col("entities"), "left")
         attempt = lambda part: F.coalesce(F.try_element_at("attempts", F.concat_ws(":", part["kind"], part["value"])), F.lit(0))
     return rows.select(*(_replaced(text, attempt, key) if c == text_col else F.col(n) for c, n in zip(docs.columns, names))).toDF(*docs.columns)
 

@@ -153,6 +153,28 @@ def test_entities_after_signs_and_in_json(spark):
     assert {t for t, e in found.items() if not e} <= out
 
 
+def test_names_are_replaced_wherever_they_return(spark):
+    # Made-up names and addresses.
+    texts = [
+        "Mrs. Ann Lee called. Later Ann wrote, and Lee's friend Leeds agreed.", "Dr. John Smith met Prof. Jane Roe; Smith left.", "Frau Dr. Eva Stein",
+        "пишите на иван@почта.рф", "Ann and Lee are in no list here.",
+    ]
+    out = [r["text"] for r in surrogates.replace_entities(spark.createDataFrame(list(enumerate(texts)), "id int, text string"), "key").orderBy("id").collect()]
+    given, family = re.match(r"Mrs. (\w+) (\w+) called", out[0]).groups()
+    assert out[0] == f"Mrs. {given} {family} called. Later {given} wrote, and {family}'s friend Leeds agreed." and given.endswith("a")
+    smith = re.fullmatch(r"Dr\. \w+i (\w+) met Prof\. \w+i \w+; (\w+) left\.", out[1])
+    assert smith[1] == smith[2] and not re.search("John|Smith|Jane|Roe|Eva|Stein", out[1] + out[2])
+    assert re.fullmatch(r"Frau Dr\. \w+a \w+", out[2]) and re.match(r"пишите на [а-я]{4}@", out[3]) and "иван" not in out[3] and out[4] == texts[4]
+
+
+def test_clean_texts_stay(spark):
+    texts = ["tokenizer: whitespace", "secretary: Johnson", "max_tokens = 100000", "at 1700000000000 ms", "ISBN 9783161484100", "TOKENIZER=wordpiece"]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert sorted(r[0] for r in surrogates.replace_entities(docs, "key").collect()) == sorted(texts)
+    cards = spark.createDataFrame([("4111 1111 1111 1111 27",), ("4111111111111111 27",), ("tokenValue=hunter2secret",)], "text string")
+    assert not any("1111" in r[0] or "hunter2" in r[0] for r in surrogates.replace_entities(cards, "key").collect())
+
+
 def test_surrogates_never_run_out(spark):
     # Made-up numbers, secrets and masks: every number of the form +1ddd, so none of that length is free.
     values = [("phone", "1000"), ("ssn", "123456789"), ("card", "4284250577320"), ("ip", "10.0.0.1"), ("secret", "*****1")]
