@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ..operators import profile
+from ..operators import load_profiles, profile
+from ..sources.warehouse import Warehouse
 from .common import SOURCE_TABLE, read
 
 
@@ -37,6 +39,14 @@ def load_volume_check(spark: SparkSession, folder: str) -> DataFrame:
     return profile.load_volumes(_source(spark, folder), "load_date")
 
 
+def profile_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Every month's profile, and that of all months, from profiles kept per load date."""
+    source = _source(spark, folder)
+    store = Warehouse.fresh(spark, "profiles").path("loads")
+    load_profiles.store_loads(source, "load_date", store, [c for c in source.columns if c != "load_tm"])
+    return load_profiles.profile_spans(spark, store, F.array(F.date_format("day", "yyyy-MM"), F.lit("all")))
+
+
 def rule_suggestion(spark: SparkSession, folder: str) -> DataFrame:
     """Candidate rules per text column (not-null, values, length, format) for review."""
     return profile.suggest_rules(_source(spark, folder))
