@@ -39,6 +39,7 @@ from pyspark.sql.types import (
 from ..functions import checks
 from ..rules import COUNT_NAMES, FLAG_NAMES, Rule
 from ..sources.tables import TableResolver
+from ..sources.warehouse import settled
 
 PREFIX = "__tc_"
 
@@ -609,36 +610,32 @@ def labelled_detail(detail: DataFrame, labels_with_totals: DataFrame, run: RunIn
 DETAIL_ORDER = ("rowkeyval", "src_value", *FLAG_NAMES)
 
 
-# Parts in which each rule's rows are ranked before the best of all parts meet.
-CAP_PARTS = 64
-
-
 def cap_detail(detail: DataFrame, limits: dict[int, int | None]) -> DataFrame:
     """Keep at most ``limits[id]`` detail rows per rule, first in ``DETAIL_ORDER``.
 
-    Rules without a limit keep every row.  A rule's rows are ranked in parts
-    first, so that only the first rows of each part meet in one task, however
-    many rows the rule reports.
+    Rules without a limit keep every row and take no part in the ranking.  The
+    others' rows are ranked within each partition first, so that only the first
+    rows of each partition meet in one task, however many rows a rule reports.
     """
     capped = {k: max(v, 0) for k, v in limits.items() if v is not None}
     if not capped:
         return detail
+    detail = settled(detail)  # evaluated once, read for both kinds of rules
     order = [F.col(c).asc_nulls_first() for c in DETAIL_ORDER]
     limit = F.create_map(*[F.lit(x) for pair in capped.items() for x in pair])[F.col("dq_check_id")]
-    part = F.pmod(F.xxhash64("rowkeyval", "src_value"), F.lit(CAP_PARTS))
-    # Uncapped rules have no limit: each of their rows is a part of its own.
-    alone = F.when(limit.isNull(), F.monotonically_increasing_id())
-    in_part = Window.partitionBy("dq_check_id", "_part", "_alone").orderBy(*order)
-    in_rule = Window.partitionBy("dq_check_id", "_alone").orderBy(*order)
-    kept = F.col("_limit").isNull() | (F.col("_rn") <= F.col("_limit"))
-    return (
-        detail.withColumns({"_limit": limit, "_part": part, "_alone": alone})
+    in_part = Window.partitionBy("dq_check_id", "_part").orderBy(*order)
+    in_rule = Window.partitionBy("dq_check_id").orderBy(*order)
+    kept = F.col("_rn") <= F.col("_limit")
+    first = (
+        detail.withColumns({"_limit": limit, "_part": F.spark_partition_id()})
+        .where(F.col("_limit").isNotNull())
         .withColumn("_rn", F.row_number().over(in_part))
         .where(kept)
         .withColumn("_rn", F.row_number().over(in_rule))
         .where(kept)
-        .drop("_limit", "_part", "_alone", "_rn")
+        .drop("_limit", "_part", "_rn")
     )
+    return detail.where(limit.isNull()).unionByName(first)
 
 
 __all__ = [

@@ -62,3 +62,14 @@ def test_constant_rate_is_no_anomaly(spark):
         "dq_check_id": 1, "dq_app_id": "1", "dq_run_dt": "20260101", "dq_run_time": "202601010000", "src_tbl": "t", "tot_rec": 1000, "nullchk": "1"}
     rows = [tuple((row | {"dq_batch_id": b, "rowkeyval": str(k)}).get(f.name) for f in schema.fields) for b in range(12) for k in range(7)]
     assert history.failure_rate_anomaly(spark.createDataFrame(rows, schema)).count() == 0
+
+
+def test_caps_do_not_depend_on_partitions(spark):
+    flags = [F.lit(None).cast("int").alias(c) for c in DETAIL_ORDER[2:]]
+    detail = spark.range(3000).select(
+        (F.col("id") % 3).cast("int").alias("dq_check_id"), F.lpad(F.xxhash64("id").cast("string"), 25, "0").alias("rowkeyval"), F.lit("x").alias("src_value"), *flags
+    )
+    kept = [
+        sorted(r["rowkeyval"] for r in cap_detail(detail.repartition(n), {0: 7, 1: None}).where("dq_check_id < 2").collect()) for n in (1, 40)
+    ]
+    assert kept[0] == kept[1] and len(kept[0]) == 1007
