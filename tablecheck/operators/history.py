@@ -510,3 +510,67 @@ def rule_runtime_outliers(log: DataFrame, factor: float = 3.0, min_minutes: int
         "minutes",
         F.col("median_minutes").cast("double").alias("median_minutes"),
     )
+
+
+def failure_backlog(detail: DataFrame, log: DataFrame) -> DataFrame:
+    """Per application, rule and month: failures opened, fixed and still open, and the median days to a fix.
+
+    A rule's runs are the batches that completed it, in order.  A row key's
+    failure lasts over consecutive runs; it opens in the first of them and is
+    fixed in the run after the last.  Months follow the batch ids, read as
+    epoch seconds in UTC.
+    """
+    rule = ("app", "dq_check_id")
+    runs = (
+        rule_rows(log)
+        .where((F.col("dq_run_status") == COMPLETED) & F.col("app").isNotNull())
+        .select(*rule, F.col("dq_batch_id").cast("bigint").alias("dq_batch_id"))
+        .distinct()
+    )
+    in_order = Window.partitionBy(*rule).orderBy("dq_batch_id")
+    numbered = runs.withColumns(
+        {"_run": F.row_number().over(in_order), "_next": F.lead("dq_batch_id").over(in_order)}
+    )
+    failing = (
+        counting_detail(detail)
+        .where(failed() & F.col("rowkeyval").isNotNull())
+        .select(*rule, "dq_batch_id", "rowkeyval")
+        .distinct()
+        .join(numbered, [*rule, "dq_batch_id"])
+    )
+    # Consecutive runs keep the same distance to the key's own count of runs.
+    of_key = Window.partitionBy(*rule, "rowkeyval").orderBy("_run")
+    spells = (
+        failing.withColumn("_spell", F.col("_run") - F.row_number().over(of_key))
+        .groupBy(*rule, "rowkeyval", "_spell")
+        .agg(F.min("dq_batch_id").alias("_opened"), F.max_by("_next", "_run").alias("_fixed"))
+    )
+    day = F.lit(86400)
+
+    def month(batch: str) -> Column:
+        days = F.floor(F.col(batch) / day).cast("int")
+        return F.date_format(F.date_add(F.lit("1970-01-01").cast("date"), days), "yyyy-MM")
+
+    took = (F.col("_fixed") - F.col("_opened")) / day
+    events = F.array(
+        F.struct(month("_opened").alias("month"), F.lit(1).alias("o"), F.lit(0).alias("f"), F.lit(None).cast("double").alias("d")),
+        F.struct(month("_fixed").alias("month"), F.lit(0).alias("o"), F.lit(1).alias("f"), took.alias("d")),
+    )
+    changes = (
+        spells.select(*rule, F.inline(events))
+        .where(F.col("month").isNotNull())
+        .groupBy(*rule, "month")
+        .agg(F.sum("o").alias("opened"), F.sum("f").alias("fixed"), F.median("d").alias("median_days"))
+    )
+    months = runs.select(*rule, month("dq_batch_id").alias("month")).distinct()
+    so_far = Window.partitionBy(*rule).orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counts = months.join(changes, [*rule, "month"], "left").fillna(0, ["opened", "fixed"])
+    return counts.select(
+        F.col("app").alias("dq_app_id"),
+        "dq_check_id",
+        "month",
+        "opened",
+        "fixed",
+        F.sum(F.col("opened") - F.col("fixed")).over(so_far).alias("open_at_end"),
+        "median_days",
+    )

@@ -109,6 +109,11 @@ def verdict_flips(spark: SparkSession, folder: str) -> DataFrame:
     return history.verdict_flips(_detail(spark, folder), _log(spark, folder))
 
 
+def failure_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """Failures that appeared, were fixed and remain open, per rule and month."""
+    return history.failure_backlog(_detail(spark, folder), _log(spark, folder))
+
+
 def failure_rate_anomaly(spark: SparkSession, folder: str) -> DataFrame:
     """Batches whose failure percentage departs sharply from the rule's history."""
     return history.failure_rate_anomaly(_detail(spark, folder))
@@ -495,3 +500,30 @@ SELECT d.dq_app_id, d.dq_check_id, d.dq_batch_id, d.minutes, m.median_minutes::D
 FROM d JOIN m ON d.dq_app_id = m.dq_app_id AND d.dq_check_id = m.dq_check_id
 WHERE d.minutes >= 5 AND d.minutes > 3 * m.median_minutes
 """
+
+# A key is new in a run when the run before lacks it, and fixed when only the run before has it.
+FAILURE_BACKLOG_SQL = (
+    _COUNTING
+    + """, k AS (SELECT DISTINCT app, dq_check_id AS rule, dq_batch_id AS b, rowkeyval AS v FROM c
+           WHERE failed AND rowkeyval IS NOT NULL),
+u AS (SELECT DISTINCT TRY_CAST(trim(dq_app_id) AS INTEGER) AS app, dq_check_id AS rule, dq_batch_id AS b
+      FROM dq_log_detl_stg WHERE src_tbl <> 'BATCH_EXE_STATS' AND dq_run_status = 'COMPLETED'),
+r AS (SELECT *, lag(b) OVER (PARTITION BY app, rule ORDER BY b) AS before,
+             strftime(to_timestamp(b) AT TIME ZONE 'UTC', '%Y-%m') AS month
+      FROM u WHERE app IS NOT NULL AND rule IS NOT NULL AND b IS NOT NULL),
+o AS (SELECT r.*, k.v FROM r JOIN k USING (app, rule, b)
+      LEFT JOIN k p ON p.app = r.app AND p.rule = r.rule AND p.b = r.before AND p.v = k.v WHERE p.v IS NULL),
+f AS (SELECT r.*, p.v FROM r JOIN k p ON p.app = r.app AND p.rule = r.rule AND p.b = r.before
+      LEFT JOIN k ON k.app = r.app AND k.rule = r.rule AND k.b = r.b AND k.v = p.v WHERE k.v IS NULL),
+t AS (SELECT f.app, f.rule, f.month, f.b, f.v, (f.b - max(o.b)) / 86400.0 AS days
+      FROM f JOIN o ON o.app = f.app AND o.rule = f.rule AND o.v = f.v AND o.b < f.b
+      GROUP BY f.app, f.rule, f.month, f.b, f.v),
+fixes AS (SELECT app, rule, month, count(*) AS n, median(days) AS days FROM t GROUP BY ALL),
+news AS (SELECT app, rule, month, count(*) AS n FROM o GROUP BY ALL),
+ends AS (SELECT app, rule, month, max(b) AS b FROM r GROUP BY ALL),
+still AS (SELECT e.app, e.rule, e.month, count(k.v) AS n
+          FROM ends e LEFT JOIN k ON k.app = e.app AND k.rule = e.rule AND k.b = e.b GROUP BY ALL)
+SELECT app, rule, month, coalesce(news.n, 0), coalesce(fixes.n, 0), still.n, fixes.days
+FROM still LEFT JOIN news USING (app, rule, month) LEFT JOIN fixes USING (app, rule, month)
+"""
+)

@@ -15,6 +15,7 @@ from pyspark.sql.types import BooleanType
 from ..functions import checks
 from ..operators import relational, repair
 from ..operators.catalog import runnable_groups
+from ..operators.hotspots import failure_hotspots as hotspots
 from ..operators.suite import (
     cap_detail,
     evaluate,
@@ -30,6 +31,7 @@ from .common import LOOKUP_TABLE, RUN, SOURCE_TABLE, config, group, read
 from .jobs import check_group, group_source
 
 KEY = ("sales_id", "load_date")
+ORIGIN = ("cust_region", "country_cd", "prod_type", "cust_sex", "cust_title", "load_date")
 
 
 def _source(spark: SparkSession, folder: str) -> DataFrame:
@@ -256,6 +258,12 @@ def daily_failure_rates(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def failure_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    """Countries, load dates and the like, alone or in pairs, where group 1's failures concentrate."""
+    cfg, g = group(spark, folder, GROUP)
+    return hotspots(evaluate(group_source(cfg, g), g.rules, cfg.tables), ORIGIN)
+
+
 def split_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Group 1's source rows with the ids of the rules they fail and their ``part``: clean or quarantined."""
     cfg, g = group(spark, folder, GROUP)

@@ -33,6 +33,8 @@ LATE = StructType(
         StructField("max_delay_days", IntegerType()),
     ]
 )
+FEED = ("country_cd", "state_cd")
+SILENT_HOURS = 72
 
 
 def _stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,3 +67,27 @@ def late_rows(spark: SparkSession, folder: str, target: monitors.StreamTarget |
     updates = monitors.late_rows(_stream(spark, folder))
     monitors.run_until_caught_up(updates, target)
     return monitors.current(spark, target, ("load_date",), LATE)
+
+
+def feed_silence(spark: SparkSession, folder: str, target: monitors.StreamTarget | None = None) -> DataFrame:
+    """States whose feed sent nothing for more than three days, whether or not it has resumed."""
+    target = target or monitors.StreamTarget.fresh(spark, "feed_silence")
+    rows = _stream(spark, folder)
+    arrivals = monitors.feed_arrivals(rows, FEED, "load_tm", SILENT_HOURS)
+    monitors.run_until_caught_up(arrivals, target, report=lambda a: monitors.silences(a, FEED, SILENT_HOURS))
+    time = rows.schema["load_tm"].dataType
+    schema = StructType(
+        [*[StructField(c, StringType()) for c in FEED], StructField("last_seen", time), StructField("resumed_at", time)]
+    )
+    return monitors.latest_report(spark, target, schema)
+
+
+# Reference SQL (DuckDB dialect).
+FEED_SILENCE_SQL = """
+WITH a AS (SELECT country_cd, state_cd, load_tm AS last_seen,
+                  lead(load_tm) OVER (PARTITION BY country_cd, state_cd ORDER BY load_tm) AS resumed_at,
+                  max(load_tm) OVER () AS latest
+           FROM cust_prod_detl WHERE load_tm IS NOT NULL)
+SELECT country_cd, state_cd, last_seen, resumed_at FROM a
+WHERE coalesce(resumed_at, latest) > last_seen + INTERVAL 72 HOURS
+"""

@@ -16,12 +16,13 @@ RocksDB state store (``spark.sql.streaming.stateStore.providerClass``).
 from __future__ import annotations
 
 import dataclasses
+import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -56,14 +57,31 @@ class StreamTarget:
         return cls(checkpoint=f"{root}/checkpoint", table=f"{root}/result")
 
 
-def run_until_caught_up(updates: DataFrame, target: StreamTarget, name: str | None = None) -> None:
-    """Process every row that has arrived, then stop; a later call resumes from the checkpoint."""
+def run_until_caught_up(
+    updates: DataFrame,
+    target: StreamTarget,
+    name: str | None = None,
+    report: Callable[[DataFrame], DataFrame] | None = None,
+) -> None:
+    """Process every row that has arrived, then stop; a later call resumes from the checkpoint.
+
+    With ``report``, every batch writes the report on all current aggregates
+    instead of the changed ones; read the newest with ``latest_report``.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target.table}/{BATCH}={batch_id}")
+        folder = f"{target.table}/{BATCH}={batch_id}"
+        if report is None:
+            batch.write.mode("overwrite").parquet(folder)
+            return
+        batch.persist()  # a report may read the aggregates more than once
+        try:
+            report(batch).write.mode("overwrite").parquet(folder)
+        finally:
+            batch.unpersist()
 
     writer = (
-        updates.writeStream.outputMode("update")
+        updates.writeStream.outputMode("update" if report is None else "complete")
         .option("checkpointLocation", target.checkpoint)
         .foreachBatch(write)
         .trigger(availableNow=True)
@@ -89,6 +107,18 @@ def current(spark: SparkSession, target: StreamTarget, key: Sequence[str], schem
     return latest.select(*key, *[F.col("_v")[c].alias(c) for c in values]).select(*schema.fieldNames())
 
 
+def latest_report(spark: SparkSession, target: StreamTarget, schema: StructType) -> DataFrame:
+    """The report of the newest batch, which may be empty."""
+    try:
+        rows = spark.read.schema(schema).option("basePath", target.table).parquet(target.table)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return spark.createDataFrame([], schema)
+    batches = [int(b) for path in rows.inputFiles() for b in re.findall(rf"/{BATCH}=(\d+)/", path)]
+    return rows.where(F.col(BATCH) == max(batches, default=-1)).select(*schema.fieldNames())
+
+
 def rule_counts(stream: DataFrame, rules: Sequence[Rule], lookup: TableResolver | None) -> DataFrame:
     """Running rows and failed rows per rule and load date over arriving rows.
 
@@ -142,3 +172,29 @@ def late_rows(stream: DataFrame, business_date: str = "load_date", arrival: str
         F.count_if(late).alias("late_rows"),
         F.max(F.datediff(F.to_date("_arrival"), F.col("load_date"))).cast("int").alias("max_delay_days"),
     )
+
+
+def feed_arrivals(stream: DataFrame, feed: Sequence[str], arrival: str, hours: int) -> DataFrame:
+    """First and last arrival of every feed in each stretch of ``hours``.
+
+    A silence of more than ``hours`` can't lie within a stretch, so these two
+    times keep all that ``silences`` needs.  State grows with feeds and time,
+    not with rows.
+    """
+    arrived = stream.where(F.col(arrival).isNotNull())
+    return arrived.groupBy(*feed, F.window(arrival, f"{hours} hours").alias("_stretch")).agg(
+        F.min(arrival).alias("_first"), F.max(arrival).alias("_last")
+    )
+
+
+def silences(arrivals: DataFrame, feed: Sequence[str], hours: int) -> DataFrame:
+    """Times of more than ``hours`` in which a feed that had sent before sent nothing.
+
+    ``resumed_at`` is NULL while the feed is still silent, measured against the
+    latest arrival of any feed.
+    """
+    now = F.lit(arrivals.agg(F.max("_last")).first()[0])
+    limit = F.expr(f"INTERVAL '{hours}' HOUR")
+    in_order = Window.partitionBy(*feed).orderBy("_first")
+    gaps = arrivals.select(*feed, F.col("_last").alias("last_seen"), F.lead("_first").over(in_order).alias("resumed_at"))
+    return gaps.where(F.coalesce("resumed_at", now) > F.col("last_seen") + limit)

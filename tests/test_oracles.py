@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tablecheck.plans import history, profiles, retail, tpch
+from tablecheck.plans import history, profiles, retail, streams, tpch
 
 from .conftest import duckdb_rows, rows_of
 
@@ -42,6 +42,8 @@ CASES = [
     (history.batch_failure_diff, history.BATCH_FAILURE_DIFF_SQL, HISTORY),
     (history.failure_rate_anomaly, history.FAILURE_RATE_ANOMALY_SQL, HISTORY),
     (history.batch_publish, history.PUBLISH_SUMMARY_SQL, HISTORY),
+    (history.failure_backlog, history.FAILURE_BACKLOG_SQL, HISTORY),
+    (streams.feed_silence, streams.FEED_SILENCE_SQL, RETAIL),
     (history.history_publish, history.HISTORY_SUMMARY_SQL, HISTORY),
     (history.log_final_rebuild, history.LOG_FINAL_REBUILD_SQL, HISTORY),
     (profiles.column_profile, profiles.COLUMN_PROFILE_SQL, RETAIL),

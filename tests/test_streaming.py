@@ -86,3 +86,40 @@ def test_rule_counts_equal_batch_counts(spark, data_root):
         .agg(F.count(F.lit(1)).alias("rows"), F.count_if("f").alias("failed_rows"))
     )
     assert got == rows_of(batch)
+
+
+FEED_ROWS = "country_cd string, state_cd string, load_tm timestamp_ntz"
+
+
+def _arrive(spark, folder, number, rows):
+    spark.createDataFrame(rows, FEED_ROWS).coalesce(1).write.parquet(f"{folder}/cust_prod_detl_{number}.parquet")
+
+
+def test_silent_feed_is_reported_before_and_after_it_resumes(spark, tmp_path):
+    folder = str(tmp_path / "arrivals")
+    start = dt.datetime(2025, 7, 1, 12)
+    at = lambda hours: start + dt.timedelta(hours=hours)
+    target = monitors.StreamTarget(checkpoint=str(tmp_path / "ckpt"), table=str(tmp_path / "out"))
+    schema = spark.createDataFrame([], FEED_ROWS).schema
+    feed = ("country_cd", "state_cd")
+
+    def report():
+        stream = monitors.arriving_rows(spark, folder, "cust_prod_detl", schema)
+        arrivals = monitors.feed_arrivals(stream, feed, "load_tm", 72)
+        monitors.run_until_caught_up(arrivals, target, report=lambda a: monitors.silences(a, feed, 72))
+        columns = "country_cd string, state_cd string, last_seen timestamp_ntz, resumed_at timestamp_ntz"
+        return rows_of(monitors.latest_report(spark, target, spark.createDataFrame([], columns).schema))
+
+    _arrive(spark, folder, 1, [("USA", "NY", at(0)), ("USA", None, at(0)), ("USA", "NY", at(0)), ("USA", "CA", None)])
+    assert report() == []
+    # Exactly three days are no silence yet.
+    _arrive(spark, folder, 2, [("USA", "NY", at(72))])
+    assert report() == []
+    _arrive(spark, folder, 3, [("USA", "NY", at(73))])
+    assert report() == [("USA", None, at(0), None)]
+    assert report() == [("USA", None, at(0), None)]  # a restart without new rows
+    _arrive(spark, folder, 4, [("USA", None, at(80)), ("USA", "CA", at(80))])
+    assert report() == [("USA", None, at(0), at(80))]
+    # A row that was held up closes the gap, and the report is empty again.
+    _arrive(spark, folder, 5, [("USA", None, at(40))])
+    assert report() == []
