@@ -320,6 +320,21 @@ def summary_counts(ff: FlagFrame) -> DataFrame:
     )
 
 
+def scope_counts(ff: FlagFrame) -> DataFrame:
+    """One row per rule: ``dq_check_id`` and ``tot_rec``, the rows in its scope.
+
+    Reads only the columns that rule filters name, and looks nothing up.
+    """
+    scopes = {r.filter: e["in_scope"] for r, e in zip(ff.rules, ff.exprs)}
+    names = {scope: f"n{i}" for i, scope in enumerate(scopes)}
+    one = ff.source.agg(*[F.count_if(scopes[scope]).alias(n) for scope, n in names.items()])
+    rows = [
+        F.struct(F.lit(r.check_id).cast("int").alias("dq_check_id"), F.col(names[r.filter]).alias("tot_rec"))
+        for r in ff.rules
+    ]
+    return one.select(F.inline(F.array(*rows)))
+
+
 def _row_counts(ff: FlagFrame) -> DataFrame:
     """Per-rule counts from one aggregate over the flag frame's own flags."""
     aggs = []
@@ -643,6 +658,7 @@ __all__ = [
     "FlagFrame",
     "evaluate",
     "summary_counts",
+    "scope_counts",
     "failing_detail",
     "row_flags",
     "rule_labels",

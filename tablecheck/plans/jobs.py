@@ -32,6 +32,7 @@ from ..operators.suite import (
     labelled_detail,
     labelled_summary,
     rule_labels,
+    scope_counts,
     summary_counts,
 )
 from ..rules import FLAG_NAMES, Rule
@@ -93,14 +94,13 @@ def group_source(cfg: Config, group: Group) -> DataFrame:
 def check_group(spark: SparkSession, cfg: Config, group: Group, run: RunInfo, keep: Sequence[str] = ()) -> GroupCheck:
     """Lazy summary and detail of one group's rules.
 
-    The detail carries ``tot_rec`` from the summary through a broadcast join of
-    a frame with one row per rule, whose size is therefore known up front.
+    The detail carries ``tot_rec`` through a broadcast join of a frame with one
+    row per rule, whose size is therefore known up front.
     """
     ff = evaluate(group_source(cfg, group), group.rules, cfg.tables, keep=keep)
     labels = rule_labels(spark, group.rules)
-    counts = summary_counts(ff)
-    summary = labelled_summary(counts, labels, run)
-    totals = labels.join(counts.select("dq_check_id", "tot_rec"), "dq_check_id")
+    summary = labelled_summary(summary_counts(ff), labels, run)
+    totals = labels.join(scope_counts(ff), "dq_check_id")
     detail = labelled_detail(failing_detail(ff), totals, run)
     return GroupCheck(group, summary, detail, ff)
 

@@ -104,6 +104,16 @@ def test_one_source_scan_whatever_the_rule_count(spark, group1):
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
+def test_detail_reads_the_source_once_and_narrow_columns_for_keys_and_totals(spark, group1):
+    cfg, g = group1
+    plan = _plan(check_group(spark, cfg, g, RUN).detail)
+    keys = {(r.duplicate_key, r.filter) for r in g.rules if r.duplicate_key is not None}
+    assert plan.count("cust_prod_detl.parquet") == len(keys) + 2
+    assert plan.count("prod_price:double") == 1  # one scan of whole rows
+    lookups = {(r.column, r.reference) for r in g.rules if r.reference is not None}
+    assert plan.count("country_state_dtl.parquet") == len(lookups)
+
+
 def test_detail_generates_rows_only_for_failures(spark, group1):
     cfg, g = group1
     ff = evaluate(group_source(cfg, g), g.rules, cfg.tables)
