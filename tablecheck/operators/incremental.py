@@ -6,13 +6,14 @@ The store holds, under one folder:
 
 * ``scope/load=N``: per rule, the rows of load N that it covers;
 * ``rows/load=N``: failing rows found by load N that later loads can't change;
-* ``keys-J/load=N``: per key of a duplicate check, its rows up to load N, and for
-  a key of a single row that row's values, so that the row can be reported when
-  a later load repeats its key.
-
-A load reads what the load before it wrote and replaces its own folders, so
-applying it again, also after a stop, changes nothing.  Lookups count as they
-are when a load is checked.
+* ``keys-J/load=N``: per key of a duplicate check in load N, its rows there, and
+  for a single row its values, so that the row can be reported when a later load
+  repeats its key.
+
+A load writes its own keys only, so the store grows with the rows that arrive.
+It reads what earlier loads wrote and replaces its own folders, so applying it
+again, also after a stop, changes nothing.  Lookups count as they are when a
+load is checked.
 """
 
 from __future__ import annotations
@@ -72,6 +73,20 @@ def _fails_alone() -> Column:
     return F.col("mask").bitwiseAND(F.lit(FAILED_BITS)) != 0
 
 
+def _by_key(keyed: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Rows of each key, with the values of a key's only row."""
+    counted = keyed.groupBy(*names).agg(
+        F.sum("n").alias("n"), F.first("row", ignorenulls=True).alias("row"), F.min("arrived").alias("arrived")
+    )
+    return counted.withColumn("row", F.when(F.col("n") == 1, F.col("row")))
+
+
+def _held_by(rows: DataFrame, keys: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The rows whose key is among ``keys`` (NULL equals NULL)."""
+    other = keys.select(*[F.col(c).alias(f"_{c}") for c in names])
+    return rows.join(other, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in names], "left_semi")
+
+
 def add_load(store: Warehouse, rules: Sequence[Rule], lookup: TableResolver, rows: DataFrame, load: int) -> None:
     """Check the rows of load number ``load`` (from 0 on, in order) and store the results."""
     scopes = [Rule(r.check_id, r.column, filter=r.filter) for r in rules]
@@ -81,14 +96,15 @@ def add_load(store: Warehouse, rules: Sequence[Rule], lookup: TableResolver, row
     for j, ((key, where), members) in enumerate(_duplicate_checks(rules)):
         names = [f"k{i}" for i in range(len(key))]
         keyed = _keyed_rows(rows, key, where, members, lookup, load)
+        store.write_plain(f"keys-{j}/load={load}", _by_key(keyed, names))
+        touched = store.read_plain(f"keys-{j}/load={load}")
         if load > 0:
-            keyed = store.read_plain(f"keys-{j}/load={load - 1}").unionByName(keyed)
-        counted = keyed.groupBy(*names).agg(F.sum("n").alias("n"), F.first("row").alias("row"), F.min("arrived").alias("arrived"))
-        store.write_plain(f"keys-{j}/load={load}", counted.withColumn("row", F.when(F.col("n") == 1, F.col("row"))))
-        repeated = store.read_plain(f"keys-{j}/load={load}").where("n > 1").select(*[F.col(c).alias(f"_{c}") for c in names])
-        same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in names]
+            stored = store.read_plain(f"keys-{j}").where(F.col("load") < load).drop("load")
+            earlier = _by_key(_held_by(stored, touched, names), names)
+            keyed, touched = keyed.unionByName(earlier), touched.unionByName(earlier)
+        repeated = touched.groupBy(*names).agg(F.sum("n").alias("n")).where("n > 1")
         # Rows of this load, and single rows of earlier ones whose key it repeats.
-        turned = keyed.where(F.col("row").isNotNull()).join(repeated, same, "left_semi")
+        turned = _held_by(keyed.where(F.col("row").isNotNull()), repeated, names)
         found.append(_reported(turned, KEY_REPEATED, F.when(_fails_alone(), F.col("arrived")).otherwise(F.lit(load))))
     for part, failing in enumerate(found):
         store.write_plain(f"rows/load={load}/part={part}", failing)
@@ -97,10 +113,13 @@ def add_load(store: Warehouse, rules: Sequence[Rule], lookup: TableResolver, row
 def failing_rows(store: Warehouse, rules: Sequence[Rule], load: int) -> DataFrame:
     """Every failing row per rule after ``load``, with the loads that brought it and made it fail."""
     rows = store.read_plain("rows").where(F.col("load") <= load).drop("load", "part")
-    for j, _ in enumerate(_duplicate_checks(rules)):
-        single = store.read_plain(f"keys-{j}/load={load}").where("n = 1")
-        failing = single.withColumn("row", F.filter("row", lambda r: r["mask"].bitwiseAND(F.lit(FAILED_BITS)) != 0))
-        rows = rows.unionByName(_reported(failing, KEY_UNIQUE, F.col("arrived")))
+    for j, ((key, _), _) in enumerate(_duplicate_checks(rules)):
+        stored = store.read_plain(f"keys-{j}").where(F.col("load") <= load)
+        # Values of rows that fail nothing else needn't be shuffled.
+        failing = F.filter("row", lambda r: r["mask"].bitwiseAND(F.lit(FAILED_BITS)) != 0)
+        stored = stored.withColumn("row", F.when(F.size(failing) > 0, failing))
+        single = _by_key(stored, [f"k{i}" for i in range(len(key))]).where(F.col("row").isNotNull())
+        rows = rows.unionByName(_reported(single, KEY_UNIQUE, F.col("arrived")))
     return rows
 
 

@@ -64,6 +64,14 @@ def test_load_without_rows_changes_nothing(spark):
     assert rows_of(failing_rows(store, RULES, 1)) == before
 
 
+def test_load_stores_its_own_keys_only(spark):
+    store = Warehouse.fresh(spark, "test")
+    add_load(store, RULES, None, spark.range(1000).selectExpr("CAST(id AS int) AS id", "'a' AS v"), 0)
+    add_load(store, RULES, None, _frames(spark)[1], 1)
+    assert store.read_plain("keys-0/load=0").count() == 1000
+    assert rows_of(store.read_plain("keys-0/load=1").select("k0", "n")) == [(1, 1), (2, 1), (4, 2)]
+
+
 def test_changed_threshold_and_removed_rule(spark, data_root):
     old = common.config(spark, f"{data_root}/sf0.001")
     catalog = old.catalog.where("dq_check_id <> 21")
