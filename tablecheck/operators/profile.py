@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from ..sources.warehouse import settled
+
 # A value of only white space; (?U) makes \s cover Unicode spaces too.
 BLANK = r"(?U)^\s+$"
 
@@ -30,9 +32,8 @@ def long_form(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.select(F.inline(pairs))
 
 
-def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``column_name``, ``value`` and ``cnt`` rows per distinct value (NULL is one value)."""
-    return long_form(df, columns).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("cnt"))
+# Longer values are counted by their digest.
+SHORT = 64
 
 
 def _short(value: Column) -> Column:
@@ -40,7 +41,7 @@ def _short(value: Column) -> Column:
 
     Together with the value's length it tells all values apart.
     """
-    return F.when(F.length(value) > 64, F.sha2(value, 256)).otherwise(value)
+    return F.when(F.length(value) > SHORT, F.sha2(value, 256)).otherwise(value)
 
 
 def column_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -141,22 +142,27 @@ def suggest_rules(
     ``support``, the share of rows that would pass it.
 
     * not-null when at most ``1 - min_support`` of values are NULL or empty;
-    * allowed values when the values holding at least ``min_share`` of the
-      non-missing rows (one spelling per trimmed, upper-cased value) cover
-      ``min_value_coverage`` of them;
+    * allowed values when the values of up to 64 characters holding at least
+      ``min_share`` of the non-missing rows (one spelling per trimmed,
+      upper-cased value) cover ``min_value_coverage`` of them;
     * length bounds from the 1st and 99th length percentiles;
     * a format when one of ``FORMATS`` matches ``min_support`` of the values.
     """
     columns = list(columns) if columns is not None else text_columns(df)
-    counts = value_counts(df, columns)
-    v = F.col("value")
+    v, length = F.col("value"), F.col("length")
+    shapes = [v.rlike(p).alias(f"fmt{i}") for i, (p, _) in enumerate(FORMATS)]
+    # One pass over the table; every suggestion is made from these counts.
+    counts = settled(
+        long_form(df, columns)
+        .groupBy("column_name", _short(v).alias("value"), F.length(v).alias("length"), *shapes)
+        .agg(F.count(F.lit(1)).alias("cnt"))
+    )
     missing = v.isNull() | (v == F.lit(""))
     totals = counts.groupBy("column_name").agg(
         F.sum("cnt").alias("rows"),
         F.sum(F.when(~missing, F.col("cnt"))).alias("present"),
         F.sum(F.when(missing, F.col("cnt"))).alias("missing"),
-        F.count_distinct(F.when(~missing, v)).alias("distinct"),
-        *[F.sum(F.when(v.rlike(p), F.col("cnt"))).alias(f"fmt{i}") for i, (p, _) in enumerate(FORMATS)],
+        *[F.sum(F.when(F.col(f"fmt{i}"), F.col("cnt"))).alias(f"fmt{i}") for i in range(len(FORMATS))],
     )
     not_null = totals.where(F.coalesce(F.col("missing"), F.lit(0)) <= F.lit(1 - min_support) * F.col("rows")).select(
         "column_name",
@@ -169,7 +175,7 @@ def suggest_rules(
     # after trimming and upper-casing only the most frequent is allowed; the
     # others are the dirty variants a values check should catch.
     candidates = (
-        counts.where(~missing)
+        counts.where(~missing & (length <= SHORT))
         .join(totals.select("column_name", "present"), "column_name")
         .where(F.col("cnt") >= F.lit(min_share) * F.col("present"))
         .withColumn("_norm", F.upper(F.trim(v)))
@@ -197,19 +203,20 @@ def suggest_rules(
         F.concat(F.lit("("), F.array_join(quoted, ","), F.lit(")")).alias("parameter"),
         (F.col("covered") / F.col("rows")).alias("support"),
     )
+    # One row per column and distinct length.
+    lengths = counts.where(v.isNotNull()).groupBy("column_name", "length").agg(F.sum("cnt").alias("cnt"))
+    of_column = Window.partitionBy("column_name")
+    share = F.sum("cnt").over(of_column.orderBy("length")) / F.sum("cnt").over(of_column)
     bounds = (
-        long_form(df, columns)
-        .where(F.col("value").isNotNull())
+        lengths.withColumn("_share", share)
         .groupBy("column_name")
-        .agg(F.percentile_approx(F.length("value"), [0.01, 0.99], 10000).alias("_b"))
-        .select("column_name", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"))
+        .agg(*[F.min(F.when(F.col("_share") >= p, length)).alias(n) for n, p in (("_lo", 0.01), ("_hi", 0.99))])
     )
-    # Support of the bounds: non-NULL values within them, from the value counts.
+    # Support of the bounds: non-NULL values within them.
     within = (
-        counts.where(v.isNotNull())
-        .join(bounds, "column_name")
+        lengths.join(bounds, "column_name")
         .groupBy("column_name", "_lo", "_hi")
-        .agg(F.sum(F.when(F.length(v).between(F.col("_lo"), F.col("_hi")), F.col("cnt"))).alias("_in"))
+        .agg(F.sum(F.when(length.between(F.col("_lo"), F.col("_hi")), F.col("cnt"))).alias("_in"))
         .join(totals.select("column_name", "rows"), "column_name")
     )
     length_rule = within.select(

@@ -67,3 +67,22 @@ def test_rule_suggestions(spark, sf001, column, check):
     got = {(r["column_name"], r["check"]): r for r in profile.suggest_rules(df).collect()}
     assert (column, check) in got
     assert 0 < got[(column, check)]["support"] <= 1
+
+
+def test_suggestions_for_a_small_table(spark):
+    # Made up for the test: two colours and a misspelt one, dates, and a long text in most rows.
+    rows = [("RED" if i % 2 else "BLUE", "2025-01-02", "x" * 100) for i in range(199)] + [("red ", None, "short")]
+    got = {tuple(r)[:3]: round(r["support"], 3) for r in profile.suggest_rules(spark.createDataFrame(rows, "c string, d string, t string")).collect()}
+    assert got == {
+        ("c", "null_chk", "Y"): 1.0,
+        ("c", "lov_chk", "('BLUE','RED')"): 0.995,
+        ("c", "len_chk", "(3,4)"): 1.0,
+        ("c", "format_chk", "'^[A-Z]+$'"): 0.995,
+        ("d", "null_chk", "Y"): 0.995,
+        ("d", "lov_chk", "('2025-01-02')"): 0.995,
+        ("d", "len_chk", "(10,10)"): 0.995,
+        ("d", "format_chk", "'^[0-9]{4}-[0-9]{2}-[0-9]{2}$'"): 0.995,
+        ("t", "null_chk", "Y"): 1.0,
+        ("t", "len_chk", "(100,100)"): 0.995,
+        ("t", "format_chk", "'^[A-Za-z]+$'"): 1.0,
+    }
