@@ -44,13 +44,16 @@ def dated_reference(rows: DataFrame, column: str, date: str, lookup: DataFrame)
         "value", F.greatest(number("valid_from"), earliest).alias("first"), F.least(number("valid_to"), latest + 1).alias("end")
     ).where(F.col("first") < F.col("end"))
     spans = _disjoint(periods).select("value", "first", "end", F.explode(F.sequence(span(F.col("first")), span(F.col("end") - 1))).alias("span"))
+    # A lookup may have as many values as the table has rows, so neither join sends it whole to every task.
     dated = counts.withColumn("span", span(number("day"))).alias("r").join(
-        spans.alias("p"),
+        spans.hint("merge").alias("p"),
         (F.col("r.value") == F.col("p.value")) & (F.col("r.span") == F.col("p.span")) & (number("day") >= F.col("first")) & (number("day") < F.col("end")),
         "left",
     )
-    judged = dated.select("r.value", "n", F.col("first").isNotNull().alias("valid")).join(known, "value", "left")
-    total = lambda failing: F.sum(F.when(failing, F.col("n")).otherwise(0))
-    return judged.groupBy("value").agg(
-        F.sum("n").alias("rows"), total(F.col("known").isNull()).alias("unknown_rows"), total(F.col("known") & ~F.col("valid")).alias("outdated_rows")
-    ).where("unknown_rows > 0 OR outdated_rows > 0")
+    failing = dated.groupBy("r.value").agg(
+        F.sum("n").alias("rows"), F.sum(F.when(F.col("first").isNull(), F.col("n")).otherwise(0)).alias("failing")
+    ).where("failing > 0")
+    part = lambda held: F.when(held, F.col("failing")).otherwise(0)
+    return failing.join(known.hint("merge"), "value", "left").select(
+        "value", "rows", part(F.col("known").isNull()).alias("unknown_rows"), part(F.col("known")).alias("outdated_rows")
+    )

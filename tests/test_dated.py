@@ -30,3 +30,9 @@ def test_equals_a_look_at_every_period(spark):
     assert found == {v: c for v, c in expected.items() if c[1] or c[2]}
     assert dated_reference(checked.limit(0), "v", "d", lookup).count() == 0
     assert dated_reference(checked, "v", "d", lookup.limit(0)).agg({"unknown_rows": "sum"}).first()[0] == len(rows)
+
+
+def test_the_lookup_is_never_sent_whole_to_every_task(spark, capsys):
+    lookup = spark.range(100).selectExpr("id AS value", "DATE '2020-01-01' AS valid_from", "CAST(NULL AS DATE) AS valid_to")
+    dated_reference(spark.range(200).selectExpr("id AS v", "DATE '2020-06-01' AS d"), "v", "d", lookup).explain()
+    assert "Broadcast" not in capsys.readouterr().out
