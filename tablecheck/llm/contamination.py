@@ -28,7 +28,8 @@ BROADCAST_ROWS = 500_000
 def words(text: Column) -> Column:
     """The words of a text, in order; none for null."""
     lower = F.translate(F.coalesce(text, F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    return F.regexp_extract_all(lower, F.lit(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"), F.lit(0))
+    # Naming the characters that belong to words is several times faster than naming the others.
+    return F.regexp_extract_all(lower, F.lit(r"[0-9a-z\x{80}-\x{10FFFF}]+"), F.lit(0))
 
 
 def _windows(items: DataFrame, counts: DataFrame, window: int) -> DataFrame:

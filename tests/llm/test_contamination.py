@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import re
 
+from pyspark.sql import functions as F
+
 from tablecheck.llm import contamination
 
 # Made-up texts.
@@ -50,3 +52,9 @@ def test_words_may_stand_some_places_off(spark):
     tests = spark.createDataFrame([(7, "a b c d e")], "item_id int, text string")
     found = {s: {(r["id"][0], r["exact"]) for r in contamination.matches(docs, tests, window=5, slop=s).collect() if r["start"] < 2} for s in (0, 1)}
     assert found == {0: {(2, True)}, 1: {(1, False), (2, True), (2, False), (3, False)}}
+
+
+def test_words_are_split_at_the_same_characters(spark):
+    text = "a".join(map(chr, [*range(1, 0x180), 0x2028, 0xD7FF, 0xE000, 0xFFFD, 0x1F600, 0x10FFFF]))
+    found = spark.createDataFrame([(text,)], "text string").select(contamination.words(F.col("text"))).first()[0]
+    assert found == _words(text)
