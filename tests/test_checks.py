@@ -195,3 +195,12 @@ def test_rule_with_empty_scope_passes(spark):
     assert (row["tot_rec"], row["null_chk_cnt"], row["failed_rows"]) == (0, 0, 0)
     assert row["failed_pct"] is None and row["verdict"] == "PASS"
     assert row["load_time"] == "20260101000000"
+
+
+def test_large_lookups_are_hashed_not_sorted(spark, capsys):
+    rule = Rule(check_id=1, column="id", row_key=("id",), reference=Reference("known", "id"))
+    flags = row_flags(evaluate(spark.range(600_010), [rule], lambda schema, table: spark.range(10, 600_010)), 1)
+    flags.explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+    assert flags.where("refchk = 1").count() == 10
