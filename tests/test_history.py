@@ -223,3 +223,21 @@ def test_publish_history_leaves_open_batches_out(spark):
         assert rows_of(published) == [(1, 1, 7, 1, "FAIL"), (1, 1, 8, 0, "PASS")]
         assert [r["dq_check_id"] for r in wh.read("dq_result_detl").collect()] == [7]
         assert wh.read("dq_log_detl").count() == 4
+
+
+def test_publishing_writes_detail_table_by_table(spark):
+    together = []
+
+    class Recording(Warehouse):
+        def replace_partitions(self, table, df):
+            together.append(table)
+            super().replace_partitions(table, df)
+
+    wh = Recording(spark, Warehouse.fresh(spark, "test").root)
+    columns = "dq_batch_id bigint, src_tbl string, dq_app_id string, dq_check_id int, dq_run_time string, rowkeyval string"
+    detail = lambda *rows: spark.createDataFrame([(5, table, "1", check, time, key) for table, check, time, key in rows], columns)
+    wh.append("dq_result_detl", detail(("a", 1, "1", "old"), ("gone", 3, "1", "old")))
+    wh.append("dq_result_detl_stg", detail(("a", 1, "1", "stale"), ("a", 1, "2", "x"), ("b", 2, "2", "y")))
+    batch_publish(spark, wh, 1, RUN.load_time, 5)
+    assert rows_of(wh.read("dq_result_detl").select("src_tbl", "rowkeyval")) == [("a", "x"), ("b", "y")]
+    assert "dq_result_detl" not in together
