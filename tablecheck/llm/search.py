@@ -2,13 +2,18 @@
 
 Documents are dealt into shards of bounded size.  Each shard builds an inverted
 index whose postings are cut into blocks of neighbouring documents, with each
-term's largest contribution per block.  For a query the sums of these maxima
-bound every block: the most promising blocks are scored first, and of the others
-only those whose bound reaches the k-th best score so far.  Words found in many
-documents would let no block be skipped; their part of the score is computed for
-all documents of the shard at once, and only the other words need bounds.  Scores use the
-collection's own statistics, so the best of all shards' results are exactly the
-best of the whole collection.
+term's largest contribution per block.
+
+A shard first bounds the scores of its documents for many queries at once, in
+single precision.  Documents whose bound misses the k-th best score found so far
+are skipped, and with them most shards for most queries.  The few others are
+scored exactly.  Where many documents are left, as among copies, the sums of the
+blocks' maxima bound every block: the most promising blocks are scored first, and
+of the others only those whose bound reaches the k-th best score so far.  Words
+found in many documents would let no block be skipped; their part of the score is
+computed for all documents of the shard at once.  Scores use the collection's own
+statistics, so the best of all shards' results are exactly the best of the whole
+collection.
 """
 
 from __future__ import annotations
@@ -34,6 +39,10 @@ GROUP_BYTES = 32 << 20  # of queries broadcast at a time
 # A word is common when at least one document in this many holds it.
 COMMON = 16
 
+BATCH_QUERIES, BATCH_POSTINGS = 128, 1 << 20  # bounded at a time
+MATRIX_WORDS = 1024  # the commonest ones; sums of so many in single precision are off by less than ROUNDING
+ROUNDING = 1e-3
+
 
 def terms(text: Column) -> Column:
     """Hashes of the lower-cased words of a text, in order; none for null."""
@@ -72,6 +81,22 @@ def index_arrays(documents: list[np.ndarray]) -> tuple[np.ndarray, ...]:
     return tuple(a.astype("i4") for a in (lengths, doc, count, run)) + (terms, term_run.astype("i4"))
 
 
+class Queries:
+    """Some queries, given as rows of id, terms, weights and whether each term is common."""
+
+    def __init__(self, rows: list[tuple]):
+        ids, terms, weights, common = zip(*rows)
+        self.ids = list(ids)
+        self.start = np.cumsum([0, *map(len, terms)])
+        self.terms, word = np.unique(np.concatenate(terms), return_inverse=True)
+        self.word, self.weight, self.common = word.astype("i4"), np.concatenate(weights), np.concatenate(common)
+
+    def words(self, number: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """One query's terms, weights and common terms."""
+        own = slice(self.start[number], self.start[number + 1])
+        return self.terms[self.word[own]], self.weight[own], self.common[own]
+
+
 class Shard:
     """The inverted index of some documents, from the arrays of :func:`index_arrays`."""
 
@@ -83,8 +108,86 @@ class Shard:
         self.run_end = np.r_[self.run[1:], len(self.doc)][: len(self.run)]
         self.run_block = self.doc[self.run] // BLOCK_DOCUMENTS
         self.term_run_end = np.r_[self.term_run[1:], len(self.run)][: len(self.terms)]
+        self.first = self.run[self.term_run].astype("i8")
+        self.held = np.diff(np.r_[self.first, len(self.doc)])  # documents with each term
+        by_doc = np.argsort(self.doc.astype("u2") if self.documents < 1 << 16 else self.doc, kind="stable")
+        self.doc_terms, self.doc_impacts = np.repeat(np.arange(len(self.terms), dtype="i4"), self.held)[by_doc], self.impact[by_doc]
+        self.doc_first = np.r_[0, np.cumsum(np.bincount(self.doc, minlength=self.documents))]
+        self.asked = np.zeros(len(self.terms))
         self.common_impacts: dict[int, np.ndarray] = {}
 
+    def find(self, asked: Queries, needed: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each query that has any: its number, the ``k`` best documents that score what it ``needed``, and their scores."""
+        for number, docs in self.within_reach(asked, needed, k):
+            if len(docs) > 4 * k:
+                docs, scores = self.best(*asked.words(number), k, needed[number])
+            else:
+                scores = self.scores(docs, *asked.words(number))
+                order = np.argsort(-scores, kind="stable")[:k]
+                order = order[scores[order] >= needed[number] * (1 - 1e-9)]
+                docs, scores = docs[order], scores[order]
+            if len(docs):
+                yield number, docs, scores
+
+    def within_reach(self, asked: Queries, needed: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray]]:
+        """The numbers of queries, each with the documents that may be among its ``k`` best and score what it ``needed``.
+
+        Common words are summed as a product of matrices, the others posting by posting.
+        """
+        if not len(self.terms):
+            return
+        at = np.minimum(np.searchsorted(self.terms, asked.terms), len(self.terms) - 1)
+        first, held = self.first[at], np.where(self.terms[at] == asked.terms, self.held[at], 0)
+        dense = np.flatnonzero(held * COMMON >= self.documents)
+        dense = dense[np.argsort(-held[dense])[:MATRIX_WORDS]]
+        row = np.full(len(at), -1)
+        row[dense] = np.arange(len(dense))
+        matrix, postings = np.zeros((len(dense), self.documents), "f4"), _ranges(first[dense], first[dense] + held[dense])
+        matrix[np.repeat(row[dense], held[dense]), self.doc[postings]] = self.impact[postings]
+        held[dense] = 0
+        batch = np.arange(len(asked.ids)) // BATCH_QUERIES + np.r_[0, np.cumsum(held[asked.word])][asked.start[1:]] // BATCH_POSTINGS
+        cuts = np.flatnonzero(np.diff(batch, prepend=-1, append=-1))
+        least = np.maximum(needed * (1 - ROUNDING), np.finfo("f4").tiny).astype("f4")
+        for begin, end in zip(cuts, cuts[1:]):
+            own = slice(asked.start[begin], asked.start[end])
+            word, weight = asked.word[own], asked.weight[own]
+            query = np.repeat(np.arange(end - begin), np.diff(asked.start[begin : end + 1]))
+            common = row[word] >= 0
+            weights = np.zeros((end - begin, len(dense)), "f4")
+            weights[query[common], row[word[common]]] = weight[common]
+            times, postings = held[word], _ranges(first[word], first[word] + held[word])
+            place, part = np.repeat(query * self.documents, times), np.repeat(weight, times)
+            place += self.doc.take(postings)
+            part *= self.impact.take(postings)
+            scores = weights @ matrix
+            scores += np.bincount(place, part, scores.size).reshape(scores.shape)
+            reached = scores >= least[begin:end, None]
+            for i in np.flatnonzero(reached.any(axis=1)):
+                docs = np.flatnonzero(reached[i])
+                if len(docs) > k:
+                    some = scores[i, docs]
+                    docs = docs[some >= np.partition(some, -k)[-k] * (1 - ROUNDING)]
+                yield int(begin + i), docs
+
+    def scores(self, docs: np.ndarray, query: np.ndarray, weights: np.ndarray, common: np.ndarray) -> np.ndarray:
+        """The scores of some documents, summed in the order of :meth:`best`, so that equal texts get equal scores."""
+        at, weights, common = self.known(query, weights, common)
+        first, end = self.doc_first[docs], self.doc_first[docs + 1]
+        doc, own = np.repeat(np.arange(len(docs)), end - first), _ranges(first, end)
+        scores, term, impact = np.zeros(len(docs)), self.doc_terms[own], self.doc_impacts[own]
+        for some in (common, ~common):
+            self.asked[at[some]] = weights[some]
+            scores += np.bincount(doc, self.asked[term] * impact, len(docs))
+            self.asked[at[some]] = 0
+        return scores
+
+    def known(self, query: np.ndarray, weights: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The places in ``terms`` of a query's terms that occur here, with their weights and whether they are common."""
+        at = np.searchsorted(self.terms, query)
+        known = at < len(self.terms)
+        known[known] = self.terms[at[known]] == query[known]
+        return at[known], weights[known], common[known]
+
     def impacts(self, at: int) -> np.ndarray:
         """One term's contribution to every document, kept for the next query."""
         if at not in self.common_impacts:
@@ -94,10 +197,7 @@ class Shard:
 
     def best(self, query: np.ndarray, weights: np.ndarray, common: np.ndarray, k: int, needed: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` best documents that score ``needed``, the first of equal ones, and their scores."""
-        at = np.searchsorted(self.terms, query)
-        known = at < len(self.terms)
-        known[known] = self.terms[at[known]] == query[known]
-        at, weights, common = at[known], weights[known], common[known]
+        at, weights, common = self.known(query, weights, common)
         scores, part = np.zeros(self.documents), np.empty(self.documents)
         for i, weight in zip(at[common], weights[common]):
             scores += np.multiply(self.impacts(i), weight, out=part)
@@ -133,17 +233,17 @@ def _store_index(docs: DataFrame, shards: int, path: str) -> int:
     def built(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("id", na_position="first")
         arrays = [a.tobytes() for a in index_arrays(list(rows["terms"]))]
-        return pd.DataFrame([(int(rows["shard"].iloc[0] + 1).bit_length() - 1, rows["id"].tolist(), *arrays)], columns=["round", "ids", *ARRAYS])
+        return pd.DataFrame([(max(0, int(rows["shard"].iloc[0] + 1).bit_length() - 3), rows["id"].tolist(), *arrays)], columns=["round", "ids", *ARRAYS])
 
     # By ranges, about one shard a partition: a task holds one index at a time.
     dealt = docs.withColumn("shard", F.pmod(F.xxhash64("id", F.size("terms")), F.lit(shards)).cast("int")).repartitionByRange(shards, "shard")
     schema = f"round int, ids array<{id_type}>, " + ", ".join(f"{name} binary" for name in ARRAYS)
     dealt.groupBy("shard").applyInPandas(built, schema).write.partitionBy("round").option("compression", "zstd").parquet(path)
-    return shards.bit_length()
+    return max(1, shards.bit_length() - 2)
 
 
-def _groups(queries: DataFrame) -> Iterator[list[tuple]]:
-    """The queries in groups of at most ``GROUP_BYTES``, each with its terms, weights and common terms.
+def _groups(queries: DataFrame) -> Iterator[Queries]:
+    """The queries in groups of at most ``GROUP_BYTES``.
 
     The driver holds one group at a time.
     """
@@ -154,7 +254,7 @@ def _groups(queries: DataFrame) -> Iterator[list[tuple]]:
     )
     for part, group in dealt.select("part", "group").distinct().orderBy("part", "group").collect():  # a row per group
         rows = dealt.where((F.col("part") == part) & (F.col("group") == group)).select("query_id", "terms", "weights", "common").toPandas()
-        yield [(q, np.array(t, np.int64), np.array(w), np.array(c, bool)) for q, t, w, c in rows.itertuples(index=False)]
+        yield Queries([(q, np.array(t, np.int64), np.array(w), np.array(c, bool)) for q, t, w, c in rows.itertuples(index=False)])
 
 
 def search(docs: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -165,7 +265,7 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "doc_
     empty texts neither find nor are found.  Rows that repeat are found each.
 
     Each shard's index is stored once in the shared folder.  Queries go to the
-    shards by broadcast, in groups of bounded size and in rounds of 1, 2, 4, ...
+    shards by broadcast, in groups of bounded size and in rounds of 7, 8, 16, ...
     shards: a round returns only what reaches the k-th best score of those before.
     """
     spark = docs.sparkSession
@@ -195,10 +295,12 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "doc_
                 for ids, *arrays in rows.itertuples(index=False):
                     kinds = ("i8" if name == "terms" else "i4" for name in ARRAYS)
                     shard, ids = Shard([np.frombuffer(a, kind) for a, kind in zip(arrays, kinds)], mean_length or 0.0), np.array(ids)
-                    for query, words, weights, common in sent.value:
-                        best, scores = shard.best(words, weights, common, k, needed.value.get(query, 0.0))
-                        if len(best):
-                            yield pd.DataFrame({"query_id": query, "id": ids[best], "score": scores})
+                    least = np.array([needed.value.get(query, 0.0) for query in sent.value.ids])
+                    best = list(shard.find(sent.value, least, k))
+                    if best:
+                        numbers, places, scores = zip(*best)
+                        queries = np.repeat(np.array(sent.value.ids)[list(numbers)], [len(p) for p in places])
+                        yield pd.DataFrame({"query_id": queries, "id": ids[np.concatenate(places)], "score": np.concatenate(scores)})
 
         return found
 

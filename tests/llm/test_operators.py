@@ -230,6 +230,32 @@ def test_a_shard_finds_no_more_than_asked_for():
         assert found.tolist() == list(range(10)) and len(set(scores)) == 1
 
 
+def test_search_over_many_shards_finds_what_one_shard_finds(spark, monkeypatch):
+    # Made-up words, the first ones in most texts; fifty texts are copies.
+    draw = np.random.default_rng(5)
+    texts = [" ".join(f"w{w}" for w in draw.zipf(1.3, 30) if w < 500) for _ in range(250)] + ["w1 w7 w400 w401"] * 50
+    docs = spark.createDataFrame([(int(i), t) for i, t in zip(draw.permutation(300), texts)], "doc_id bigint, text string")
+    queries = docs.where("doc_id % 7 = 0").select(F.col("doc_id").alias("query_id"), "text")
+    whole = search.search(docs, queries, k=3).collect()
+    for name, value in (("SHARD_DOCUMENTS", 12), ("GROUP_BYTES", 6000), ("BATCH_QUERIES", 4), ("BATCH_POSTINGS", 50), ("MATRIX_WORDS", 5)):
+        monkeypatch.setattr(search, name, value)
+    dealt = search.search(docs, queries, k=3).collect()
+    assert len(whole) > 100 and sorted(dealt) == sorted(whole)
+
+
+def test_a_shard_scores_only_documents_within_reach():
+    draw = np.random.default_rng(6)
+    shard = search.Shard(search.index_arrays([np.sort(draw.integers(0, 300, 40)) for _ in range(200)]), 40.0)
+    rows = [(i, np.unique(draw.integers(0, 300, 40)), draw.random(40), np.zeros(40, bool)) for i in range(20)]
+    rows = [(i, t, w[: len(t)], c[: len(t)]) for i, t, w, c in rows]
+    every = [shard.best(*row[1:], 200) for row in rows]
+    needed = np.array([scores[2] if i % 2 else scores[0] * 1.01 for i, (_, scores) in enumerate(every)])
+    reached = {i: docs.tolist() for i, docs in shard.within_reach(search.Queries(rows), needed, 10)}
+    found = {i: (docs.tolist(), scores.tolist()) for i, docs, scores in shard.find(search.Queries(rows), needed, 10)}
+    assert list(reached) == list(range(1, 20, 2)) and max(map(len, reached.values())) < 6
+    assert found == {i: (every[i][0][:3].tolist(), every[i][1][:3].tolist()) for i in range(1, 20, 2)}
+
+
 def test_quality_on_held_out_rows(spark, data_root):
     documents, labels = (spark.read.parquet(f"{data_root}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
     rated = quality.rated_documents(labels)
