@@ -204,3 +204,17 @@ def test_large_lookups_are_hashed_not_sorted(spark, capsys):
     plan = capsys.readouterr().out
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
     assert flags.where("refchk = 1").count() == 10
+
+
+def test_integer_types_take_exactly_the_values_they_can_hold(spark):
+    texts = ["127", "128", "-128", "-129", " +5 ", "1.0", "", None, "0" * 50 + "5", "9" * 50, str(2**63 - 1), str(2**63), str(-(2**63)), "2147483648"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    flags = df.select("t", *[checks.type_flag(F.col("t"), name).alias(name) for name in ("tinyint", "int", "bigint")])
+
+    def fails(text, bits):
+        digits = text is not None and text.strip().lstrip("+-").isdigit()
+        return int(text is not None and not (digits and -(2 ** (bits - 1)) <= int(text) < 2 ** (bits - 1)))
+
+    assert [tuple(r) for r in flags.collect()] == [(t, fails(t, 8), fails(t, 32), fails(t, 64)) for t in texts]
+    # Casts to integer types raise an error inside Spark for each value that doesn't fit.
+    assert "as tinyint)" not in flags._jdf.queryExecution().optimizedPlan().toString().lower()

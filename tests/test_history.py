@@ -241,3 +241,13 @@ def test_publishing_writes_detail_table_by_table(spark):
     batch_publish(spark, wh, 1, RUN.load_time, 5)
     assert rows_of(wh.read("dq_result_detl").select("src_tbl", "rowkeyval")) == [("a", "x"), ("b", "y")]
     assert "dq_result_detl" not in together
+
+
+def test_rows_that_count_are_found_without_sorting_the_detail(spark):
+    wh = Warehouse.fresh(spark, "test")
+    columns = "dq_app_id string, dq_batch_id bigint, dq_check_id int, dq_run_time string, rowkeyval string"
+    rows = [("1", 5, 7, "202601010000", "old"), ("1", 5, 7, "202601010005", "new"), ("1", 5, 8, "202601010000", "only"), ("1", 5, 9, None, "untimed")]
+    wh.write_plain("detail", spark.createDataFrame(rows, columns))
+    counting = history.counting_detail(wh.read_plain("detail"))
+    assert sorted(r["rowkeyval"] for r in counting.collect()) == ["new", "only"]
+    assert "SortAggregate" not in counting._jdf.queryExecution().executedPlan().toString()
