nightly_run: count failing rows as written instead of evaluating rules twice

Symptom: a batch run read each checked table up to six times, and its failing rows three times more to publish them.
Evidence: the summary evaluated all rules and counted repeated keys, then the detail did the same again; publishing shuffled all failing rows to find each rule's latest run, although a batch has only a few runs.
Fix: the failing rows are written first and the summary counts them there. Publishing lists the runs of the batch once and copies the rows without a shuffle. A summary asked for by itself is computed as before.
Effect: at 1 GB of input CPU 1775 -> 1660 s, shuffle 7.38 -> 4.64 GB, spill 0.00 -> 0.00 GB, read 4.25 -> 2.73 GB, longest task 44 -> 16 s, peak JVM execution memory of a task 671 -> 386 MB; at 6 GB of input CPU 8302 -> 7255 s, shuffle 58.23 -> 41.13 GB, spill 0.00 -> 0.00 GB, read 26.36 -> 16.95 GB, longest task 331 -> 39 s, peak JVM execution memory of a task 1191 -> 671 MB; with hot keys, at 1 GB of input CPU 1948 -> 1454 s, shuffle 7.34 -> 4.61 GB, spill 0.00 -> 0.00 GB, read 4.23 -> 2.72 GB, longest task 53 -> 16 s, peak JVM execution memory of a task 671 -> 386 MB.

@@ -203,18 +203,22 @@ def failed(prefix: str = "") -> Column:
     return out
 
 
-def counting_detail(detail: DataFrame) -> DataFrame:
+def counting_detail(detail: DataFrame, runs: DataFrame | None = None) -> DataFrame:
     """Staged detail rows that count: with a batch id and from the latest run.
 
     Adds ``app``.  The latest run time per application, batch and rule is a
     small grouped aggregate joined back, so a rule with very many failing rows
-    never lands in one task.
+    never lands in one task.  ``runs`` has the runs of one batch, where they are
+    known: then the detail is read once and its rows stay where they are.
     """
     d = detail.where(F.col("dq_batch_id").isNotNull()).withColumn("app", app_id())
+    known = detail if runs is None else runs
     # A rule has few run times in a batch.  For the greatest of all texts Spark would sort the rows.
-    latest = d.groupBy(
-        F.col("app").alias("_app"), F.col("dq_batch_id").alias("_batch"), F.col("dq_check_id").alias("_rule")
+    latest = known.groupBy(
+        app_id().alias("_app"), F.col("dq_batch_id").alias("_batch"), F.col("dq_check_id").alias("_rule")
     ).agg(F.array_max(F.collect_set("dq_run_time")).alias("_latest"))
+    if runs is not None:
+        latest = F.broadcast(latest)
     cond = (
         F.col("app").eqNullSafe(F.col("_app"))
         & (F.col("dq_batch_id") == F.col("_batch"))

@@ -22,7 +22,7 @@ joined back NULL-safely; AQE splits a skewed join partition at run time.
 from __future__ import annotations
 
 import functools
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 
@@ -285,9 +285,12 @@ def evaluate(
 # Outputs of a flag frame.
 
 
-def summary_counts(ff: FlagFrame) -> DataFrame:
+def summary_counts(ff: FlagFrame, failing: DataFrame | None = None, totals: Mapping[int, int] | None = None) -> DataFrame:
     """One row per rule: ``dq_check_id``, ``tot_rec``, eight counts, ``failed_rows``.
 
+    A run that has stored the rules' failing rows passes them as ``failing``, with
+    the ``totals`` of their scopes: they are counted and no rule is evaluated again.
+
     All rules are aggregated in one pass; a count is NULL when its check is off.
     Duplicate checks never join back to the rows here: for each distinct
     (key, rule filter) one grouped aggregate over a narrow projection gives,
@@ -300,6 +303,8 @@ def summary_counts(ff: FlagFrame) -> DataFrame:
 
     The summary therefore reads the source without shuffling its rows.
     """
+    if failing is not None:
+        return _failing_counts(ff, failing, totals)
     dup_rules = [r for r in ff.rules if r.duplicate_key is not None]
     if dup_rules and ff.with_duplicates and ff.source is not None:
         light = evaluate(ff.source, ff.rules, ff.lookup, with_duplicates=False)
@@ -325,6 +330,24 @@ def summary_counts(ff: FlagFrame) -> DataFrame:
     )
 
 
+def _failing_counts(ff: FlagFrame, failing: DataFrame, totals: Mapping[int, int]) -> DataFrame:
+    """The summary counts, from every failing row of the rules (flags as numbers or text)."""
+    counts = failing.groupBy("dq_check_id").agg(
+        *[F.count_if(F.col(flag).cast("string") == "1").alias(cnt) for flag, cnt in zip(FLAG_NAMES, COUNT_NAMES)],
+        F.count(F.lit(1)).alias("failed_rows"),
+    )
+    rules = ff.df.sparkSession.createDataFrame(
+        [(r.check_id, totals[r.check_id], *r.enabled) for r in ff.rules],
+        ", ".join(["dq_check_id int, tot_rec bigint", *[f"{flag} boolean" for flag in FLAG_NAMES]]),
+    )
+    return rules.join(F.broadcast(counts), "dq_check_id", "left").select(
+        "dq_check_id",
+        "tot_rec",
+        *[F.when(F.col(flag), F.coalesce(F.col(cnt), F.lit(0))).alias(cnt) for flag, cnt in zip(FLAG_NAMES, COUNT_NAMES)],
+        F.coalesce(F.col("failed_rows"), F.lit(0)).alias("failed_rows"),
+    )
+
+
 def scope_counts(ff: FlagFrame) -> DataFrame:
     """One row per rule: ``dq_check_id`` and ``tot_rec``, the rows in its scope.
 

@@ -7,8 +7,8 @@ written last) and finally *closed* (one COMPLETED marker).
 
 ``table_check_run`` is the heart of it.  For each active group of the
 application on the table it validates the rules, evaluates all of them in one
-flag frame, aggregates the summary in one pass over the source, writes the
-failing rows with a second pass, and logs STARTED and COMPLETED rows per rule.
+flag frame, writes the failing rows, counts the written rows for the summary, and
+logs STARTED and COMPLETED rows per rule.
 The number of source scans does not grow with the number of rules.
 """
 
@@ -19,12 +19,13 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import history
 from ..operators.catalog import ConfigError, ConfigSnapshot, Group, group_by_id, runnable_groups
 from ..operators.suite import (
+    FlagFrame,
     RunInfo,
     cap_detail,
     evaluate,
@@ -68,12 +69,25 @@ class Config:
 
 @dataclass
 class GroupCheck:
-    """A group's lazily evaluated suite: flag frame, summary and detail."""
+    """A group's lazily evaluated suite: flag frame, summary and detail.
+
+    The detail carries ``tot_rec`` through a broadcast join of a frame with one
+    row per rule, whose size is therefore known up front.
+    """
 
     group: Group
-    summary: DataFrame
-    detail: DataFrame
-    flags: object = None
+    flags: FlagFrame
+    labels: DataFrame
+    run: RunInfo
+
+    @functools.cached_property
+    def summary(self) -> DataFrame:
+        return labelled_summary(summary_counts(self.flags), self.labels, self.run)
+
+    @functools.cached_property
+    def detail(self) -> DataFrame:
+        totals = self.labels.join(scope_counts(self.flags), "dq_check_id")
+        return labelled_detail(failing_detail(self.flags), totals, self.run)
 
 
 @dataclass
@@ -92,17 +106,9 @@ def group_source(cfg: Config, group: Group) -> DataFrame:
 
 
 def check_group(spark: SparkSession, cfg: Config, group: Group, run: RunInfo, keep: Sequence[str] = ()) -> GroupCheck:
-    """Lazy summary and detail of one group's rules.
-
-    The detail carries ``tot_rec`` through a broadcast join of a frame with one
-    row per rule, whose size is therefore known up front.
-    """
+    """Lazy summary and detail of one group's rules."""
     ff = evaluate(group_source(cfg, group), group.rules, cfg.tables, keep=keep)
-    labels = rule_labels(spark, group.rules)
-    summary = labelled_summary(summary_counts(ff), labels, run)
-    totals = labels.join(scope_counts(ff), "dq_check_id")
-    detail = labelled_detail(failing_detail(ff), totals, run)
-    return GroupCheck(group, summary, detail, ff)
+    return GroupCheck(group, ff, rule_labels(spark, group.rules), run)
 
 
 def staged_detail_rows(detail: DataFrame) -> DataFrame:
@@ -240,7 +246,7 @@ def _log_rules(spark, wh, rules, totals, run, status, table, batches: Mapping[in
 def _check_groups(spark, cfg, wh, groups, table, run, apply_error_limits, batches, started) -> CheckResult:
     invalid: dict[int, str] = {}
     details = []
-    summaries = []
+    totals: dict[int, int] = {}
     only_rules = None if None in batches.values() else set().union(*batches.values())
     for g in groups:
         invalid.update(g.invalid)
@@ -252,18 +258,16 @@ def _check_groups(spark, cfg, wh, groups, table, run, apply_error_limits, batche
         if not g.rules:
             continue
         gc = check_group(spark, cfg, g, run)
-        rows = gc.summary.collect()
-        totals = {r["dq_check_id"]: r["tot_rec"] for r in rows}
+        totals |= {r["dq_check_id"]: r["tot_rec"] for r in scope_counts(gc.flags).collect()}
         _log_rules(spark, wh, g.rules, totals, run, history.STARTED, table, batches)
         started.extend(g.rules)
-        summaries.extend(rows)
-        labels = rule_labels(spark, g.rules).join(
-            spark.createDataFrame([(k, v) for k, v in totals.items()], "dq_check_id int, tot_rec bigint"), "dq_check_id"
+        labels = gc.labels.join(
+            spark.createDataFrame([(r.check_id, totals[r.check_id]) for r in g.rules], "dq_check_id int, tot_rec bigint"), "dq_check_id"
         )
         detail = labelled_detail(failing_detail(gc.flags), labels, run)
         if apply_error_limits:
             detail = cap_detail(detail, {r.check_id: r.error_limit for r in g.rules})
-        details.append((g, detail))
+        details.append((gc, detail))
     staged = None
     for _, d in details:
         s = staged_detail_rows(d)
@@ -273,26 +277,40 @@ def _check_groups(spark, cfg, wh, groups, table, run, apply_error_limits, batche
     if len(batches) > 1:
         staged = staged.checkpoint()  # evaluated once, then written into each batch
     app_id = groups[0].app_id if groups else None
-    summary_df = (
-        spark.createDataFrame(summaries, wh.schema("dq_result_summary")) if summaries else spark.createDataFrame([], wh.schema("dq_result_summary"))
-    ).withColumn("src_tbl", F.lit(table))
-    for batch, ids in batches.items():
-        part = {"dq_batch_id": batch, "src_tbl": table}
-        for name, rows in (("dq_result_detl_stg", staged), ("dq_result_summary_stg", summary_df)):
-            rows = rows.withColumn("dq_batch_id", F.lit(batch))
+
+    def stage(name: str, found: DataFrame) -> None:
+        for batch, ids in batches.items():
+            part = {"dq_batch_id": batch, "src_tbl": table}
+            rows = found.withColumn("dq_batch_id", F.lit(batch))
             if ids is not None:
                 rows = rows.where(F.col("dq_check_id").isin(list(ids)))
             wh.replace_partition(name, _with_kept_rows(wh, name, rows, part, app_id, ids), part)
-    totals = {r["dq_check_id"]: r["tot_rec"] for r in summaries}
-    for g, _ in details:
-        _log_rules(spark, wh, g.rules, totals, run.now(), history.COMPLETED, table, batches)
-    started.clear()
+
+    stage("dq_result_detl_stg", staged)
     detail_back = wh.read("dq_result_detl_stg").where(
         F.col("dq_batch_id").isin(list(batches)) & (F.col("src_tbl") == F.lit(table))
     )
+    # Several batches share the checkpointed rows; one batch has them in its partition, beside other applications'.
+    written = staged if len(batches) > 1 else detail_back.where(_of_application(app_id))
+    summaries = []
+    for gc, _ in details:
+        if apply_error_limits:  # not all failing rows are written
+            summary = gc.summary
+        else:
+            own = written.where(F.col("dq_check_id").isin([r.check_id for r in gc.flags.rules]))
+            summary = labelled_summary(summary_counts(gc.flags, own, totals), gc.labels, run)
+        summaries.extend(summary.collect())
+    stage("dq_result_summary_stg", spark.createDataFrame(summaries, wh.schema("dq_result_summary")).withColumn("src_tbl", F.lit(table)))
+    for gc, _ in details:
+        _log_rules(spark, wh, gc.group.rules, totals, run.now(), history.COMPLETED, table, batches)
+    started.clear()
     return CheckResult(detail=detail_back, summary=summaries, invalid=invalid)
 
 
+def _of_application(app_id: int | None) -> Column:
+    return history.app_id(F.col("dq_app_id").cast("string")).eqNullSafe(F.lit(app_id))
+
+
 def _with_kept_rows(
     wh: Warehouse, table: str, rows: DataFrame, part: dict, app_id: int | None, only_rules: set[int] | None
 ) -> DataFrame:
@@ -306,7 +324,7 @@ def _with_kept_rows(
     current = wh.read(table).where(
         (F.col("dq_batch_id") == F.lit(part["dq_batch_id"])) & (F.col("src_tbl") == F.lit(part["src_tbl"]))
     )
-    replaced = history.app_id(F.col("dq_app_id").cast("string")).eqNullSafe(F.lit(app_id))
+    replaced = _of_application(app_id)
     if only_rules is not None:
         replaced &= F.coalesce(F.col("dq_check_id").isin(list(only_rules)), F.lit(False))
     others = current.where(~replaced)
@@ -399,9 +417,11 @@ def batch_publish(
     republish_log(wh, batch)
     staged_detail = wh.read("dq_result_detl_stg").where(F.col("dq_batch_id") == F.lit(batch))
     published = wh.read("dq_result_detl").where(F.col("dq_batch_id") == F.lit(batch))
+    runs = staged_detail.select("src_tbl", "dq_app_id", "dq_batch_id", "dq_check_id", "dq_run_time").distinct()
+    runs = spark.createDataFrame(runs.collect(), runs.schema)  # a row per run of a rule
+    counting = history.counting_detail(staged_detail, runs)
     # A table at a time: rows of several tables would be sorted by table to be written together.
-    tables = staged_detail.select("src_tbl").union(published.select("src_tbl")).distinct().collect()  # a row per table
-    counting = history.counting_detail(staged_detail)
+    tables = runs.select("src_tbl").union(published.select("src_tbl")).distinct().collect()  # a row per table
     for (table,) in tables:
         own = counting.where(F.col("src_tbl").eqNullSafe(F.lit(table)))
         wh.replace_partition("dq_result_detl", own, {"dq_batch_id": batch, "src_tbl": table})

@@ -8,9 +8,9 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tablecheck.operators import history
+from tablecheck.operators import history, suite
 from tablecheck.operators.catalog import ConfigError
-from tablecheck.operators.suite import RunInfo
+from tablecheck.operators.suite import RunInfo, evaluate
 from tablecheck.plans import common
 from tablecheck.plans.jobs import (
     Config,
@@ -251,3 +251,20 @@ def test_rows_that_count_are_found_without_sorting_the_detail(spark):
     counting = history.counting_detail(wh.read_plain("detail"))
     assert sorted(r["rowkeyval"] for r in counting.collect()) == ["new", "only"]
     assert "SortAggregate" not in counting._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_batch_is_checked_in_one_evaluation_and_published_without_a_shuffle(spark, small, monkeypatch):
+    evaluated = []
+    monkeypatch.setattr(suite, "evaluate", lambda *args, **kwargs: evaluated.append(args) or evaluate(*args, **kwargs))
+    cfg = common.config(spark, small)
+    wh = Warehouse.fresh(spark, "test")
+    run = table_check_run(spark, cfg, wh, "app_retail_dq", "cust_prod_detl", RUN)
+    assert not evaluated  # the summary has no evaluation of its own
+    failed = {r["dq_check_id"]: r["failed_rows"] for r in run.summary if r["failed_rows"]}
+    assert failed == {r["dq_check_id"]: r["count"] for r in run.detail.groupBy("dq_check_id").count().collect()}
+
+    staged = wh.read("dq_result_detl_stg")
+    runs = staged.select("dq_app_id", "dq_batch_id", "dq_check_id", "dq_run_time").distinct()
+    counting = history.counting_detail(staged, spark.createDataFrame(runs.collect(), runs.schema))
+    assert "BroadcastHashJoin" in counting._jdf.queryExecution().executedPlan().toString()
+    assert rows_of(counting) == rows_of(history.counting_detail(staged))

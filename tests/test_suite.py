@@ -11,11 +11,12 @@ from tablecheck.operators.suite import (
     evaluate,
     failing_detail,
     row_flags,
+    scope_counts,
     summary_counts,
 )
 from tablecheck.plans import common
 from tablecheck.plans.jobs import check_group, group_source
-from tablecheck.rules import COUNT_NAMES, FLAG_NAMES
+from tablecheck.rules import COUNT_NAMES, FLAG_NAMES, Rule
 
 from .conftest import rows_of
 
@@ -55,6 +56,22 @@ def test_summary_equals_sums_over_detail(spark, group1):
             assert s["failed_rows"] == 0
 
 
+def test_stored_failing_rows_give_the_summary(spark):
+    source = spark.createDataFrame([("a", "x", 1), ("a", "x", 1), (None, "toolong", 2), (None, "", None), ("b", "y", 3)], "k string, v string, n int")
+    rules = [
+        Rule(check_id=1, column="v", row_key=("k",), null=True, length=(0, 3), duplicate_key=("k",)),
+        Rule(check_id=2, column="n", row_key=("k",), null=True, filter="n > 1"),
+        Rule(check_id=3, column="k", row_key=("k",), duplicate_key=("k", "n")),
+    ]
+    ff = evaluate(source, rules)
+    totals = {r["dq_check_id"]: r["tot_rec"] for r in scope_counts(ff).collect()}
+    stored = failing_detail(ff).withColumn("dupchk", F.coalesce(F.col("dupchk").cast("string"), F.lit("")))
+    counted = summary_counts(ff, stored, totals)
+    assert counted.columns == summary_counts(ff).columns
+    assert rows_of(counted) == rows_of(summary_counts(ff))
+    assert totals == {1: 5, 2: 2, 3: 5}
+
+
 def test_flagging_keeps_every_row(group1):
     cfg, g = group1
     source = group_source(cfg, g)
