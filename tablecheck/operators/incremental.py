incremental_check: join stored keys once, report single rows without grouping

Symptom: adding a load looked up the keys of earlier loads twice, and a report shuffled every key ever stored.
Evidence: stored keys that a load repeats were joined once to find the repeated keys and again for their rows; rules were evaluated on all rows of the load before those with a repeated key were picked.
Fix: a load keeps what earlier loads held of the keys it repeats, in its own folder. Repeated keys follow from that, only their rows are evaluated again, and a report leaves these keys out instead of grouping all keys. Stores written before this change lack that folder, so their loads need to be added again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 974 -> 786 s, shuffle 2.11 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 3.91 -> 3.81 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 369 -> 273 MB; at 6 GB of input CPU 3704 -> 2712 s, shuffle 13.85 -> 7.74 GB, spill 1.22 -> 0.00 GB, read 23.59 -> 22.89 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 942 -> 587 MB; with hot keys, at 1 GB of input CPU 938 -> 791 s, shuffle 2.11 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 3.91 -> 3.81 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 369 -> 273 MB.

@@ -8,7 +8,8 @@ The store holds, under one folder:
 * ``rows/load=N``: failing rows found by load N that later loads can't change;
 * ``keys-J/load=N``: per key of a duplicate check in load N, its rows there, and
   for a single row its values, so that the row can be reported when a later load
-  repeats its key.
+  repeats its key;
+* ``again-J/load=N``: what earlier loads held of the keys that load N repeats.
 
 A load writes its own keys only, so the store grows with the rows that arrive.
 It reads what earlier loads wrote and replaces its own folders, so applying it
@@ -81,10 +82,10 @@ def _by_key(keyed: DataFrame, names: Sequence[str]) -> DataFrame:
     return counted.withColumn("row", F.when(F.col("n") == 1, F.col("row")))
 
 
-def _held_by(rows: DataFrame, keys: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The rows whose key is among ``keys`` (NULL equals NULL)."""
+def _held_by(rows: DataFrame, keys: DataFrame, names: Sequence[str], key: Sequence[str] | None = None, how: str = "left_semi") -> DataFrame:
+    """The rows whose key, in the columns ``key``, is among ``keys`` (NULL equals NULL); with ``left_anti`` the others."""
     other = keys.select(*[F.col(c).alias(f"_{c}") for c in names])
-    return rows.join(other, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in names], "left_semi")
+    return rows.join(other, [F.col(k).eqNullSafe(F.col(f"_{c}")) for k, c in zip(key or names, names)], how)
 
 
 def add_load(store: Warehouse, rules: Sequence[Rule], lookup: TableResolver, rows: DataFrame, load: int) -> None:
@@ -95,16 +96,18 @@ def add_load(store: Warehouse, rules: Sequence[Rule], lookup: TableResolver, row
     found = [failing_detail(evaluate(rows, plain, lookup)).withColumns({"arrived": F.lit(load), "found": F.lit(load)})] if plain else []
     for j, ((key, where), members) in enumerate(_duplicate_checks(rules)):
         names = [f"k{i}" for i in range(len(key))]
-        keyed = _keyed_rows(rows, key, where, members, lookup, load)
-        store.write_plain(f"keys-{j}/load={load}", _by_key(keyed, names))
+        store.write_plain(f"keys-{j}/load={load}", _by_key(_keyed_rows(rows, key, where, members, lookup, load), names))
         touched = store.read_plain(f"keys-{j}/load={load}")
+        repeated = touched.where("n > 1").select(*names)
         if load > 0:
             stored = store.read_plain(f"keys-{j}").where(F.col("load") < load).drop("load")
-            earlier = _by_key(_held_by(stored, touched, names), names)
-            keyed, touched = keyed.unionByName(earlier), touched.unionByName(earlier)
-        repeated = touched.groupBy(*names).agg(F.sum("n").alias("n")).where("n > 1")
-        # Rows of this load, and single rows of earlier ones whose key it repeats.
-        turned = _held_by(keyed.where(F.col("row").isNotNull()), repeated, names)
+            store.write_plain(f"again-{j}/load={load}", _by_key(_held_by(stored, touched, names), names))
+            earlier = store.read_plain(f"again-{j}/load={load}")
+            repeated = repeated.union(earlier.select(*names))
+        # Rows of this load, of which only those with a repeated key are evaluated again.
+        turned = _keyed_rows(_held_by(rows, repeated, names, key), key, where, members, lookup, load)
+        if load > 0:  # and single rows of earlier loads
+            turned = turned.unionByName(earlier.where(F.col("row").isNotNull()))
         found.append(_reported(turned, KEY_REPEATED, F.when(_fails_alone(), F.col("arrived")).otherwise(F.lit(load))))
     for part, failing in enumerate(found):
         store.write_plain(f"rows/load={load}/part={part}", failing)
@@ -114,11 +117,12 @@ def failing_rows(store: Warehouse, rules: Sequence[Rule], load: int) -> DataFram
     """Every failing row per rule after ``load``, with the loads that brought it and made it fail."""
     rows = store.read_plain("rows").where(F.col("load") <= load).drop("load", "part")
     for j, ((key, _), _) in enumerate(_duplicate_checks(rules)):
-        stored = store.read_plain(f"keys-{j}").where(F.col("load") <= load)
-        # Values of rows that fail nothing else needn't be shuffled.
+        names = [f"k{i}" for i in range(len(key))]
         failing = F.filter("row", lambda r: r["mask"].bitwiseAND(F.lit(FAILED_BITS)) != 0)
-        stored = stored.withColumn("row", F.when(F.size(failing) > 0, failing))
-        single = _by_key(stored, [f"k{i}" for i in range(len(key))]).where(F.col("row").isNotNull())
+        single = store.read_plain(f"keys-{j}").where((F.col("load") <= load) & (F.col("n") == 1)).withColumn("row", failing)
+        single = single.where(F.size("row") > 0)
+        if load > 0:
+            single = _held_by(single, store.read_plain(f"again-{j}").where(F.col("load") <= load), names, how="left_anti")
         rows = rows.unionByName(_reported(single, KEY_UNIQUE, F.col("arrived")))
     return rows
 

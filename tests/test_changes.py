@@ -72,6 +72,27 @@ def test_load_stores_its_own_keys_only(spark):
     assert rows_of(store.read_plain("keys-0/load=1").select("k0", "n")) == [(1, 1), (2, 1), (4, 2)]
 
 
+def test_single_failing_rows_are_found_without_grouping_all_keys(spark):
+    store = Warehouse.fresh(spark, "test")
+    rule = Rule(1, "v", row_key=("v",), duplicate_key=("id",), length=(0, 2))
+    loads = [[(1, "long"), (None, "wide"), (3, "tall")], [(4, "deep"), (1, "a"), (1, "a")], [(None, "b"), (4, None)]]
+    for load, rows in enumerate(loads):
+        add_load(store, [rule], None, spark.createDataFrame(rows, "id int, v string"), load)
+    found = failing_rows(store, [rule], 2)
+    # Columns: value, repeated key, length, the load that brought the row and the one that made it fail.
+    assert sorted(found.where("src_value IS NOT NULL").select("src_value", "dupchk", "lenchk", "arrived", "found").collect()) == [
+        ("a", 1, 0, 1, 1),
+        ("a", 1, 0, 1, 1),
+        ("b", 1, 0, 2, 2),
+        ("deep", 1, 1, 1, 1),
+        ("long", 1, 1, 0, 0),
+        ("tall", 0, 1, 0, 0),
+        ("wide", 1, 1, 0, 0),
+    ]
+    assert found.count() == 8
+    assert "Aggregate" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_changed_threshold_and_removed_rule(spark, data_root):
     old = common.config(spark, f"{data_root}/sf0.001")
     catalog = old.catalog.where("dq_check_id <> 21")
