op2_pii_surrogates: search each text once, fail early on ordinary words

Symptom: replacing personal data took over 800 CPU seconds per GB of documents, nearly all of it in one regular expression.
Evidence: at every word the pattern tried each form of address and each place where a secret's label could hold its key word. The replacing step searched a text up to three times, also texts without any entity.
Fix: forms of address, numbers and labels first test what they all need: a first letter, a first digit or sign, an equals sign or colon after the label. The same matches are found. The entities found in a text are kept for the steps that need them.
Effect: at 0.6 GB of input CPU 1142 -> 459 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 62 -> 19 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 9261 -> 3073 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 12.08 -> 12.08 GB, longest task 150 -> 40 s, peak JVM execution memory of a task 120 -> 120 MB; with hot keys, at 0.6 GB of input CPU 375 -> 273 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -29,10 +29,11 @@ MASCULINE = ("Mr", "Sir", "Herr", "Herrn", "Monsieur", "Señor", "Sr", "Don", "S
 FEMININE = ("Mrs", "Ms", "Miss", "Madam", "Frau", "Madame", "Mme", "Mademoiselle", "Señora", "Sra", "Señorita", "Doña", "Signora", "г-жа", "госпожа", "κυρία")
 NEUTRAL = ("Dr.", "Prof.", "Professor", "Professorin", "Rev.", "д-р")
 
-_ADDRESS = rf"(?:(?:{'|'.join(MASCULINE + FEMININE)})\.?[ ]|(?:{'|'.join(NEUTRAL).replace('.', chr(92) + '.')})[ ]){{1,3}}"
+# Patterns begin with a cheap test of what they need, since nearly every word of a text fails it.
+_ADDRESS = rf"(?=[{''.join(sorted({form[0] for form in MASCULINE + FEMININE + NEUTRAL}))}])(?:(?:{'|'.join(MASCULINE + FEMININE)})\.?[ ]|(?:{'|'.join(NEUTRAL).replace('.', chr(92) + '.')})[ ]){{1,3}}"
 _NAME = r"\p{Lu}[\p{L}'’-]+"
 # A label's key word ends where a word does, also in camel case: "token", "tokenValue", but not "tokenizer".
-_LABEL = r"(?=[\p{L}\p{N}])[\w-]{0,40}(?i:passw(?:or)?d|passwort|pwd|secret|token|api[_-]?key|access[_-]?key)(?:(?!\p{L})|(?=\p{Lu}\p{Ll}))[\w-]{0,20}[\"']?[ ]?[=:][ ]?[\"']?"
+_LABEL = r"(?=[\p{L}\p{N}])(?=[\w-]++[\"']?[ ]?[=:])[\w-]{0,40}(?i:passw(?:or)?d|passwort|pwd|secret|token|api[_-]?key|access[_-]?key)(?:(?!\p{L})|(?=\p{Lu}\p{Ll}))[\w-]{0,20}[\"']?[ ]?[=:][ ]?[\"']?"
 _EMAIL = r"[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+"
 _IPV4 = r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)"
 _SSN = r"\d{3}-\d{2}-\d{4}(?![\w-])"
@@ -46,7 +47,7 @@ _SECRET = r"(?=[^\s\"',;]*[\p{L}\p{N}])[^\s\"',;]{6,}"  # signs alone, such as a
 ENTITY = (
     r"(?<![\p{L}\p{N}])(?:"
     + "|".join((
-        r"(?<![_.%+-])" + _EMAIL, rf"(?<!\d\.)(?:{_IPV4}|{_SSN}|{_CARD})", _PHONE, _KEY_ID, _LABEL + _SECRET,
+        r"(?<![_.%+-])" + _EMAIL, rf"(?=[\d+(])(?:(?<!\d\.)(?:{_IPV4}|{_SSN}|{_CARD})|{_PHONE})", _KEY_ID, _LABEL + _SECRET,
         _ADDRESS + _NAME + rf"(?:[ ]{_NAME})?",
     ))
     + ")"
@@ -204,8 +205,8 @@ def resolve(entities: DataFrame, key: str) -> DataFrame:
             return kept.select("kind", "value", "attempt")
 
 
-def _replaced(text: Column, attempt: Callable[[Column], Column], key: str) -> Column:
-    """``text`` with its entities replaced; ``attempt`` gives the attempt of a part of an entity."""
+def _replaced(text: Column, found: Column, attempt: Callable[[Column], Column], key: str) -> Column:
+    """``text`` with its entities ``found`` replaced; ``attempt`` gives the attempt of a part of an entity."""
 
     def stand_in(e: Column) -> Column:
         made = F.transform(e["parts"], lambda p: surrogate(p["kind"], p["value"], attempt(p), key))
@@ -232,7 +233,7 @@ def _replaced(text: Column, attempt: Callable[[Column], Column], key: str) -> Co
 
         return let(people, with_names)
 
-    return F.when(text.rlike(ENTITY), let(F.transform(_entities(text), _parse), joined)).otherwise(text)
+    return F.when(F.size(found) > 0, let(F.transform(found, _parse), joined)).otherwise(text)
 
 
 def _entities(text: Column) -> Column:
@@ -252,16 +253,16 @@ def replace_entities(docs: DataFrame, key: str, text_col: str = "text") -> DataF
 
     names = [f"c{i}" for i in range(len(docs.columns))]
     text = F.col(names[docs.columns.index(text_col)])
-    rows = docs.toDF(*names)
+    rows = docs.toDF(*names).withColumn("found", _entities(text))
     attempt = lambda part: F.lit(0)
     if not again.isEmpty():
         # Texts with an entity that drew again find its attempt by their list of entities.
         redrawn = exploded.join(again, ["kind", "value"]).groupBy("entities").agg(
             F.map_from_entries(F.collect_set(F.struct(F.concat_ws(":", "kind", "value"), "attempt"))).alias("attempts")
         )
-        rows = rows.join(broadcast_below(settle(redrawn), BROADCAST_ROWS), _entities(text) == F.col("entities"), "left")
+        rows = rows.join(broadcast_below(settle(redrawn), BROADCAST_ROWS), F.col("found") == F.col("entities"), "left")
         attempt = lambda part: F.coalesce(F.try_element_at("attempts", F.concat_ws(":", part["kind"], part["value"])), F.lit(0))
-    return rows.select(*(_replaced(text, attempt, key) if c == text_col else F.col(n) for c, n in zip(docs.columns, names))).toDF(*docs.columns)
+    return rows.select(*(_replaced(text, F.col("found"), attempt, key) if c == text_col else F.col(n) for c, n in zip(docs.columns, names))).toDF(*docs.columns)
 
 
 def documents_with_surrogates(spark: SparkSession, sf_dir: str) -> DataFrame:

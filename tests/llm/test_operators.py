@@ -153,6 +153,16 @@ def test_entities_after_signs_and_in_json(spark):
     assert {t for t, e in found.items() if not e} <= out
 
 
+def test_texts_are_searched_once_for_entities_to_replace(spark):
+    # Made up for this test: labels, numbers and names that begin as entities do, beside real forms of them.
+    texts = ["token-value is = 5", "my_token = abcdef1", "-token: abcdef2", "é-pwd: abcdef3", "Don Rx, Mr. Ray", "+1 (212) 555-0147", None, ""]
+    replaced = surrogates.replace_entities(spark.createDataFrame([(t,) for t in texts], "text string"), "key")
+    out = [r["text"] for r in replaced.collect()]
+    assert [before == after for before, after in zip(texts, out)] == [True, False, False, False, False, False, True, True]
+    plan = replaced._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(surrogates.ENTITY) == 3  # to find the entities, and to split texts that have some, with names or without
+
+
 def test_names_are_replaced_wherever_they_return(spark):
     # Made-up names and addresses.
     texts = [
